@@ -86,6 +86,21 @@ def _result_struct(check: Check, names: Mapping[tuple, str]) -> Column:
     )
 
 
+def aggregate_names(checks: Sequence[Check]) -> dict[tuple, str]:
+    """Column name of each shared aggregate in a check aggregate row."""
+    return _aggregate_plan(checks)[1]
+
+
+def results_from_aggregates(aggregates: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Check rows from a one-row table of the check aggregates.
+
+    ``aggregates`` holds ``_rows`` and one column per shared aggregate, named
+    as ``aggregate_names`` says (a distinct count for a uniqueness check).
+    """
+    names = aggregate_names(checks)
+    return aggregates.select(F.inline(F.array(*[_result_struct(c, names) for c in checks])))
+
+
 def results_for_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its verdict, from at most one scan of ``df``."""
     spark = df.sparkSession
