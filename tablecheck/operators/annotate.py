@@ -29,7 +29,10 @@ from tablecheck.functions.types import is_floating, jvm_type_name
 from tablecheck.operators.resolve import resolve_all
 from tablecheck.rules import PROBLEM_NAME_CLASH, Constraint, parse_bound
 
-_NULL_NAME = F.lit(None).cast(T.StringType())
+
+
+def _null_name() -> Column:
+    return F.lit(None).cast(T.StringType())
 
 _COMPARE = {
     "=": lambda n, v: n == v,
@@ -49,12 +52,12 @@ def flag_datatype(df: DataFrame, column: str, expected: str, name: str | None =
     """Name flag: the stored type's name equals ``expected`` lower-cased."""
     actual = jvm_type_name(df.schema[column].dataType)
     label = name or column
-    return F.lit(label) if actual == expected.lower() else _NULL_NAME
+    return F.lit(label) if actual == expected.lower() else _null_name()
 
 
 def flag_not_null(column: str, name: str | None = None) -> Column:
     """Name flag: the value is not null (blank values pass)."""
-    return F.when(F.col(column).isNotNull(), F.lit(name or column)).otherwise(_NULL_NAME)
+    return F.when(F.col(column).isNotNull(), F.lit(name or column)).otherwise(_null_name())
 
 
 def flag_boolean(df: DataFrame, column: str, name: str | None = None) -> Column:
@@ -69,7 +72,7 @@ def flag_boolean(df: DataFrame, column: str, name: str | None = None) -> Column:
         raise ConstraintError(
             f"BOOLEAN flag needs a text, numeric or Boolean column; {column} is "
             f"{jvm_type_name(data_type)}")
-    return F.when(boolean_reading(F.col(column)).isNotNull(), F.lit(name or column)).otherwise(_NULL_NAME)
+    return F.when(boolean_reading(F.col(column)).isNotNull(), F.lit(name or column)).otherwise(_null_name())
 
 
 def unique_verdicts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -89,7 +92,7 @@ def unique_verdicts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
 def flag_unique(df: DataFrame, column: str, name: str | None = None) -> Column:
     """Name flag on every row when the whole column is unique, else null."""
     verdict = unique_verdicts(df, [column])[column]
-    return F.when(verdict, F.lit(name or column)).otherwise(_NULL_NAME)
+    return F.when(verdict, F.lit(name or column)).otherwise(_null_name())
 
 
 def flag_length(column: str, operator: str, value: int) -> Column:
@@ -169,7 +172,7 @@ def annotate_constraints(df: DataFrame, constraints: Sequence[Constraint]) -> Da
         elif c.kind == "BOOLEAN":
             flag = flag_boolean(df, col, name=c.column)
         elif c.kind == "UNIQUE":
-            flag = F.when(uniques[col], F.lit(c.column)).otherwise(_NULL_NAME)
+            flag = F.when(uniques[col], F.lit(c.column)).otherwise(_null_name())
         elif c.kind == "LENGTH":
             flag = flag_length(col, c.operator, int(c.value))
         else:
