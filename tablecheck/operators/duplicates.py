@@ -12,7 +12,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,13 +52,58 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
         (F.col("rows") - F.col("distinct_rows")).alias("surplus_rows"))
 
 
+def value_key(c: Column, data_type: T.DataType) -> Column:
+    """A text image of a value, one-to-one on values of ``data_type``.
+
+    Equal values get equal keys and different values different keys, so
+    counting distinct keys counts distinct values exactly. Floating-point
+    zero is one value, as in Spark's grouping; timestamps use their exact
+    microsecond count, binary its hex digits.
+    """
+    if isinstance(data_type, T.StringType):
+        return c
+    if isinstance(data_type, T.BinaryType):
+        return F.hex(c)
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_micros(c).cast(T.StringType())
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return F.when(c == F.lit(0.0), F.lit("0.0")).otherwise(c.cast(T.StringType()))
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return F.to_json(c)
+    return c.cast(T.StringType())
+
+
+def distinct_counts(df: DataFrame, sets: Sequence[tuple[str, ...]], *, skip_nulls: bool = False) -> DataFrame:
+    """Exact distinct value combinations of many column sets in one pass.
+
+    Each row becomes one narrow ``(set, key)`` item per set, the key an
+    array of one-to-one text images of the set's values (null equal to
+    null). Items are counted with two partially aggregated ``groupBy``
+    steps, so a repeated combination is merged on the map side and no
+    task holds more than its share of one set's distinct keys. With
+    ``skip_nulls`` (single columns only) a null value is not counted.
+    Columns: set_index, distinct.
+    """
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    items = []
+    for i, cols in enumerate(sets):
+        key = F.array(*[value_key(F.col(c), fields[c]) for c in cols])
+        if skip_nulls:
+            key = F.when(F.col(cols[0]).isNotNull(), key)
+        items.append(F.struct(F.lit(i).alias("set_index"), key.alias("key")))
+    exploded = df.select(F.inline(F.array(*items)))
+    if skip_nulls:
+        exploded = exploded.where(F.col("key").isNotNull())
+    return (exploded.groupBy("set_index", "key").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("set_index").agg(F.count(F.lit(1)).alias("distinct")))
+
+
 def _distinct_counts(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """Exact distinct counts of several column sets in one aggregate."""
+    """Exact distinct counts of column sets (a small table read to the driver)."""
     if not sets:
         return {}
-    aggs = [F.count_distinct(F.struct(*[F.col(c) for c in s])).alias(f"_d{i}") for i, s in enumerate(sets)]
-    row = df.agg(*aggs).first()
-    return {s: row[f"_d{i}"] for i, s in enumerate(sets)}
+    got = {r["set_index"]: r["distinct"] for r in distinct_counts(df, sets).collect()}
+    return {s: got.get(i, 0) for i, s in enumerate(sets)}
 
 
 def minimal_unique_column_sets(df: DataFrame, max_size: int = 3) -> DataFrame:

@@ -33,6 +33,7 @@ from tablecheck.functions.text import (
     value_shape,
 )
 from tablecheck.functions.types import jvm_type_name
+from tablecheck.operators.duplicates import distinct_counts
 
 # Sketch size of the approximate distinct count: 2^16 buckets, a relative
 # standard error near 0.4%, exact while a column holds few distinct values.
@@ -83,21 +84,28 @@ def column_profile(df: DataFrame) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"_n{i}"),
             F.count_if(is_missing(c)).alias(f"_m{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
             F.min(trimmed_length(c)).alias(f"_lo{i}"),
             F.max(trimmed_length(c)).alias(f"_hi{i}"),
         ]
     items = [
         F.struct(
+            F.lit(i).alias("set_index"),
             F.lit(f.name).alias("column_name"), F.lit(jvm_type_name(f.dataType)).alias("type_name"),
             F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"), F.col(f"_m{i}").alias("missing"),
-            F.col(f"_d{i}").alias("distinct_values"),
             F.col(f"_lo{i}").cast(T.IntegerType()).alias("min_length"),
             F.col(f"_hi{i}").cast(T.IntegerType()).alias("max_length"),
         )
         for i, f in enumerate(df.schema.fields)
     ]
-    return _unpivot(df.agg(*aggs), items)
+    figures = _unpivot(df.agg(*aggs), items)
+    # Distinct counts come from a second, narrow pass: one (column, value)
+    # item per cell, counted by two partial aggregations. Both sides hold one
+    # row per column, so the join is a broadcast of a schema-sized table.
+    distinct = distinct_counts(df, [(f.name,) for f in df.schema.fields], skip_nulls=True)
+    return (figures.join(F.broadcast(distinct), "set_index", "left")
+            .select("column_name", "type_name", "rows", "nulls", "missing",
+                    F.coalesce(F.col("distinct"), F.lit(0)).alias("distinct_values"),
+                    "min_length", "max_length"))
 
 
 def _sketch_input(c: Column, data_type: T.DataType) -> Column:

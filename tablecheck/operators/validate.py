@@ -28,6 +28,7 @@ from tablecheck.operators.checks import (
     Check,
     compile_checks,
 )
+from tablecheck.functions.sqltext import sql_identifier, sql_int, sql_long, sql_string
 from tablecheck.rules import MISSING_REQUIRE, ColumnRule
 
 RESULT_SCHEMA = T.StructType([
@@ -64,28 +65,35 @@ def _aggregate_plan(checks: Sequence[Check]) -> tuple[list[Column], dict[tuple,
     return exprs, names
 
 
-def _result_struct(check: Check, names: Mapping[tuple, str]) -> Column:
+def _result_struct(check: Check, names: Mapping[tuple, str]) -> str:
+    """SQL text of one check's result struct over the aggregate row."""
     if check.kind == KIND_SCHEMA:
-        matched = F.lit(None).cast(T.LongType())
-        passed = F.lit(bool(check.schema_passed))
+        matched = "CAST(NULL AS BIGINT)"
+        passed = "true" if check.schema_passed else "false"
     elif check.kind == KIND_DISTINCT:
-        matched = F.col("_rows") - F.col(names[check.predicate_key])
-        passed = matched == F.lit(0)
+        matched = f"(_rows - {sql_identifier(names[check.predicate_key])})"
+        passed = f"({matched} = 0)"
     else:
-        matched = F.col(names[check.predicate_key])
-        passed = matched > F.lit(0) if check.fail_without_match else matched == F.lit(0)
-    return F.struct(
-        F.lit(check.rule_id).cast(T.LongType()).alias("rule_id"),
-        F.lit(check.rule_order).cast(T.IntegerType()).alias("rule_order"),
-        F.lit(check.column_name).cast(T.StringType()).alias("column_name"),
-        F.lit(check.check_index).cast(T.IntegerType()).alias("check_index"),
-        F.lit(check.check_name).alias("check_name"),
-        passed.alias("passed"),
-        matched.cast(T.LongType()).alias("matched_rows"),
-        F.when(~passed, F.lit(check.reason)).alias("reason"),
+        matched = sql_identifier(names[check.predicate_key])
+        passed = f"({matched} > 0)" if check.fail_without_match else f"({matched} = 0)"
+    return (
+        "named_struct("
+        f"'rule_id', {sql_long(check.rule_id)}, "
+        f"'rule_order', {sql_int(check.rule_order)}, "
+        f"'column_name', {sql_string(check.column_name)}, "
+        f"'check_index', {sql_int(check.check_index)}, "
+        f"'check_name', {sql_string(check.check_name)}, "
+        f"'passed', {passed}, "
+        f"'matched_rows', CAST({matched} AS BIGINT), "
+        f"'reason', CASE WHEN NOT {passed} THEN {sql_string(check.reason)} END)"
     )
 
 
+def _unpivot_checks(base: DataFrame, checks: Sequence[Check], names: Mapping[tuple, str]) -> DataFrame:
+    structs = ", ".join(_result_struct(c, names) for c in checks)
+    return base.selectExpr(f"inline(array({structs}))")
+
+
 def aggregate_names(checks: Sequence[Check]) -> dict[tuple, str]:
     """Column name of each shared aggregate in a check aggregate row."""
     return _aggregate_plan(checks)[1]
@@ -97,8 +105,7 @@ def results_from_aggregates(aggregates: DataFrame, checks: Sequence[Check]) -> D
     ``aggregates`` holds ``_rows`` and one column per shared aggregate, named
     as ``aggregate_names`` says (a distinct count for a uniqueness check).
     """
-    names = aggregate_names(checks)
-    return aggregates.select(F.inline(F.array(*[_result_struct(c, names) for c in checks])))
+    return _unpivot_checks(aggregates, checks, aggregate_names(checks))
 
 
 def results_for_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -111,7 +118,7 @@ def results_for_checks(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
         base = spark.range(1)
     else:
         base = df.agg(*exprs)
-    return base.select(F.inline(F.array(*[_result_struct(c, names) for c in checks])))
+    return _unpivot_checks(base, checks, names)
 
 
 def check_results(
@@ -145,8 +152,8 @@ def validate_table(
     Raises ``UnresolvedColumnsError`` before scanning when a rule names a
     column the table lacks.
     """
-    results = check_results(df, rules, missing=missing, file_format=file_format, table=table)
-    return findings_of(results)
+    checks = compile_checks(df, rules, missing=missing, file_format=file_format, table=table)
+    return findings_of(results_for_checks(df, checks))
 
 
 def findings_of(results: DataFrame) -> DataFrame:

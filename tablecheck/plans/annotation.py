@@ -21,14 +21,14 @@ from tablecheck.operators.files import (
     format_counts,
 )
 from tablecheck.rules import Constraint, load_constraints
-from tablecheck.sources.parquet import read_table
+from tablecheck.sources.parquet import read_config_table, read_table
 
 CONSTRAINT_TABLE = "constraint_spec"
 
 
 def constraint_set(spark: SparkSession, base_dir: str, rule_set: str) -> tuple[str, list[Constraint]]:
     """(target table, enabled constraints in position order) of a rule set."""
-    table = read_table(spark, base_dir, CONSTRAINT_TABLE)
+    table = read_config_table(spark, base_dir, CONSTRAINT_TABLE)
     targets = {r["target_table"] for r in
                table.where(F.col("rule_set") == rule_set).select("target_table").distinct().collect()}
     if len(targets) != 1:

@@ -23,7 +23,7 @@ from tablecheck.operators.lint import (
     type_drift,
 )
 from tablecheck.operators import profile as P
-from tablecheck.sources.parquet import read_table, read_tables
+from tablecheck.sources.parquet import read_config_table, read_table, read_tables
 
 # The raw tables a claims system exports for validation.
 RAW_TABLES = ("claim", "address", "city_slot", "attachment")
@@ -136,20 +136,20 @@ def _target_tables(table: DataFrame) -> list[str]:
 
 
 def rule_column_resolution_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = read_table(spark, base_dir, "column_rule")
+    rules = read_config_table(spark, base_dir, "column_rule")
     return rule_column_resolution(rules, _inventory(spark, base_dir, _target_tables(rules)))
 
 
 def type_drift_all_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = read_table(spark, base_dir, "column_rule")
+    rules = read_config_table(spark, base_dir, "column_rule")
     return type_drift(rules, _inventory(spark, base_dir, _target_tables(rules)))
 
 
 def lint_column_rules_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    rules = read_table(spark, base_dir, "column_rule")
+    rules = read_config_table(spark, base_dir, "column_rule")
     return lint_column_rules(rules, _inventory(spark, base_dir, _target_tables(rules)))
 
 
 def lint_constraints_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    constraints = read_table(spark, base_dir, "constraint_spec")
+    constraints = read_config_table(spark, base_dir, "constraint_spec")
     return lint_constraints(constraints, _inventory(spark, base_dir, _target_tables(constraints)))

@@ -48,7 +48,7 @@ from tablecheck.rules import (
     load_rule_set,
     rule_set_targets,
 )
-from tablecheck.sources.parquet import read_table
+from tablecheck.sources.parquet import read_config_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ _SWITCH_OF_CHECK = {
 
 
 def rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, RULE_TABLE)
+    return read_config_table(spark, base_dir, RULE_TABLE)
 
 
 def rule_set_target(spark: SparkSession, base_dir: str, rule_set: str) -> str:

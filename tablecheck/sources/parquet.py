@@ -23,6 +23,12 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of ``base_dir`` as stored."""
+    return scan_parquet(spark, table_path(base_dir, name))
+
+
+def read_config_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A small configuration table (rules, constraints), read as stored."""
     return scan_parquet(spark, table_path(base_dir, name))
 
 
