@@ -75,10 +75,12 @@ def flag_boolean(df: DataFrame, column: str, name: str | None = None) -> Column:
     return F.when(boolean_reading(F.col(column)).isNotNull(), F.lit(name or column)).otherwise(_null_name())
 
 
-def unique_verdicts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """Whole-column uniqueness verdicts as one shared scalar subquery."""
-    if not columns:
-        return {}
+def unique_verdict_struct(df: DataFrame, columns: Sequence[str]) -> tuple[Column, dict[str, str]]:
+    """One scalar subquery of whole-column uniqueness verdicts.
+
+    Returns the subquery (a struct with one Boolean field per column) and the
+    field name of each column.
+    """
     distinct_cols = list(dict.fromkeys(columns))
     rows = F.count(F.lit(1))
     fields = [
@@ -86,7 +88,15 @@ def unique_verdicts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
         for i, c in enumerate(distinct_cols)
     ]
     verdict = df.agg(F.struct(*fields).alias("v")).scalar()
-    return {c: verdict.getField(f"u{i}") for i, c in enumerate(distinct_cols)}
+    return verdict, {c: f"u{i}" for i, c in enumerate(distinct_cols)}
+
+
+def unique_verdicts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """Whole-column uniqueness verdicts, as fields of one scalar subquery."""
+    if not columns:
+        return {}
+    verdict, fields = unique_verdict_struct(df, columns)
+    return {c: verdict.getField(f) for c, f in fields.items()}
 
 
 def flag_unique(df: DataFrame, column: str, name: str | None = None) -> Column:
@@ -161,7 +171,15 @@ def check_constraints(df: DataFrame, constraints: Sequence[Constraint]) -> dict[
 def annotate_constraints(df: DataFrame, constraints: Sequence[Constraint]) -> DataFrame:
     """Every input row, unchanged, plus one flag column per constraint."""
     resolved = check_constraints(df, constraints)
-    uniques = unique_verdicts(df, [resolved[c.column] for c in constraints if c.kind == "UNIQUE"])
+    unique_cols = [resolved[c.column] for c in constraints if c.kind == "UNIQUE"]
+    source = df
+    uniques: dict[str, Column] = {}
+    if unique_cols:
+        # Project the subquery once so every UNIQUE flag reads the same value.
+        verdict, fields = unique_verdict_struct(df, unique_cols)
+        holder = "__unique_verdicts"
+        source = df.withColumn(holder, verdict)
+        uniques = {c: F.col(holder).getField(f) for c, f in fields.items()}
     flags: dict[str, Column] = {}
     for c in constraints:
         col = resolved[c.column]
@@ -178,7 +196,8 @@ def annotate_constraints(df: DataFrame, constraints: Sequence[Constraint]) -> Da
         else:
             flag = flag_numeric_range(df, col, parse_bound(c.min_value), parse_bound(c.max_value))
         flags[c.flag_name] = flag
-    return df.withColumns(flags)
+    out = source.withColumns(flags)
+    return out.drop("__unique_verdicts") if unique_cols else out
 
 
 def flag_passed(df: DataFrame, name: str) -> Column:
