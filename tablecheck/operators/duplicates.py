@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablecheck.functions.sqltext import sql_identifier
+
 
 def duplicate_values(df: DataFrame, column: str, id_col: str | None = None) -> DataFrame:
     """Values of ``column`` occurring in more than one row, with ``rows``.
@@ -52,6 +54,21 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
         (F.col("rows") - F.col("distinct_rows")).alias("surplus_rows"))
 
 
+def spread_for_fanout(df: DataFrame) -> DataFrame:
+    """Spread rows over all task slots before a step that multiplies them.
+
+    Exploding each row into one item per column or column set costs CPU per
+    item. A table stored as fewer splits than the session has task slots (one
+    small Parquet row group, say) would do all of that in a few tasks, so its
+    rows are first dealt round-robin over the slots. A large table already
+    has more splits than slots and is left as it is, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def value_key(c: Column, data_type: T.DataType) -> Column:
     """A text image of a value, one-to-one on values of ``data_type``.
 
@@ -73,6 +90,27 @@ def value_key(c: Column, data_type: T.DataType) -> Column:
     return c.cast(T.StringType())
 
 
+def value_key_sql(column: str, data_type: T.DataType) -> str:
+    """SQL text of ``value_key`` for a named column."""
+    c = sql_identifier(column)
+    if isinstance(data_type, T.StringType):
+        return c
+    if isinstance(data_type, T.BinaryType):
+        return f"hex({c})"
+    if isinstance(data_type, T.TimestampType):
+        return f"CAST(unix_micros({c}) AS STRING)"
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return f"CASE WHEN {c} = 0.0 THEN '0.0' ELSE CAST({c} AS STRING) END"
+    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+        return f"to_json({c})"
+    return f"CAST({c} AS STRING)"
+
+
+def _key_sql(df: DataFrame, cols: Sequence[str]) -> str:
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    return "array(" + ", ".join(value_key_sql(c, fields[c]) for c in cols) + ")"
+
+
 def distinct_counts(df: DataFrame, sets: Sequence[tuple[str, ...]], *, skip_nulls: bool = False) -> DataFrame:
     """Exact distinct value combinations of many column sets in one pass.
 
@@ -82,16 +120,16 @@ def distinct_counts(df: DataFrame, sets: Sequence[tuple[str, ...]], *, skip_null
     steps, so a repeated combination is merged on the map side and no
     task holds more than its share of one set's distinct keys. With
     ``skip_nulls`` (single columns only) a null value is not counted.
+    The item list is one SQL expression, parsed once however many sets.
     Columns: set_index, distinct.
     """
-    fields = {f.name: f.dataType for f in df.schema.fields}
     items = []
     for i, cols in enumerate(sets):
-        key = F.array(*[value_key(F.col(c), fields[c]) for c in cols])
+        key = _key_sql(df, cols)
         if skip_nulls:
-            key = F.when(F.col(cols[0]).isNotNull(), key)
-        items.append(F.struct(F.lit(i).alias("set_index"), key.alias("key")))
-    exploded = df.select(F.inline(F.array(*items)))
+            key = f"CASE WHEN {sql_identifier(cols[0])} IS NOT NULL THEN {key} END"
+        items.append(f"named_struct('set_index', {i}, 'key', {key})")
+    exploded = spread_for_fanout(df).selectExpr(f"inline(array({', '.join(items)}))")
     if skip_nulls:
         exploded = exploded.where(F.col("key").isNotNull())
     return (exploded.groupBy("set_index", "key").agg(F.count(F.lit(1)).alias("_n"))
@@ -106,42 +144,82 @@ def _distinct_counts(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> dict[tup
     return {s: got.get(i, 0) for i, s in enumerate(sets)}
 
 
+def _column_hashes(df: DataFrame) -> DataFrame:
+    """``df`` plus one 64-bit hash per column, null hashed apart from values."""
+    hashes = [f"xxhash64({sql_identifier(c)} IS NULL, {sql_identifier(c)}) AS __h_{i}"
+              for i, c in enumerate(df.columns)]
+    return df.selectExpr("*", *hashes)
+
+
+def _set_hash_sql(columns: Sequence[str], cols: Sequence[str]) -> str:
+    """SQL text of a value combination's hash, from the per-column hashes."""
+    return "xxhash64(" + ", ".join(f"__h_{columns.index(c)}" for c in cols) + ")"
+
+
+def unique_sets(df: DataFrame, sets: Sequence[tuple[str, ...]], rows: int) -> set[tuple[str, ...]]:
+    """Which column sets never repeat a value combination (null equal to null).
+
+    Exact, in two steps. Each row becomes one narrow ``(set, hash)`` item per
+    set; when a set has as many distinct hashes as rows, its combinations are
+    all distinct. Otherwise the largest repeated hash group is checked on the
+    exact values, which proves a duplicate; only if that group is a hash
+    collision is the set counted exactly.
+    """
+    if not sets:
+        return set()
+    columns = df.columns
+    hashed = _column_hashes(spread_for_fanout(df))
+    items = ", ".join(f"named_struct('set_index', {i}, 'h', {_set_hash_sql(columns, s)})"
+                      for i, s in enumerate(sets))
+    groups = (hashed.selectExpr(f"inline(array({items}))")
+              .groupBy("set_index", "h").agg(F.count(F.lit(1)).alias("n")))
+    summary = groups.groupBy("set_index").agg(
+        F.count(F.lit(1)).alias("hashes"),
+        F.max_by(F.when(F.col("n") > 1, F.col("h")), F.col("n")).alias("witness"),
+    ).collect()
+    hashes = {r["set_index"]: r["hashes"] for r in summary}
+    unique = {s for i, s in enumerate(sets) if hashes.get(i, 0) == rows}
+    witnesses = {r["set_index"]: r["witness"] for r in summary
+                 if r["witness"] is not None and sets[r["set_index"]] not in unique}
+    if not witnesses:
+        return unique
+    probes = ", ".join(
+        f"CASE WHEN {_set_hash_sql(columns, sets[i])} = {int(w)}L "
+        f"THEN named_struct('set_index', {i}, 'key', {_key_sql(df, sets[i])}) END"
+        for i, w in witnesses.items())
+    proven = {r["set_index"] for r in (
+        _column_hashes(df).selectExpr(f"inline(filter(array({probes}), x -> x IS NOT NULL))")
+        .groupBy("set_index", "key").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1).select("set_index").distinct().collect())}
+    unproven = [sets[i] for i in witnesses if i not in proven]
+    exact = _distinct_counts(df, unproven)
+    return unique | {s for s, n in exact.items() if n == rows}
+
+
 def minimal_unique_column_sets(df: DataFrame, max_size: int = 3) -> DataFrame:
     """Every minimal set of at most ``max_size`` columns whose value
     combinations never repeat (null equal to null). Columns: columns, size.
 
-    Sets are tested level by level, one exact aggregate per level. A set is
-    tested only when none of its subsets is unique (else it is not minimal)
-    and when the product of its subsets' distinct counts reaches the row
-    count (else it cannot be unique). Both prunings are exact.
+    Sets are tested level by level with ``unique_sets``. A set is tested only
+    when none of its subsets is unique (else it is not minimal) and when the
+    product of its columns' exact distinct counts reaches the row count (else
+    it cannot be unique). Both prunings are exact.
     """
     spark = df.sparkSession
     columns = df.columns
     rows = df.count()
-    distinct: dict[tuple[str, ...], int] = {}
-    unique: list[tuple[str, ...]] = []
-    for size in range(1, max_size + 1):
+    singles = _distinct_counts(df, [(c,) for c in columns])
+    unique: list[tuple[str, ...]] = [s for s, n in singles.items() if n == rows]
+    for size in range(2, max_size + 1):
         candidates = []
         for combo in itertools.combinations(columns, size):
             if any(set(u) <= set(combo) for u in unique):
                 continue
-            if size > 1 and _upper_bound(combo, distinct) < rows:
+            if math.prod(singles[(c,)] for c in combo) < rows:
                 continue
             candidates.append(combo)
-        counted = _distinct_counts(df, candidates)
-        distinct.update(counted)
-        unique += [s for s, n in counted.items() if n == rows]
-    found = [(list(s), len(s)) for s in unique]
-    return spark.createDataFrame(found, T.StructType([
+        found = unique_sets(df, candidates, rows)
+        unique += [s for s in candidates if s in found]
+    out = [(list(s), len(s)) for s in unique]
+    return spark.createDataFrame(out, T.StructType([
         T.StructField("columns", T.ArrayType(T.StringType())), T.StructField("size", T.IntegerType())]))
-
-
-def _upper_bound(combo: tuple[str, ...], distinct: dict[tuple[str, ...], int]) -> float:
-    """Largest possible distinct count of ``combo`` from its counted subsets."""
-    best = math.inf
-    for k in range(1, len(combo)):
-        for part in itertools.combinations(combo, k):
-            rest = tuple(c for c in combo if c not in part)
-            if part in distinct and rest in distinct:
-                best = min(best, distinct[part] * distinct[rest])
-    return best
