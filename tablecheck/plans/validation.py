@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from tablecheck.functions.types import jvm_type_name
 from tablecheck.operators.checks import compile_checks, row_level_checks
+from tablecheck.operators.integrity import dangling_references
 from tablecheck.operators.resolve import UnresolvedColumnsError, resolve_all
 from tablecheck.operators.slices import (
     first_violations,
@@ -319,3 +320,11 @@ def has_violation_all_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     probes = {(c.rule_id, c.check_index, c.check_name): c.predicate for c in checks}
     return has_violations(df, probes, [("rule_id", T.LongType()), ("check_index", T.IntegerType()),
                                        ("check_name", T.StringType())])
+
+
+# Referential integrity ----------------------------------------------------------
+
+def orphan_attachments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attachments whose claim_id is null or names no claim row."""
+    return dangling_references(read_table(spark, base_dir, "attachment"), read_table(spark, base_dir, "claim"),
+                               "claim_id", "claim_id", keep=("file_id",))
