@@ -28,9 +28,7 @@ from tablecheck.operators.slices import (
 from tablecheck.operators.validate import (
     FINDING_COLUMNS,
     check_results,
-    findings_of,
     has_violations,
-    report_text,
     validate_table,
     validation_report,
 )

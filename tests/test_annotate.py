@@ -109,3 +109,12 @@ def test_claim_constraints_from_table(spark):
     assert row["paid_amount_DATATYPE"] == out.count()
     assert row["received_ts_DATATYPE"] == out.count()
     assert row["claim_id_UNIQUE"] == 0
+
+
+def test_annotation_job_writes_every_row_with_flags(spark, tmp_path):
+    annotation.run_annotation(spark, SF_TEST, "slot_pre", str(tmp_path / "out"))
+    written = spark.read.parquet(str(tmp_path / "out"))
+    source = spark.read.parquet(f"{SF_TEST}/city_slot.parquet")
+    assert written.columns == source.columns + ["slot_time_LENGTH", "capacity_RANGE", "city_UNIQUE", "weekday_LENGTH"]
+    assert written.select(*source.columns).exceptAll(source).count() == 0
+    assert written.count() == source.count()

@@ -198,3 +198,18 @@ def test_file_format_switch_needs_a_format(spark):
     assert check_results(df, rule).count() == 0
     row = check_results(df, rule, file_format="pdf").first()
     assert (row["check_index"], row["matched_rows"], row["reason"]) == (8, 2, "Invalid format: not a PDF")
+
+
+def test_intake_job_writes_findings_and_report(spark, tmp_path):
+    report = validation.run_intake_validation(spark, SF_TEST, "claim_intake", str(tmp_path))
+    findings = spark.read.parquet(str(tmp_path / "findings"))
+    expected = validation.validate_claim_intake(spark, SF_TEST)
+    assert findings.count() == expected.count() == report["finding_count"]
+    assert report["passed"] is False
+    assert report["report"].startswith("Validation failed for the following columns:\n - ")
+
+
+def test_has_violation_plan_stops_early(spark):
+    df = spark.read.parquet(f"{SF_TEST}/claim.parquet")
+    plan = has_violation(df, F.col("member_id").isNull())._jdf.queryExecution().executedPlan().toString()
+    assert "Limit" in plan
