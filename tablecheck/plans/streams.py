@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablecheck.operators.checks import compile_checks, row_level_checks
 from tablecheck.plans.validation import rule_table
-from tablecheck.rules import load_rule_set
+from tablecheck.rules import load_rule_sets
 from tablecheck.sources.parquet import stream_table
 from tablecheck.streaming.validation import (
     current_check_results,
@@ -31,7 +31,7 @@ from tablecheck.streaming.validation import (
 
 def _claim_stream_checks(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None):
     stream = stream_table(spark, base_dir, "claim", max_files_per_trigger=max_files_per_trigger)
-    rules = load_rule_set(rule_table(spark, base_dir), "claim_intake")
+    rules = list(load_rule_sets(rule_table(spark, base_dir))["claim_intake"].rules)
     return stream, compile_checks(stream, rules, table="claim")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tablecheck.functions.types import jvm_type_name
 from tablecheck.operators.checks import compile_checks, row_level_checks
 from tablecheck.operators.integrity import dangling_references
-from tablecheck.operators.resolve import UnresolvedColumnsError, resolve_all
+from tablecheck.operators.resolve import resolve_all
 from tablecheck.operators.slices import (
     first_violations,
     quarantine_split,
@@ -44,8 +44,8 @@ from tablecheck.rules import (
     MISSING_FORBID,
     MISSING_REQUIRE,
     ColumnRule,
-    load_rule_set,
-    rule_set_targets,
+    RuleSet,
+    load_rule_sets,
 )
 from tablecheck.sources.parquet import read_config_table, read_table
 
@@ -72,16 +72,19 @@ def rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rule_set_target(spark: SparkSession, base_dir: str, rule_set: str) -> str:
-    targets = {t for s, t in rule_set_targets(rule_table(spark, base_dir)) if s == rule_set}
-    if len(targets) != 1:
-        raise ValueError(f"rule set {rule_set!r} must name exactly one target table, got {sorted(targets)}")
-    return targets.pop()
+    return _rule_set(spark, base_dir, rule_set).target_table
+
+
+def _rule_set(spark: SparkSession, base_dir: str, rule_set: str) -> RuleSet:
+    sets = load_rule_sets(rule_table(spark, base_dir))
+    if rule_set not in sets:
+        raise ValueError(f"no rule set {rule_set!r} in the rule table")
+    return sets[rule_set]
 
 
 def _rule_set_input(spark: SparkSession, base_dir: str, rule_set: str):
-    rules = load_rule_set(rule_table(spark, base_dir), rule_set)
-    target = rule_set_target(spark, base_dir, rule_set)
-    return read_table(spark, base_dir, target), rules, target
+    chosen = _rule_set(spark, base_dir, rule_set)
+    return read_table(spark, base_dir, chosen.target_table), list(chosen.rules), chosen.target_table
 
 
 def validate_rule_set(spark: SparkSession, base_dir: str, rule_set: str,
@@ -146,14 +149,13 @@ def run_intake_validation(spark: SparkSession, base_dir: str, rule_set: str, out
 # All rule sets at once --------------------------------------------------------
 
 def _all_rule_set_findings(spark: SparkSession, base_dir: str):
-    table = rule_table(spark, base_dir)
     accepted, rejected = [], {}
-    for rule_set, target in rule_set_targets(table):
-        rules = load_rule_set(table, rule_set)
-        df = read_table(spark, base_dir, target)
+    for rule_set, chosen in load_rule_sets(rule_table(spark, base_dir)).items():
         try:
+            target, rules = chosen.target_table, list(chosen.rules)
+            df = read_table(spark, base_dir, target)
             findings = validate_table(df, rules, file_format=INTAKE_FILE_FORMAT, table=target)
-        except UnresolvedColumnsError as err:
+        except ValueError as err:
             log.warning("rule set %s rejected: %s", rule_set, err)
             rejected[rule_set] = str(err)
             continue

@@ -122,6 +122,35 @@ def load_rule_set(rule_table: DataFrame, rule_set: str) -> list[ColumnRule]:
     return [_rule_from_row(r) for r in rows]
 
 
+@dataclass(frozen=True)
+class RuleSet:
+    """One rule set of a rule table: its name, target tables and rules in order."""
+
+    name: str
+    targets: tuple[str, ...]
+    rules: tuple[ColumnRule, ...]
+
+    @property
+    def target_table(self) -> str:
+        if len(self.targets) != 1:
+            raise ValueError(f"rule set {self.name!r} must name exactly one target table, "
+                             f"got {list(self.targets)}")
+        return self.targets[0]
+
+
+def load_rule_sets(rule_table: DataFrame) -> dict[str, RuleSet]:
+    """Every rule set of a rule table, read in one pass, by name (sorted)."""
+    rows = rule_table.orderBy("rule_set", "rule_order", "rule_id").collect()
+    grouped: dict[str, list] = {}
+    for r in rows:
+        grouped.setdefault(r["rule_set"], []).append(r)
+    out = {}
+    for name, members in grouped.items():
+        targets = tuple(sorted({r["target_table"] for r in members if r["target_table"] is not None}))
+        out[name] = RuleSet(name, targets, tuple(_rule_from_row(r) for r in members))
+    return out
+
+
 def rule_set_targets(rule_table: DataFrame) -> list[tuple[str, str]]:
     """Every (rule_set, target_table) pair named in a rule table, sorted."""
     rows = rule_table.select("rule_set", "target_table").distinct().collect()
