@@ -213,3 +213,11 @@ def test_has_violation_plan_stops_early(spark):
     df = spark.read.parquet(f"{SF_TEST}/claim.parquet")
     plan = has_violation(df, F.col("member_id").isNull())._jdf.queryExecution().executedPlan().toString()
     assert "Limit" in plan
+
+
+def test_command_line_validate(spark, tmp_path):
+    from tablecheck.__main__ import main
+
+    status = main(["validate", "--tables", SF_TEST, "--rule-set", "slot_demo", "--out", str(tmp_path)])
+    assert status == 1
+    assert spark.read.parquet(str(tmp_path / "report")).first()["finding_count"] == 3
