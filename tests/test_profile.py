@@ -151,3 +151,19 @@ def test_has_violation_all_checks_equals_counts(spark):
     counts = {(r["rule_id"], r["check_index"]): r["matched_rows"]
               for r in validation.check_results_claim_intake(spark, SF_TEST).collect()}
     assert probes and all(v == (counts[k] > 0) for k, v in probes.items())
+
+
+def test_minimal_unique_sets_of_address_match_duckdb(spark, duck):
+    got = {tuple(r["columns"]) for r in profiling.minimal_unique_column_sets_address(spark, SF_TEST).collect()}
+    columns = [r[0] for r in duck.execute("SELECT column_name FROM information_schema.columns "
+                                          "WHERE table_name = 'address' ORDER BY ordinal_position").fetchall()]
+    rows = duck.execute("SELECT count(*) FROM address").fetchone()[0]
+    unique = []
+    for size in (1, 2, 3):
+        for combo in itertools.combinations(columns, size):
+            if any(set(u) <= set(combo) for u in unique):
+                continue
+            cols = ", ".join(combo)
+            if duck.execute(f"SELECT count(*) FROM (SELECT DISTINCT {cols} FROM address)").fetchone()[0] == rows:
+                unique.append(combo)
+    assert got == set(unique)
