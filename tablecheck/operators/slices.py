@@ -84,12 +84,15 @@ def quarantine_split(df: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame,
     return clean, quarantined
 
 
-def write_quarantine(df: DataFrame, checks: Sequence[Check], clean_path: str, quarantine_path: str,
-                     mode: str = "overwrite") -> None:
-    """Write clean rows and quarantined rows (with reasons) as Parquet."""
+def write_quarantine(df: DataFrame, checks: Sequence[Check], clean_path: str, quarantine_path: str) -> None:
+    """Write clean rows and quarantined rows (with reasons) as Parquet.
+
+    Two narrow passes over the input, one per output; existing output
+    folders are an error, so nothing is overwritten.
+    """
     clean, quarantined = quarantine_split(df, checks)
-    clean.write.mode(mode).parquet(clean_path)
-    quarantined.write.mode(mode).parquet(quarantine_path)
+    clean.write.parquet(clean_path)
+    quarantined.write.parquet(quarantine_path)
 
 
 def first_violations(df: DataFrame, checks: Sequence[Check], id_col: str, k: int = 5) -> DataFrame:

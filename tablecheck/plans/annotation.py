@@ -44,9 +44,12 @@ def annotate_rule_set(spark: SparkSession, base_dir: str, rule_set: str) -> tupl
 
 
 def run_annotation(spark: SparkSession, base_dir: str, rule_set: str, out_path: str) -> None:
-    """Write every row of the target table, unchanged, plus its flags."""
+    """Write every row of the target table, unchanged, plus its flags.
+
+    An existing output folder is an error: nothing is overwritten.
+    """
     annotated, _ = annotate_rule_set(spark, base_dir, rule_set)
-    annotated.write.mode("overwrite").parquet(out_path)
+    annotated.write.parquet(out_path)
 
 
 def annotate_claim_pre(spark: SparkSession, base_dir: str) -> DataFrame:

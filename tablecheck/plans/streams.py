@@ -19,6 +19,8 @@ from tablecheck.rules import load_rule_sets
 from tablecheck.sources.parquet import stream_table
 from tablecheck.streaming.validation import (
     current_check_results,
+    last_batch_id,
+    latest_output,
     new_run_dir,
     publish_check_results,
     start_check_results_stream,
@@ -40,8 +42,8 @@ def validation_stream_claims(spark: SparkSession, base_dir: str, run_dir: str |
     stream, checks = _claim_stream_checks(spark, base_dir)
     run = start_check_results_stream(stream, checks, run_dir or new_run_dir(spark, "validation_stream"))
     run.await_all()
-    publish_check_results(spark, run.output_dir, checks)
-    return current_check_results(spark, run.output_dir, checks)
+    publish_check_results(spark, run.output_dir, checks, last_batch_id(run))
+    return latest_output(spark, os.path.join(run.output_dir, "check_results"))
 
 
 def daily_violation_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -51,7 +53,7 @@ def daily_violation_stream(spark: SparkSession, base_dir: str, run_dir: str | No
                                          [utc_day(F.col("received_ts")).alias("received_day")],
                                          run_dir or new_run_dir(spark, "daily_violations"))
     run.await_all()
-    return spark.read.parquet(os.path.join(run.output_dir, "violations"))
+    return latest_output(spark, os.path.join(run.output_dir, "violations"))
 
 
 def quarantine_stream_claims(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -68,4 +70,4 @@ def attachment_format_stream(spark: SparkSession, base_dir: str, run_dir: str |
     stream = stream_table(spark, base_dir, "attachment")
     run = start_format_count_stream(stream, "file_blob", run_dir or new_run_dir(spark, "format_stream"))
     run.await_all()
-    return spark.read.parquet(os.path.join(run.output_dir, "format_counts"))
+    return latest_output(spark, os.path.join(run.output_dir, "format_counts"))

@@ -136,13 +136,14 @@ def run_intake_validation(spark: SparkSession, base_dir: str, rule_set: str, out
     """Validate one rule set and write ``findings`` and ``report`` tables.
 
     Returns the report row as a dict. Returns normally whether validation
-    passes or fails.
+    passes or fails. The report is built from the written findings, so it
+    does not scan the table again; an existing output folder is an error.
     """
     findings = validate_rule_set(spark, base_dir, rule_set)
-    findings.write.mode("overwrite").parquet(f"{out_dir}/findings")
+    findings.write.parquet(f"{out_dir}/findings")
     written = spark.read.parquet(f"{out_dir}/findings")
     report = validation_report(written)
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report.write.parquet(f"{out_dir}/report")
     return spark.read.parquet(f"{out_dir}/report").first().asDict()
 
 

@@ -1,34 +1,41 @@
 """Continuous validation with Structured Streaming.
 
 Rows arrive as a stream of Parquet files (nightly loads). Every job keeps its
-progress and state in a checkpoint folder, so after a stop it resumes
-without counting a row twice or skipping one, and writes its current result
-after each micro-batch with an idempotent overwrite (a replayed batch writes
-the same thing again).
-
-* ``start_check_results_stream``: the full check table of a rule set. Row
-  counts are one streaming global aggregate (a single row of state). Exact
-  uniqueness needs every distinct value seen so far: a second query
-  deduplicates ``(column, value)`` pairs in the state store and counts first
-  sightings, so state grows with distinct values, not with rows.
-* ``start_grouped_violation_stream``: per-group (e.g. receipt day) counts of
-  row-level violations; no watermark, so late rows are never dropped and
-  the state is one row per group.
-* ``start_quarantine_stream``: stateless routing of each row to a clean or a
-  quarantine folder, one sub-folder per micro-batch.
-* ``start_format_count_stream``: running file and byte counts per detected
-  file format.
+progress and state in a checkpoint folder, so after a stop it resumes without
+counting a row twice or skipping one. Outputs are append-only: nothing a job
+wrote before is ever deleted or overwritten.
+
+* Row routing (``start_quarantine_stream``) uses Spark's Parquet file sink,
+  whose commit log makes each micro-batch's files visible exactly once, even
+  when a batch is replayed after a failure.
+* Aggregated results (check tables, per-day counts, format counts) are
+  complete tables rewritten after each micro-batch. Each publication goes to
+  a new ``batch_id=<n>/attempt=<time-ordered id>`` folder, and readers take
+  the newest attempt of the newest batch (``latest_output``), so a replayed
+  batch simply publishes the same table again.
+
+State:
+
+* ``start_check_results_stream``: row counts are one streaming global
+  aggregate (a single row of state). Exact uniqueness needs every distinct
+  value seen so far: a second query deduplicates ``(column, value)`` pairs
+  in the state store and counts first sightings, so state grows with
+  distinct values, not with rows. For large tables run it with the RocksDB
+  state store provider.
+* ``start_grouped_violation_stream``: no watermark, so late rows are never
+  dropped; the state is one row per group (e.g. receipt day) and check.
+* ``start_format_count_stream``: one row of state per detected format.
 """
 
 from __future__ import annotations
 
+import logging
 import os
+import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import logging
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,17 +86,38 @@ class StreamRun:
             q.stop()
 
 
-def _writer(df: DataFrame, checkpoint: str, fn, output_mode: str, available_now: bool):
-    w = (df.writeStream.outputMode(output_mode)
-         .option("checkpointLocation", checkpoint).foreachBatch(fn))
+def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
-        w = w.trigger(availableNow=True)
-    return w.start()
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _foreach_batch(df: DataFrame, checkpoint: str, fn, output_mode: str, available_now: bool):
+    return _start(df.writeStream.outputMode(output_mode).foreachBatch(fn), checkpoint, available_now)
+
+
+def publish(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Write one publication of a complete result table under ``root``."""
+    # Time-ordered and never all digits, so partition discovery reads it as text.
+    attempt = f"t{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    batch.write.parquet(os.path.join(root, f"batch_id={batch_id}", f"attempt={attempt}"))
+
+
+def latest_output(spark: SparkSession, root: str) -> DataFrame:
+    """The newest publication under ``root`` (newest attempt of newest batch).
+
+    Older publications stay in place; a retention job may remove them.
+    """
+    published = spark.read.parquet(root)
+    key = F.struct(F.col("batch_id"), F.col("attempt").cast(T.StringType()))
+    newest = published.select(F.max(key).alias("k")).scalar()
+    return published.where(key == newest).drop("batch_id", "attempt")
 
 
-def _overwrite(path: str):
+def _publisher(root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        publish(batch, root, batch_id)
     return write
 
 
@@ -137,10 +165,10 @@ def _distinct_value_counts(stream: DataFrame, uniques: Sequence[tuple[str, str]]
 
 def current_check_results(spark: SparkSession, output_dir: str, checks: Sequence[Check]) -> DataFrame:
     """The check table from the latest streamed row and distinct counts."""
-    counts = spark.read.parquet(os.path.join(output_dir, "row_counts"))
+    counts = latest_output(spark, os.path.join(output_dir, "row_counts"))
     uniques = _unique_columns(checks)
     if uniques:
-        distinct = spark.read.parquet(os.path.join(output_dir, "distinct_counts"))
+        distinct = latest_output(spark, os.path.join(output_dir, "distinct_counts"))
         one_row = distinct.agg(*[
             F.coalesce(F.max(F.when(F.col("name") == F.lit(n), F.col("distinct"))), F.lit(0)).alias(n)
             for n, _ in uniques
@@ -150,20 +178,22 @@ def current_check_results(spark: SparkSession, output_dir: str, checks: Sequence
     return results.coalesce(1).sortWithinPartitions("rule_order", "check_index", "rule_id")
 
 
-def publish_check_results(spark: SparkSession, output_dir: str, checks: Sequence[Check]) -> bool:
-    """Write ``check_results`` from the latest counts; False if not ready.
+def publish_check_results(spark: SparkSession, output_dir: str, checks: Sequence[Check],
+                          batch_id: int) -> bool:
+    """Publish ``check_results`` from the latest counts; False if not ready.
 
     The distinct-value query runs beside the row-count query and may not
-    have written its first batch yet (or may be rewriting it); then the next
-    batch, or the caller once both queries are done, publishes instead.
+    have published its first batch yet; then the next batch, or the caller
+    once both queries are done, publishes instead. The table holds a few
+    rows per rule, so it is gathered and written as one small file.
     """
     try:
         results = current_check_results(spark, output_dir, checks).collect()
     except (AnalysisException, Py4JJavaError) as err:
         log.info("check results not published yet: %s", str(err).splitlines()[0])
         return False
-    spark.createDataFrame(results, RESULT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(output_dir, "check_results"))
+    publish(spark.createDataFrame(results, RESULT_SCHEMA).coalesce(1),
+            os.path.join(output_dir, "check_results"), batch_id)
     return True
 
 
@@ -171,7 +201,7 @@ def start_check_results_stream(stream: DataFrame, checks: Sequence[Check], run_d
                                available_now: bool = True) -> StreamRun:
     """Keep a rule set's check table current as rows stream in.
 
-    Writes ``row_counts``, ``distinct_counts`` and ``check_results`` under
+    Publishes ``row_counts``, ``distinct_counts`` and ``check_results`` under
     ``run_dir/output``; checkpoints live under ``run_dir/checkpoints``.
     """
     spark = stream.sparkSession
@@ -180,19 +210,25 @@ def start_check_results_stream(stream: DataFrame, checks: Sequence[Check], run_d
     queries = []
     uniques = _unique_columns(checks)
     if uniques:
-        queries.append(_writer(_distinct_value_counts(stream, uniques),
-                               os.path.join(ckpt, "distinct"),
-                               _overwrite(os.path.join(out, "distinct_counts")), "complete", available_now))
+        queries.append(_foreach_batch(_distinct_value_counts(stream, uniques), os.path.join(ckpt, "distinct"),
+                                      _publisher(os.path.join(out, "distinct_counts")), "complete",
+                                      available_now))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, "row_counts"))
-        publish_check_results(spark, out, checks)
+        publish(batch, os.path.join(out, "row_counts"), batch_id)
+        publish_check_results(spark, out, checks, batch_id)
 
-    queries.append(_writer(_row_count_aggregate(stream, checks), os.path.join(ckpt, "rows"),
-                           write_counts, "complete", available_now))
+    queries.append(_foreach_batch(_row_count_aggregate(stream, checks), os.path.join(ckpt, "rows"),
+                                  write_counts, "complete", available_now))
     return StreamRun(queries, out)
 
 
+def last_batch_id(run: StreamRun) -> int:
+    """The highest micro-batch id any query of a run has completed."""
+    ids = [p["batchId"] for q in run.queries for p in q.recentProgress]
+    return max(ids) if ids else 0
+
+
 # Grouped violations -----------------------------------------------------------------
 
 def start_grouped_violation_stream(stream: DataFrame, checks: Sequence[Check], group_cols: Sequence[Column],
@@ -200,8 +236,8 @@ def start_grouped_violation_stream(stream: DataFrame, checks: Sequence[Check], g
     """Running per-group row and violation counts; late rows always count."""
     out = os.path.join(run_dir, "output")
     counts = violation_counts_by(stream, checks, group_cols)
-    q = _writer(counts, os.path.join(run_dir, "checkpoints", "groups"),
-                _overwrite(os.path.join(out, "violations")), "complete", available_now)
+    q = _foreach_batch(counts, os.path.join(run_dir, "checkpoints", "groups"),
+                       _publisher(os.path.join(out, "violations")), "complete", available_now)
     return StreamRun([q], out)
 
 
@@ -216,23 +252,24 @@ def start_quarantine_stream(stream: DataFrame, checks: Sequence[Check], run_dir:
                             available_now: bool = True) -> StreamRun:
     """Route each row to ``clean`` or ``quarantine`` (with ``failed_checks``).
 
-    Each micro-batch writes its own ``batch_id=<n>`` sub-folder with
-    overwrite, so a batch replayed after a restart replaces its own output
-    and no row is written twice or lost.
+    Two Parquet file-sink queries, one per output, each with its own
+    checkpoint: the sink's commit log keeps a replayed micro-batch from
+    writing its rows twice, and every row passes exactly one of the two
+    filters.
     """
     out = os.path.join(run_dir, "output")
-    columns = stream.columns
-
-    def route(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("failed_checks", failed_checks_column(checks))
-        broken = F.size(F.col("failed_checks")) > 0
-        tagged.where(~broken).select(*columns).write.mode("overwrite").parquet(
-            os.path.join(out, "clean", f"batch_id={batch_id}"))
-        tagged.where(broken).write.mode("overwrite").parquet(
-            os.path.join(out, "quarantine", f"batch_id={batch_id}"))
-
-    q = _writer(stream, os.path.join(run_dir, "checkpoints", "route"), route, "append", available_now)
-    return StreamRun([q], out)
+    ckpt = os.path.join(run_dir, "checkpoints")
+    tagged = stream.withColumn("failed_checks", failed_checks_column(checks))
+    broken = F.size(F.col("failed_checks")) > 0
+    clean = tagged.where(~broken).select(*stream.columns)
+    quarantined = tagged.where(broken)
+    queries = [
+        _start(clean.writeStream.format("parquet").outputMode("append")
+               .option("path", os.path.join(out, "clean")), os.path.join(ckpt, "clean"), available_now),
+        _start(quarantined.writeStream.format("parquet").outputMode("append")
+               .option("path", os.path.join(out, "quarantine")), os.path.join(ckpt, "quarantine"), available_now),
+    ]
+    return StreamRun(queries, out)
 
 
 # File formats ---------------------------------------------------------------------------
@@ -245,6 +282,6 @@ def start_format_count_stream(stream: DataFrame, column: str, run_dir: str,
                             F.coalesce(F.length(F.col(column)), F.lit(0)).cast(T.LongType()).alias("_bytes"))
               .groupBy("detected_format")
               .agg(F.count(F.lit(1)).alias("files"), F.sum("_bytes").cast(T.LongType()).alias("total_bytes")))
-    q = _writer(counts, os.path.join(run_dir, "checkpoints", "formats"),
-                _overwrite(os.path.join(out, "format_counts")), "complete", available_now)
+    q = _foreach_batch(counts, os.path.join(run_dir, "checkpoints", "formats"),
+                       _publisher(os.path.join(out, "format_counts")), "complete", available_now)
     return StreamRun([q], out)

@@ -17,6 +17,8 @@ from tablecheck.rules import load_rule_set
 from tablecheck.sources.parquet import stream_table
 from tablecheck.streaming.validation import (
     current_check_results,
+    last_batch_id,
+    latest_output,
     publish_check_results,
     start_check_results_stream,
     start_format_count_stream,
@@ -73,11 +75,11 @@ def test_check_results_stream_resumes(spark, staged, tmp_path):
     _deliver(staged, base)
     second = start_check_results_stream(stream_table(spark, base, "claim"), checks, run_dir)
     second.await_all()
-    assert publish_check_results(spark, second.output_dir, checks)
+    assert publish_check_results(spark, second.output_dir, checks, last_batch_id(second))
     got = current_check_results(spark, second.output_dir, checks).collect()
     expected = check_results(claim, rules).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
-    written = spark.read.parquet(os.path.join(second.output_dir, "check_results")).collect()
+    written = latest_output(spark, os.path.join(second.output_dir, "check_results")).collect()
     assert row_multiset(written) == row_multiset(expected)
 
 
@@ -91,8 +93,8 @@ def test_quarantine_stream_resumes_without_duplicates(spark, staged, tmp_path):
     _deliver(staged, base)
     run = start_quarantine_stream(stream_table(spark, base, "claim"), checks, run_dir)
     run.await_all()
-    clean = spark.read.parquet(os.path.join(run.output_dir, "clean")).drop("batch_id")
-    quarantined = spark.read.parquet(os.path.join(run.output_dir, "quarantine")).drop("batch_id")
+    clean = spark.read.parquet(os.path.join(run.output_dir, "clean"))
+    quarantined = spark.read.parquet(os.path.join(run.output_dir, "quarantine"))
     expected_clean, expected_quarantine = quarantine_split(claim, checks)
     assert clean.count() + quarantined.count() == claim.count()
     assert row_multiset(quarantined.select("claim_id", "failed_checks").collect()) == \
@@ -110,7 +112,7 @@ def test_daily_violations_count_late_rows(spark, staged, tmp_path):
     run = start_grouped_violation_stream(stream_table(spark, base, "claim", max_files_per_trigger=1),
                                          checks, day, str(tmp_path / "run"))
     run.await_all()
-    got = spark.read.parquet(os.path.join(run.output_dir, "violations")).collect()
+    got = latest_output(spark, os.path.join(run.output_dir, "violations")).collect()
     expected = violation_counts_by(claim, checks, day).collect()
     assert row_multiset(got) == row_multiset(expected)
 
@@ -132,5 +134,25 @@ def test_format_count_stream_equals_batch(spark, tmp_path):
     run = start_format_count_stream(stream_table(spark, base, "attachment", max_files_per_trigger=1),
                                     "file_blob", str(tmp_path / "run"))
     run.await_all()
-    got = spark.read.parquet(os.path.join(run.output_dir, "format_counts")).collect()
+    got = latest_output(spark, os.path.join(run.output_dir, "format_counts")).collect()
     assert row_multiset(got) == row_multiset(format_counts(attachments).collect())
+
+
+def test_published_tables_are_never_overwritten(spark, staged, tmp_path):
+    base = str(tmp_path / "source")
+    run_dir = str(tmp_path / "run")
+    claim, rules = _batch_inputs(spark)
+    checks = row_level_checks(compile_checks(claim, rules))
+    day = [utc_day(F.col("received_ts")).alias("received_day")]
+    _deliver(staged[:1], base)
+    first = start_grouped_violation_stream(stream_table(spark, base, "claim"), checks, day, run_dir)
+    first.await_all()
+    root = os.path.join(first.output_dir, "violations")
+    before = sorted(glob.glob(os.path.join(root, "batch_id=*", "attempt=*")))
+    _deliver(staged, base)
+    start_grouped_violation_stream(stream_table(spark, base, "claim"), checks, day, run_dir).await_all()
+    after = sorted(glob.glob(os.path.join(root, "batch_id=*", "attempt=*")))
+    assert set(before) < set(after)
+    got = latest_output(spark, root).agg(F.sum("matched_rows"), F.sum("rows")).first()
+    expected = violation_counts_by(claim, checks, day).agg(F.sum("matched_rows"), F.sum("rows")).first()
+    assert tuple(got) == tuple(expected)
