@@ -3,29 +3,32 @@
 Each query's SQL states what the job returns, written independently of the
 Spark plan, so tests can compare the two. Most live in ``<job>.sql`` files
 here; the rule-driven check tables share one template, filled in per rule
-set and table below.
+set, table and final selection below.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-# DuckDB type names mapped to the JVM type names rules use.
-_JVM_TYPE = """CASE
-      WHEN data_type = 'VARCHAR' THEN 'string'
-      WHEN data_type = 'BIGINT' THEN 'long'
-      WHEN data_type = 'INTEGER' THEN 'integer'
-      WHEN data_type = 'SMALLINT' THEN 'short'
-      WHEN data_type = 'TINYINT' THEN 'byte'
-      WHEN data_type = 'DOUBLE' THEN 'double'
-      WHEN data_type = 'FLOAT' THEN 'float'
-      WHEN data_type = 'BOOLEAN' THEN 'boolean'
-      WHEN data_type = 'BLOB' THEN 'binary'
-      WHEN data_type = 'DATE' THEN 'date'
-      WHEN data_type = 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
-      WHEN data_type = 'TIMESTAMP' THEN 'timestamp_ntz'
-      WHEN data_type LIKE 'DECIMAL(%' THEN lower(replace(data_type, ' ', ''))
-      ELSE lower(data_type) END"""
+
+def jvm_type_sql(column: str = "data_type") -> str:
+    """DuckDB type names (in ``column``) mapped to the JVM type names rules use."""
+    return f"""CASE
+      WHEN {column} = 'VARCHAR' THEN 'string'
+      WHEN {column} = 'BIGINT' THEN 'long'
+      WHEN {column} = 'INTEGER' THEN 'integer'
+      WHEN {column} = 'SMALLINT' THEN 'short'
+      WHEN {column} = 'TINYINT' THEN 'byte'
+      WHEN {column} = 'DOUBLE' THEN 'double'
+      WHEN {column} = 'FLOAT' THEN 'float'
+      WHEN {column} = 'BOOLEAN' THEN 'boolean'
+      WHEN {column} = 'BLOB' THEN 'binary'
+      WHEN {column} = 'DATE' THEN 'date'
+      WHEN {column} = 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+      WHEN {column} = 'TIMESTAMP' THEN 'timestamp_ntz'
+      WHEN {column} LIKE 'DECIMAL(%' THEN lower(replace({column}, ' ', ''))
+      ELSE lower({column}) END"""
+
 
 # Every enabled check of a rule set on its table, passes included.
 CHECK_TABLE_TEMPLATE = """
@@ -77,8 +80,7 @@ results AS (
          'Type mismatch: expected ''' || data_type || ''', found ''' || actual_type || '''' AS fail_reason
   FROM typed WHERE type_check
   UNION ALL
-  SELECT rule_id, rule_order, column_name, 2, 'null', missing > 0, missing,
-         'Doesn''t Contains null or empty values'
+  SELECT rule_id, rule_order, column_name, 2, 'null', {null_passed}, missing, {null_reason}
   FROM per_rule JOIN rules USING (rule_id, rule_order, column_name) WHERE null_check
   UNION ALL
   SELECT rule_id, rule_order, column_name, 3, 'unique', surplus = 0, surplus, 'Column contains duplicate values'
@@ -115,24 +117,112 @@ _FINDINGS_SELECT = """SELECT rule_id, rule_order, column_name, check_index, chec
        fail_reason AS reason
 FROM results WHERE NOT passed"""
 
+_SINGLE_CHECK_SELECT = """SELECT rule_id, column_name, passed, matched_rows,
+       CASE WHEN NOT passed THEN fail_reason END AS reason
+FROM results WHERE check_index = {check_index}"""
+
+_TYPE_CHECK_SELECT = """SELECT rule_id, column_name, actual_type, actual_type = data_type AS passed,
+       NULL::BIGINT AS matched_rows,
+       CASE WHEN actual_type <> data_type
+            THEN 'Type mismatch: expected ''' || data_type || ''', found ''' || actual_type || '''' END AS reason
+FROM typed WHERE type_check"""
+
+_REPORT_SELECT = """SELECT count(*) = 0 AS passed, count(*) AS finding_count,
+       CASE WHEN count(*) = 0 THEN 'All columns passed validation.'
+            ELSE 'Validation failed for the following columns:' || chr(10)
+                 || string_agg(' - ' || column_name || ': ' || fail_reason, chr(10)
+                               ORDER BY rule_order, check_index, rule_id) END AS report
+FROM results WHERE NOT passed"""
+
+_PROBES_SELECT = """SELECT rule_id, check_index, check_name, matched_rows > 0 AS has_violation
+FROM results WHERE check_index IN (2, 4, 5, 7) OR (check_index = 6 AND matched_rows IS NOT NULL)"""
+
+# Null-check polarity: the pass test and the finding text.
+_REQUIRE = ("missing > 0", "'Doesn''t Contains null or empty values'")
+_FORBID = ("missing = 0", "'Contains null or empty values'")
+
 
-def check_table_sql(rule_set: str, table: str, findings_only: bool) -> str:
+def check_table_sql(rule_set: str, table: str, select: str, missing: tuple[str, str] = _REQUIRE) -> str:
+    """The check table of a rule set on its table, followed by ``select``."""
     has_blob = table == "attachment"
     body = CHECK_TABLE_TEMPLATE.format(
-        rule_set=rule_set, table=table, jvm_type=_JVM_TYPE,
+        rule_set=rule_set, table=table, jvm_type=jvm_type_sql(),
         binary_columns="file_blob" if has_blob else "__none__",
         blob_table="attachment" if has_blob else "(SELECT NULL::BLOB AS file_blob WHERE false)",
+        null_passed=missing[0], null_reason=missing[1],
     )
     if not has_blob:
         body = body.replace("COLUMNS(* EXCLUDE (__none__))", "COLUMNS(*)")
-    return body + (_FINDINGS_SELECT if findings_only else _CHECKS_SELECT)
+    return body + select
+
+
+def _claim_check(check_index: int, missing: tuple[str, str] = _REQUIRE) -> str:
+    return check_table_sql("claim_intake", "claim", _SINGLE_CHECK_SELECT.format(check_index=check_index), missing)
+
 
+# Rule sets validated together, each on its own table.
+VALIDATED_SETS = (("slot_demo", "city_slot"), ("claim_intake", "claim"), ("address_intake", "address"),
+                  ("attachment_intake", "attachment"))
 
-CHECK_RESULTS_CLAIM_INTAKE = check_table_sql("claim_intake", "claim", findings_only=False)
-VALIDATE_CLAIM_INTAKE = check_table_sql("claim_intake", "claim", findings_only=True)
-VALIDATE_SLOT_DEMO = check_table_sql("slot_demo", "city_slot", findings_only=True)
-VALIDATE_ADDRESS_INTAKE = check_table_sql("address_intake", "address", findings_only=True)
-VALIDATE_ATTACHMENT_INTAKE = check_table_sql("attachment_intake", "attachment", findings_only=True)
+
+def _tagged_union(select: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{rule_set}' AS rule_set, '{table}' AS target_table, * FROM ("
+        f"{check_table_sql(rule_set, table, select)})"
+        for rule_set, table in VALIDATED_SETS)
+
+
+CHECK_RESULTS_CLAIM_INTAKE = check_table_sql("claim_intake", "claim", _CHECKS_SELECT)
+VALIDATE_CLAIM_INTAKE = check_table_sql("claim_intake", "claim", _FINDINGS_SELECT)
+VALIDATE_SLOT_DEMO = check_table_sql("slot_demo", "city_slot", _FINDINGS_SELECT)
+VALIDATE_ADDRESS_INTAKE = check_table_sql("address_intake", "address", _FINDINGS_SELECT)
+VALIDATE_ATTACHMENT_INTAKE = check_table_sql("attachment_intake", "attachment", _FINDINGS_SELECT)
+REPORT_CLAIM_INTAKE = check_table_sql("claim_intake", "claim", _REPORT_SELECT)
+REPORT_SLOT_DEMO = check_table_sql("slot_demo", "city_slot", _REPORT_SELECT)
+CHECK_TYPE_CLAIM = check_table_sql("claim_intake", "claim", _TYPE_CHECK_SELECT)
+HAS_VIOLATION_ALL_CHECKS = check_table_sql("claim_intake", "claim", _PROBES_SELECT)
+VALIDATE_ALL_RULE_SETS = _tagged_union(_FINDINGS_SELECT)
+REPORT_ALL_RULE_SETS = _tagged_union(_REPORT_SELECT)
+
+# Stored columns of the raw tables, with 0-based positions and JVM type names.
+SCHEMA_INVENTORY = f"""SELECT table_name, column_name, (ordinal_position - 1)::INTEGER AS position,
+       {jvm_type_sql()} AS type_name
+FROM information_schema.columns
+WHERE table_name IN ('claim', 'address', 'city_slot', 'attachment')"""
+
+# Each rule's column resolved on its target table, ignoring case.
+_RESOLVED = f"""SELECT r.*, c.column_name AS resolved_name, {jvm_type_sql("c.data_type")} AS actual_type
+  FROM column_rule r LEFT JOIN information_schema.columns c
+    ON c.table_name = r.target_table AND lower(c.column_name) = lower(r.column_name)"""
+
+RULE_COLUMN_RESOLUTION = f"""SELECT rule_id, target_table, column_name, resolved_name,
+       CASE WHEN resolved_name IS NOT NULL THEN resolved_name = column_name END AS exact_case,
+       CASE WHEN resolved_name IS NOT NULL THEN actual_type END AS actual_type
+FROM ({_RESOLVED})"""
+
+TYPE_DRIFT_ALL_RULE_SETS = f"""SELECT rule_id, rule_set, column_name, data_type,
+       CASE WHEN resolved_name IS NOT NULL THEN actual_type END AS actual_type,
+       CASE WHEN resolved_name IS NOT NULL THEN actual_type = data_type END AS matches, type_check
+FROM ({_RESOLVED})"""
+
+# Name flags for five address columns whose expected types are written in mixed case.
+FLAG_DATATYPE_ADDRESS = f"""WITH stored AS (
+  SELECT column_name, {jvm_type_sql()} AS jvm FROM information_schema.columns WHERE table_name = 'address'
+),
+expected AS (
+  SELECT * FROM (VALUES ('address_id', 'BIGINT'), ('address', 'STRING'), ('member_id', 'String'),
+                        ('is_primary', 'BOOLEAN'), ('updated_at', 'TIMESTAMP')) v(col, type_name)
+),
+verdict AS (
+  SELECT e.col, s.jvm = lower(e.type_name) AS ok FROM expected e JOIN stored s ON s.column_name = e.col
+)
+SELECT a.address_id,
+  CASE WHEN (SELECT ok FROM verdict WHERE col = 'address_id') THEN 'address_id' END AS address_id_DATATYPE,
+  CASE WHEN (SELECT ok FROM verdict WHERE col = 'address') THEN 'address' END AS address_DATATYPE,
+  CASE WHEN (SELECT ok FROM verdict WHERE col = 'member_id') THEN 'member_id' END AS member_id_DATATYPE,
+  CASE WHEN (SELECT ok FROM verdict WHERE col = 'is_primary') THEN 'is_primary' END AS is_primary_DATATYPE,
+  CASE WHEN (SELECT ok FROM verdict WHERE col = 'updated_at') THEN 'updated_at' END AS updated_at_DATATYPE
+FROM address a"""
 
 _TEMPLATED = {
     "check_results_claim_intake": CHECK_RESULTS_CLAIM_INTAKE,
@@ -140,6 +230,23 @@ _TEMPLATED = {
     "validate_slot_demo": VALIDATE_SLOT_DEMO,
     "validate_address_intake": VALIDATE_ADDRESS_INTAKE,
     "validate_attachment_intake": VALIDATE_ATTACHMENT_INTAKE,
+    "report_claim_intake": REPORT_CLAIM_INTAKE,
+    "report_slot_demo": REPORT_SLOT_DEMO,
+    "validate_all_rule_sets": VALIDATE_ALL_RULE_SETS,
+    "report_all_rule_sets": REPORT_ALL_RULE_SETS,
+    "check_type_claim": CHECK_TYPE_CLAIM,
+    "check_missing_require_claim": _claim_check(2),
+    "check_missing_forbid_claim": _claim_check(2, _FORBID),
+    "check_unique_claim": _claim_check(3),
+    "check_exact_length_claim": _claim_check(4),
+    "check_date_format_claim": _claim_check(5),
+    "check_boolean_claim": _claim_check(6),
+    "check_length_range_claim": _claim_check(7),
+    "has_violation_all_checks": HAS_VIOLATION_ALL_CHECKS,
+    "schema_inventory": SCHEMA_INVENTORY,
+    "rule_column_resolution": RULE_COLUMN_RESOLUTION,
+    "type_drift_all_rule_sets": TYPE_DRIFT_ALL_RULE_SETS,
+    "flag_datatype_address": FLAG_DATATYPE_ADDRESS,
 }
 
 

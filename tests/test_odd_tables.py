@@ -16,30 +16,19 @@ from test_reference_sql import JOBS
 ODD_DIR = os.path.join(DATA_DIR, "odd")
 
 OTHER_JOBS = {
-    "check_type_claim": validation.check_type_claim,
-    "check_missing_forbid_claim": validation.check_missing_forbid_claim,
-    "check_unique_claim": validation.check_unique_claim,
-    "report_claim_intake": validation.report_claim_intake,
-    "validate_all_rule_sets": validation.validate_all_rule_sets,
-    "report_all_rule_sets": validation.report_all_rule_sets,
     "validate_by_load_date": validation.validate_by_load_date,
     "violations_by_provider": validation.violations_by_provider,
     "first_violations_per_check": validation.first_violations_per_check,
-    "has_violation_all_checks": validation.has_violation_all_checks,
-    "flag_datatype_address": annotation.flag_datatype_address,
     "annotate_slot_pre": annotation.annotate_slot_pre,
     "annotate_address_pre": annotation.annotate_address_pre,
     "constraint_pass_counts": annotation.constraint_pass_counts,
     "address_pre_failures": annotation.address_pre_failures,
-    "schema_inventory": profiling.schema_inventory,
     "column_profile_claim": profiling.column_profile_claim,
     "approx_column_profile_claim": profiling.approx_column_profile_claim,
     "approx_length_quantiles": profiling.approx_length_quantiles,
     "minimal_unique_column_sets": profiling.minimal_unique_column_sets_address,
     "lint_constraints": profiling.lint_constraints_all,
     "lint_column_rules": profiling.lint_column_rules_all,
-    "rule_column_resolution": profiling.rule_column_resolution_all,
-    "type_drift_all_rule_sets": profiling.type_drift_all_rule_sets,
 }
 
 pytestmark = pytest.mark.skipif(not os.path.isdir(ODD_DIR), reason="no odd tables")
