@@ -250,10 +250,95 @@ _TEMPLATED = {
 }
 
 
+# Rows of the claim table breaking each row-level check of claim_intake:
+# missing value (optional), exact length, date, length range, and the Boolean
+# check of a Boolean-typed column. ``grp`` is the grouping value of the row.
+ROW_HITS_TEMPLATE = """
+WITH rules AS (
+  SELECT * FROM column_rule WHERE rule_set = 'claim_intake'
+),
+src AS (
+  SELECT row_number() OVER () AS rid, {group_expr} AS grp, * FROM claim
+),
+cells AS (
+  SELECT rid, column_name AS col, v
+  FROM (SELECT rid, COLUMNS(* EXCLUDE (rid, grp))::VARCHAR FROM src)
+       UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(* EXCLUDE (rid))))
+),
+boolean_columns AS (
+  SELECT lower(column_name) AS col FROM information_schema.columns
+  WHERE table_name = 'claim' AND data_type = 'BOOLEAN'
+),
+checks AS (
+  SELECT rule_id, column_name, 2 AS check_index, 'null' AS check_name FROM rules WHERE null_check AND {with_null}
+  UNION ALL SELECT rule_id, column_name, 4, 'length' FROM rules WHERE length_check
+  UNION ALL SELECT rule_id, column_name, 5, 'date' FROM rules WHERE date_check
+  UNION ALL SELECT rule_id, column_name, 6, 'boolean' FROM rules
+            WHERE boolean_check AND lower(column_name) IN (SELECT col FROM boolean_columns)
+  UNION ALL SELECT rule_id, column_name, 7, 'range' FROM rules WHERE range_check
+),
+hits AS (
+  SELECT c.rid, k.rule_id, k.check_index, k.check_name, c.v AS value
+  FROM checks k JOIN rules r USING (rule_id) JOIN cells c ON lower(c.col) = lower(k.column_name)
+  WHERE CASE k.check_index
+    WHEN 2 THEN c.v IS NULL OR trim(c.v, ' ') = ''
+    WHEN 4 THEN c.v IS NULL OR length(trim(c.v, ' ')) <> r.data_length
+    WHEN 5 THEN c.v IS NULL OR NOT coalesce(
+        (regexp_full_match(trim(c.v, ' '), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+         OR regexp_full_match(trim(c.v, ' '),
+              '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'))
+        AND substr(trim(c.v, ' '), 1, 4) <> '0000'
+        AND try_cast(substr(trim(c.v, ' '), 1, 10) AS DATE) IS NOT NULL, false)
+    WHEN 6 THEN c.v IS NULL
+    ELSE c.v IS NULL OR length(trim(c.v, ' ')) < r.min_length OR length(trim(c.v, ' ')) > r.max_length
+  END
+)
+"""
+
+_GROUPED_SELECT = """SELECT g.grp AS {group_name}, k.rule_id, k.check_index, k.check_name, g.rows,
+       coalesce(m.matched, 0) AS matched_rows
+FROM (SELECT grp, count(*) AS rows FROM src GROUP BY grp) g
+CROSS JOIN checks k
+LEFT JOIN (SELECT s.grp, h.rule_id, h.check_index, count(*) AS matched
+           FROM hits h JOIN src s USING (rid) GROUP BY ALL) m
+  ON m.grp IS NOT DISTINCT FROM g.grp AND m.rule_id = k.rule_id AND m.check_index = k.check_index"""
+
+_FIRST_VIOLATIONS_SELECT = """SELECT rule_id, check_index, rank::INTEGER AS rank, claim_id, value FROM (
+  SELECT *, row_number() OVER (PARTITION BY rule_id, check_index ORDER BY claim_id) AS rank
+  FROM (SELECT DISTINCT h.rule_id, h.check_index, s.claim_id, h.value FROM hits h JOIN src s USING (rid)))
+WHERE rank <= 5"""
+
+
+def _row_hits_sql(select: str, group_expr: str = "NULL", with_null: bool = True) -> str:
+    return ROW_HITS_TEMPLATE.format(group_expr=group_expr, with_null="true" if with_null else "false") + select
+
+
+VALIDATE_BY_LOAD_DATE = _row_hits_sql(_GROUPED_SELECT.format(group_name="load_date"), "load_date")
+VIOLATIONS_BY_PROVIDER = _row_hits_sql(_GROUPED_SELECT.format(group_name="provider_code"), "provider_code")
+DAILY_VIOLATIONS = _row_hits_sql(_GROUPED_SELECT.format(group_name="received_day"),
+                                 "CAST(received_ts AT TIME ZONE 'UTC' AS DATE)")
+FIRST_VIOLATIONS_PER_CHECK = _row_hits_sql(_FIRST_VIOLATIONS_SELECT, with_null=False)
+
+_TEMPLATED.update({
+    "validate_by_load_date": VALIDATE_BY_LOAD_DATE,
+    "violations_by_provider": VIOLATIONS_BY_PROVIDER,
+    "first_violations_per_check": FIRST_VIOLATIONS_PER_CHECK,
+    # A stream's final result equals its batch counterpart's.
+    "daily_violation_stream": DAILY_VIOLATIONS,
+    "validation_stream_claims": CHECK_RESULTS_CLAIM_INTAKE,
+})
+
+
+def _stream_aliases(out: dict[str, str]) -> dict[str, str]:
+    out["quarantine_stream_claims"] = out["quarantine_claims"]
+    out["attachment_format_stream"] = out["format_counts_attachment"]
+    return out
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query with reference SQL."""
     out = dict(_TEMPLATED)
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return out
+    return _stream_aliases(out)

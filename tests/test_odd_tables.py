@@ -16,9 +16,6 @@ from test_reference_sql import JOBS
 ODD_DIR = os.path.join(DATA_DIR, "odd")
 
 OTHER_JOBS = {
-    "validate_by_load_date": validation.validate_by_load_date,
-    "violations_by_provider": validation.violations_by_provider,
-    "first_violations_per_check": validation.first_violations_per_check,
     "annotate_slot_pre": annotation.annotate_slot_pre,
     "annotate_address_pre": annotation.annotate_address_pre,
     "constraint_pass_counts": annotation.constraint_pass_counts,
