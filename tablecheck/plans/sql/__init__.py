@@ -335,6 +335,62 @@ def _stream_aliases(out: dict[str, str]) -> dict[str, str]:
     return out
 
 
+# address rows with the address_pre flags, in constraint position order.
+_ADDRESS_FLAGS = """WITH u AS (
+  SELECT (SELECT count(*) FROM address) = (SELECT count(*) FROM (SELECT DISTINCT address FROM address)) AS ok
+),
+flags AS (
+  SELECT a.*,
+    CASE WHEN address IS NOT NULL THEN 'address' END AS address_NOTNULL,
+    CASE WHEN lower(trim(address)) IN ('t', 'true', 'y', 'yes', '1', 'f', 'false', 'n', 'no', '0')
+         THEN 'address' END AS address_BOOLEAN,
+    CASE WHEN u.ok THEN 'address' END AS address_UNIQUE,
+    coalesce(length(trim(address, ' ')) = 7, false) AS address_LENGTH,
+    'address' AS address_DATATYPE,
+    CASE WHEN member_id IS NOT NULL THEN 'member_id' END AS member_id_NOTNULL,
+    'member_id' AS member_id_DATATYPE,
+    CASE WHEN lower(trim(active)) IN ('t', 'true', 'y', 'yes', '1', 'f', 'false', 'n', 'no', '0')
+         THEN 'active' END AS active_BOOLEAN,
+    coalesce(length(trim(zip_code, ' ')) >= 5, false) AS zip_code_LENGTH,
+    coalesce(length(trim(state_code, ' ')) <> 2, false) AS state_code_LENGTH,
+    CASE WHEN is_primary IS NOT NULL THEN 'is_primary' END AS is_primary_BOOLEAN
+  FROM address a, u
+)
+"""
+
+# (constraint_id, flag name, pass test) of the enabled address_pre constraints.
+_ADDRESS_PASS_TESTS = (
+    (501, "address_NOTNULL", "address_NOTNULL IS NOT NULL"),
+    (502, "address_BOOLEAN", "address_BOOLEAN IS NOT NULL"),
+    (503, "address_UNIQUE", "address_UNIQUE IS NOT NULL"),
+    (504, "address_LENGTH", "address_LENGTH"),
+    (506, "address_DATATYPE", "address_DATATYPE IS NOT NULL"),
+    (507, "member_id_NOTNULL", "member_id_NOTNULL IS NOT NULL"),
+    (508, "member_id_DATATYPE", "member_id_DATATYPE IS NOT NULL"),
+    (509, "active_BOOLEAN", "active_BOOLEAN IS NOT NULL"),
+    (510, "zip_code_LENGTH", "zip_code_LENGTH"),
+    (511, "state_code_LENGTH", "state_code_LENGTH"),
+    (512, "is_primary_BOOLEAN", "is_primary_BOOLEAN IS NOT NULL"),
+)
+
+ANNOTATE_ADDRESS_PRE = _ADDRESS_FLAGS + "SELECT * FROM flags"
+
+CONSTRAINT_PASS_COUNTS = _ADDRESS_FLAGS + "\nUNION ALL\n".join(
+    f"SELECT {cid}::BIGINT AS constraint_id, '{name}' AS flag_name, count(*) FILTER (WHERE {test}) AS passed_rows, "
+    f"count(*) FILTER (WHERE NOT ({test})) AS failed_rows FROM flags"
+    for cid, name, test in _ADDRESS_PASS_TESTS)
+
+ADDRESS_PRE_FAILURES = _ADDRESS_FLAGS + "SELECT address_id, failed_flags FROM (SELECT address_id, list_filter([" + \
+    ", ".join(f"CASE WHEN NOT ({test}) THEN '{name}' END" for _, name, test in _ADDRESS_PASS_TESTS) + \
+    "], lambda x: x IS NOT NULL) AS failed_flags FROM flags) WHERE len(failed_flags) > 0"
+
+_TEMPLATED.update({
+    "annotate_address_pre": ANNOTATE_ADDRESS_PRE,
+    "constraint_pass_counts": CONSTRAINT_PASS_COUNTS,
+    "address_pre_failures": ADDRESS_PRE_FAILURES,
+})
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query with reference SQL."""
     out = dict(_TEMPLATED)
