@@ -329,9 +329,37 @@ _TEMPLATED.update({
 })
 
 
+# Queries whose result equals another query's: streams and their batch
+# counterparts, and each single operator run as the claim-system job.
+SAME_RESULT_AS = {
+    "quarantine_stream_claims": "quarantine_claims",
+    "attachment_format_stream": "format_counts_attachment",
+    "scan_parquet": "scan_claim",
+    "check_type": "check_type_claim",
+    "check_null_or_empty": "check_missing_require_claim",
+    "check_unique": "check_unique_claim",
+    "check_exact_length": "check_exact_length_claim",
+    "check_date_format": "check_date_format_claim",
+    "check_boolean": "check_boolean_claim",
+    "check_length_range": "check_length_range_claim",
+    "has_violation": "has_violation_claim",
+    "validate_table": "validate_claim_intake",
+    "validation_report": "report_claim_intake",
+    "detect_file_format": "detect_file_format_attachment",
+    "check_file_format": "check_attachment_pdf",
+    "flag_datatype": "flag_datatype_address",
+    "flag_not_null": "flag_not_null_claim",
+    "flag_boolean": "flag_boolean_claim",
+    "flag_unique": "flag_unique_slot",
+    "flag_length": "flag_length_claim",
+    "flag_numeric_range": "flag_numeric_range_claim",
+    "annotate_constraints": "annotate_address_pre",
+}
+
+
 def _stream_aliases(out: dict[str, str]) -> dict[str, str]:
-    out["quarantine_stream_claims"] = out["quarantine_claims"]
-    out["attachment_format_stream"] = out["format_counts_attachment"]
+    for name, source in SAME_RESULT_AS.items():
+        out[name] = out[source]
     return out
 
 
@@ -391,6 +419,35 @@ _TEMPLATED.update({
 })
 
 
+# The twelve stored columns of address, in table order.
+ADDRESS_COLUMNS = ("address_id", "member_id", "address", "address_line2", "city", "state_code", "zip_code",
+                   "country", "is_primary", "active", "valid_from", "updated_at")
+
+
+def _minimal_unique_sets_sql(columns, max_size: int = 3) -> str:
+    """Every set of up to ``max_size`` columns, its distinct count, and the
+    minimal unique ones among them."""
+    import itertools
+
+    sets = [c for k in range(1, max_size + 1) for c in itertools.combinations(columns, k)]
+    counted = "\nUNION ALL\n".join(
+        f"SELECT [{', '.join(repr(c) for c in s)}] AS cols, {len(s)} AS size, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(s)} FROM address)) AS d"
+        for s in sets)
+    return f"""WITH counted AS (
+{counted}
+),
+unique_sets AS (
+  SELECT cols, size FROM counted WHERE d = (SELECT count(*) FROM address)
+)
+SELECT cols AS columns, size::INTEGER AS size FROM unique_sets u
+WHERE NOT EXISTS (
+  SELECT 1 FROM unique_sets v WHERE v.size < u.size AND list_has_all(u.cols, v.cols))"""
+
+
+_TEMPLATED["minimal_unique_column_sets"] = _minimal_unique_sets_sql(ADDRESS_COLUMNS)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query with reference SQL."""
     out = dict(_TEMPLATED)
