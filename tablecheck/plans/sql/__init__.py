@@ -448,6 +448,29 @@ WHERE NOT EXISTS (
 _TEMPLATED["minimal_unique_column_sets"] = _minimal_unique_sets_sql(ADDRESS_COLUMNS)
 
 
+# Per claim column: type, rows, nulls, missing, distinct non-null values and the
+# trimmed length range of the text rendering (timestamps rendered in UTC
+# without an offset, fractional seconds without trailing zeros).
+COLUMN_PROFILE_CLAIM = f"""WITH cells AS (
+  SELECT column_name, v FROM (
+    SELECT COLUMNS(* EXCLUDE (received_ts))::VARCHAR, (received_ts AT TIME ZONE 'UTC')::VARCHAR AS received_ts
+    FROM claim) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))
+),
+types AS (
+  SELECT column_name, {jvm_type_sql()} AS type_name FROM information_schema.columns WHERE table_name = 'claim'
+)
+SELECT c.column_name, t.type_name, count(*) AS rows,
+       count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v IS NULL OR trim(v, ' ') = '') AS missing,
+       count(DISTINCT v) AS distinct_values,
+       min(length(trim(v, ' ')))::INTEGER AS min_length,
+       max(length(trim(v, ' ')))::INTEGER AS max_length
+FROM cells c JOIN types t USING (column_name)
+GROUP BY ALL"""
+
+_TEMPLATED["column_profile_claim"] = COLUMN_PROFILE_CLAIM
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query with reference SQL."""
     out = dict(_TEMPLATED)

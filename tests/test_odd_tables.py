@@ -20,12 +20,8 @@ OTHER_JOBS = {
     "annotate_address_pre": annotation.annotate_address_pre,
     "constraint_pass_counts": annotation.constraint_pass_counts,
     "address_pre_failures": annotation.address_pre_failures,
-    "column_profile_claim": profiling.column_profile_claim,
     "approx_column_profile_claim": profiling.approx_column_profile_claim,
     "approx_length_quantiles": profiling.approx_length_quantiles,
-    "minimal_unique_column_sets": profiling.minimal_unique_column_sets_address,
-    "lint_constraints": profiling.lint_constraints_all,
-    "lint_column_rules": profiling.lint_column_rules_all,
 }
 
 pytestmark = pytest.mark.skipif(not os.path.isdir(ODD_DIR), reason="no odd tables")
