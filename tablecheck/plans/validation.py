@@ -149,6 +149,12 @@ def run_intake_validation(spark: SparkSession, base_dir: str, rule_set: str, out
 
 # All rule sets at once --------------------------------------------------------
 
+ALL_FINDINGS_SCHEMA = (
+    "rule_set STRING, target_table STRING, rule_id BIGINT, rule_order INT, column_name STRING, "
+    "check_index INT, check_name STRING, matched_rows BIGINT, reason STRING"
+)
+ALL_REPORTS_SCHEMA = "rule_set STRING, target_table STRING, passed BOOLEAN, finding_count BIGINT, report STRING"
+
 def _all_rule_set_findings(spark: SparkSession, base_dir: str):
     accepted, rejected = [], {}
     for rule_set, chosen in load_rule_sets(rule_table(spark, base_dir)).items():
@@ -175,10 +181,9 @@ def validate_all_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
         f.select(F.lit(s).alias("rule_set"), F.lit(t).alias("target_table"), *FINDING_COLUMNS)
         for s, t, f in accepted
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.coalesce(1).sortWithinPartitions("rule_set", "rule_order", "check_index", "rule_id")
+    if not parts:
+        return spark.createDataFrame([], ALL_FINDINGS_SCHEMA)
+    return _union(parts).coalesce(1).sortWithinPartitions("rule_set", "rule_order", "check_index", "rule_id")
 
 
 def report_all_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -189,6 +194,12 @@ def report_all_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
                                     "passed", "finding_count", "report")
         for s, t, f in accepted
     ]
+    if not parts:
+        return spark.createDataFrame([], ALL_REPORTS_SCHEMA)
+    return _union(parts)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

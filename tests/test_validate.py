@@ -221,3 +221,18 @@ def test_command_line_validate(spark, tmp_path):
     status = main(["validate", "--tables", SF_TEST, "--rule-set", "slot_demo", "--out", str(tmp_path)])
     assert status == 1
     assert spark.read.parquet(str(tmp_path / "report")).first()["finding_count"] == 3
+
+
+def test_all_rule_sets_when_every_set_is_rejected(spark, tmp_path):
+    # A made-up rule table whose only rule set names a column the table lacks.
+    rules = spark.createDataFrame(
+        [(1, "broken", "city_slot", 0, "no_such_column", None, None, "string", 0, 0, 0,
+          True, False, False, False, False, False, False, False)],
+        "rule_id BIGINT, rule_set STRING, target_table STRING, rule_order INT, column_name STRING, "
+        "column_uuid STRING, table_uuid STRING, data_type STRING, data_length BIGINT, max_length BIGINT, "
+        "min_length BIGINT, null_check BOOLEAN, type_check BOOLEAN, length_check BOOLEAN, date_check BOOLEAN, "
+        "boolean_check BOOLEAN, file_format_check BOOLEAN, range_check BOOLEAN, unique_check BOOLEAN")
+    rules.write.parquet(str(tmp_path / "column_rule.parquet"))
+    spark.read.parquet(f"{SF_TEST}/city_slot.parquet").write.parquet(str(tmp_path / "city_slot.parquet"))
+    assert validation.validate_all_rule_sets(spark, str(tmp_path)).count() == 0
+    assert validation.report_all_rule_sets(spark, str(tmp_path)).count() == 0
