@@ -49,15 +49,25 @@ REPORT_PASS = "All columns passed validation."
 REPORT_FAIL_HEADER = "Validation failed for the following columns:"
 
 
+def aggregate_names(checks: Sequence[Check]) -> dict[tuple, str]:
+    """Column name of each shared aggregate in a check aggregate row."""
+    names: dict[tuple, str] = {}
+    for check in checks:
+        if check.kind != KIND_SCHEMA and check.predicate_key not in names:
+            names[check.predicate_key] = f"_m{len(names)}"
+    return names
+
+
 def _aggregate_plan(checks: Sequence[Check]) -> tuple[list[Column], dict[tuple, str]]:
     """Aggregate expressions shared by all checks, keyed by predicate."""
     exprs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
-    names: dict[tuple, str] = {}
+    names = aggregate_names(checks)
+    done: set[tuple] = set()
     for check in checks:
-        if check.kind == KIND_SCHEMA or check.predicate_key in names:
+        if check.kind == KIND_SCHEMA or check.predicate_key in done:
             continue
-        name = f"_m{len(names)}"
-        names[check.predicate_key] = name
+        done.add(check.predicate_key)
+        name = names[check.predicate_key]
         if check.kind == KIND_ROWS:
             exprs.append(F.count_if(check.predicate).alias(name))
         elif check.kind == KIND_DISTINCT:
@@ -94,11 +104,6 @@ def _unpivot_checks(base: DataFrame, checks: Sequence[Check], names: Mapping[tup
     return base.selectExpr(f"inline(array({structs}))")
 
 
-def aggregate_names(checks: Sequence[Check]) -> dict[tuple, str]:
-    """Column name of each shared aggregate in a check aggregate row."""
-    return _aggregate_plan(checks)[1]
-
-
 def results_from_aggregates(aggregates: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Check rows from a one-row table of the check aggregates.
 
