@@ -14,7 +14,7 @@ from tablecheck.operators.validate import (
     validate_table,
     validation_report,
 )
-from tablecheck.rules import ColumnRule, Constraint, load_constraints, load_rule_set
+from tablecheck.rules import ColumnRule, Constraint, load_constraints, load_rule_set, load_rule_sets
 
 __all__ = [
     "ColumnRule",
@@ -24,6 +24,7 @@ __all__ = [
     "has_violation",
     "load_constraints",
     "load_rule_set",
+    "load_rule_sets",
     "validate_table",
     "validation_report",
 ]

@@ -140,7 +140,9 @@ class RuleSet:
 
 def load_rule_sets(rule_table: DataFrame) -> dict[str, RuleSet]:
     """Every rule set of a rule table, read in one pass, by name (sorted)."""
-    rows = rule_table.orderBy("rule_set", "rule_order", "rule_id").collect()
+    # A rule table holds a few rows per validated column; sort them here
+    # rather than in a Spark stage of its own.
+    rows = sorted(rule_table.collect(), key=lambda r: (r["rule_set"], r["rule_order"], r["rule_id"]))
     grouped: dict[str, list] = {}
     for r in rows:
         grouped.setdefault(r["rule_set"], []).append(r)
@@ -151,12 +153,6 @@ def load_rule_sets(rule_table: DataFrame) -> dict[str, RuleSet]:
     return out
 
 
-def rule_set_targets(rule_table: DataFrame) -> list[tuple[str, str]]:
-    """Every (rule_set, target_table) pair named in a rule table, sorted."""
-    rows = rule_table.select("rule_set", "target_table").distinct().collect()
-    return sorted((r["rule_set"], r["target_table"]) for r in rows)
-
-
 # Annotation constraint kinds and LENGTH comparison operators.
 CONSTRAINT_KINDS = ("DATATYPE", "NOTNULL", "BOOLEAN", "UNIQUE", "LENGTH", "RANGE")
 LENGTH_OPERATORS = ("=", "!=", ">", "<", ">=", "<=")
