@@ -47,11 +47,33 @@ def conflicting_versions(df: DataFrame, key: str, version_id: str, ts_col: str)
 
 
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
-    """One row: rows, distinct whole rows and the surplus of repeats."""
+    """One row: rows, distinct whole rows and the surplus of repeats.
+
+    Exact without shuffling whole rows: each row is reduced to a 64-bit hash
+    of all its values (null flags keep positions apart) and only
+    ``(hash, count)`` pairs are shuffled, partially aggregated. Rows whose
+    hash occurs more than once are then compared on their exact values, so a
+    hash collision between different rows is never taken for a repeat. The
+    repeated rows are a small share of a table, so adaptive execution
+    broadcasts their hashes into the semi join when they are few.
+    """
+    quoted = [sql_identifier(c) for c in df.columns]
+    row_hash = "xxhash64(" + ", ".join(f"{q} IS NULL, {q}" for q in quoted) + ")"
+    hashed = df.selectExpr("*", f"{row_hash} AS __row_hash")
+    groups = hashed.groupBy("__row_hash").agg(F.count(F.lit(1)).alias("n"))
+    totals = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
+    repeated_hashes = groups.where(F.col("n") > 1).select("__row_hash")
     whole_row = F.struct(*[F.col(c) for c in df.columns])
-    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(whole_row).alias("distinct_rows")).select(
-        F.lit(table_name).alias("table_name"), "rows", "distinct_rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("surplus_rows"))
+    surplus = (hashed.join(repeated_hashes, "__row_hash", "left_semi")
+               .groupBy("__row_hash")
+               .agg((F.count(F.lit(1)) - F.count_distinct(whole_row)).alias("extra"))
+               .agg(F.coalesce(F.sum("extra"), F.lit(0)).alias("surplus_rows")))
+    return totals.select(
+        F.lit(table_name).alias("table_name"),
+        F.col("rows").cast(T.LongType()).alias("rows"),
+        (F.col("rows") - surplus.scalar()).cast(T.LongType()).alias("distinct_rows"),
+        surplus.scalar().cast(T.LongType()).alias("surplus_rows"),
+    )
 
 
 def spread_for_fanout(df: DataFrame) -> DataFrame:

@@ -167,3 +167,16 @@ def test_minimal_unique_sets_of_address_match_duckdb(spark, duck):
             if duck.execute(f"SELECT count(*) FROM (SELECT DISTINCT {cols} FROM address)").fetchone()[0] == rows:
                 unique.append(combo)
     assert got == set(unique)
+
+
+def test_repeated_rows_counts_exact_repeats_with_nulls_and_binary(spark):
+    from tablecheck.operators.duplicates import repeated_rows
+
+    # Made-up rows: exact repeats, repeats with nulls, and rows differing only in null position.
+    rows = [(1, "a", None, bytearray(b"x")), (1, "a", None, bytearray(b"x")), (1, None, "a", bytearray(b"x")),
+            (2, None, None, None), (2, None, None, None), (2, None, None, None), (3, "b", "c", bytearray(b""))]
+    df = spark.createDataFrame(rows, "k INT, s STRING, t STRING, b BINARY")
+    got = repeated_rows(df, "t").first()
+    assert (got["rows"], got["distinct_rows"], got["surplus_rows"]) == (7, 4, 3)
+    empty = repeated_rows(df.where("k < 0"), "t").first()
+    assert (empty["rows"], empty["distinct_rows"], empty["surplus_rows"]) == (0, 0, 0)
