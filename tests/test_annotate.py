@@ -118,3 +118,26 @@ def test_annotation_job_writes_every_row_with_flags(spark, tmp_path):
     assert written.columns == source.columns + ["slot_time_LENGTH", "capacity_RANGE", "city_UNIQUE", "weekday_LENGTH"]
     assert written.select(*source.columns).exceptAll(source).count() == 0
     assert written.count() == source.count()
+
+
+def test_command_line_annotate_and_quarantine(spark, tmp_path):
+    from tablecheck.__main__ import main
+
+    assert main(["annotate", "--tables", SF_TEST, "--rule-set", "slot_pre", "--out", str(tmp_path / "a")]) == 0
+    assert spark.read.parquet(str(tmp_path / "a")).count() == spark.read.parquet(
+        f"{SF_TEST}/city_slot.parquet").count()
+    assert main(["quarantine", "--tables", SF_TEST, "--out", str(tmp_path / "q")]) == 0
+    clean = spark.read.parquet(str(tmp_path / "q" / "clean")).count()
+    quarantined = spark.read.parquet(str(tmp_path / "q" / "quarantine")).count()
+    assert clean + quarantined == spark.read.parquet(f"{SF_TEST}/claim.parquet").count()
+
+
+def test_existing_output_is_never_overwritten(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    target = tmp_path / "out"
+    annotation.run_annotation(spark, SF_TEST, "slot_pre", str(target))
+    before = sorted(p.name for p in target.iterdir())
+    with pytest.raises(AnalysisException):
+        annotation.run_annotation(spark, SF_TEST, "slot_pre", str(target))
+    assert sorted(p.name for p in target.iterdir()) == before
