@@ -85,10 +85,13 @@ def spread_for_fanout(df: DataFrame) -> DataFrame:
     rows are first dealt round-robin over the slots. A large table already
     has more splits than slots and is left as it is, with no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the stored layout.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def value_key(c: Column, data_type: T.DataType) -> Column:

@@ -53,7 +53,12 @@ log = logging.getLogger(__name__)
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names in spark.checkpoint.dir."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     return root
