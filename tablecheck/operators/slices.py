@@ -10,10 +10,10 @@ column) and apply their predicates row by row:
   shuffle.
 * ``with_failed_checks`` / ``quarantine_split`` tag each row with the checks
   it breaks: a narrow projection, no shuffle.
-* ``first_violations`` keeps the k smallest ids breaking each check. Copies
-  are collapsed by a partially aggregated ``groupBy`` and the top k are
-  taken with ``row_number() <= k``, which Spark limits per partition before
-  the shuffle, so no task ever sees more than k rows per partition per check.
+* ``first_violations`` keeps the k smallest ids breaking each check. Bucket
+  minima give an exact bound on the k-th smallest id, so only rows at or
+  below it are deduplicated and ranked; no shuffle grows with the number of
+  breaking rows.
 """
 
 from __future__ import annotations
@@ -95,12 +95,27 @@ def write_quarantine(df: DataFrame, checks: Sequence[Check], clean_path: str, qu
     quarantined.write.parquet(quarantine_path)
 
 
-def first_violations(df: DataFrame, checks: Sequence[Check], id_col: str, k: int = 5) -> DataFrame:
+def first_violations(df: DataFrame, checks: Sequence[Check], id_col: str, k: int = 5,
+                     buckets: int = 1024) -> DataFrame:
     """Per check, the ``k`` smallest distinct ids of rows breaking it.
 
     Columns: rule_id, check_index, rank (1 = smallest), <id_col>, value (the
     checked column rendered as text, null when null). Rows with the same id
-    are taken to be copies, so an id counts once.
+    are taken to be copies, so an id counts once; rows without an id are
+    left out.
+
+    No step moves more than a bounded number of rows per task and check:
+
+    1. the breaking rows' ids are hashed into ``buckets`` buckets and the
+       smallest id of each bucket is kept (a partial aggregate, so each task
+       sends at most ``buckets`` rows per check);
+    2. the k-th smallest bucket minimum is an upper bound for the k-th
+       smallest distinct id, since k bucket minima are k distinct ids; a
+       check with fewer than k non-empty buckets keeps every row;
+    3. only rows at or below the bound are deduplicated (copies collapse on
+       the map side) and ranked with ``row_number() <= k``.
+
+    The bounds table has one row per check, so it is broadcast.
     """
     items = F.array(*[
         F.when(c.predicate, F.struct(
@@ -110,9 +125,18 @@ def first_violations(df: DataFrame, checks: Sequence[Check], id_col: str, k: int
         ))
         for c in checks
     ])
-    matches = df.select(F.col(id_col), F.inline(F.filter(items, lambda x: x.isNotNull())))
-    distinct_ids = matches.groupBy("rule_id", "check_index", id_col).agg(F.min("value").alias("value"))
-    w = Window.partitionBy("rule_id", "check_index").orderBy(F.col(id_col).asc())
+    matches = (df.where(F.col(id_col).isNotNull())
+               .select(F.col(id_col), F.inline(F.filter(items, lambda x: x.isNotNull()))))
+    keys = ["rule_id", "check_index"]
+    bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets))
+    minima = matches.groupBy(*keys, bucket.alias("_bucket")).agg(F.min(id_col).alias("_min"))
+    by_min = Window.partitionBy(*keys).orderBy(F.col("_min").asc())
+    bounds = (minima.withColumn("_r", F.row_number().over(by_min))
+              .groupBy(*keys).agg(F.max(F.when(F.col("_r") == k, F.col("_min"))).alias("_bound")))
+    candidates = (matches.join(F.broadcast(bounds), keys)
+                  .where(F.col("_bound").isNull() | (F.col(id_col) <= F.col("_bound"))))
+    distinct_ids = candidates.groupBy(*keys, id_col).agg(F.min("value").alias("value"))
+    w = Window.partitionBy(*keys).orderBy(F.col(id_col).asc())
     return (
         distinct_ids.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)

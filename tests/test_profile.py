@@ -180,3 +180,21 @@ def test_repeated_rows_counts_exact_repeats_with_nulls_and_binary(spark):
     assert (got["rows"], got["distinct_rows"], got["surplus_rows"]) == (7, 4, 3)
     empty = repeated_rows(df.where("k < 0"), "t").first()
     assert (empty["rows"], empty["distinct_rows"], empty["surplus_rows"]) == (0, 0, 0)
+
+
+def test_first_violations_bound_with_copies_and_few_buckets(spark):
+    from tablecheck.operators.checks import compile_checks
+    from tablecheck.operators.slices import first_violations
+    from tablecheck import ColumnRule
+
+    # Made-up rows: one id copied many times, ids sharing buckets, and a check with fewer than k ids.
+    rows = [(7, "x")] * 50 + [(i, "bad" if i % 3 else "ok") for i in range(1, 40)] + [(None, "bad")]
+    df = spark.createDataFrame(rows, "id BIGINT, v STRING")
+    checks = compile_checks(df, [ColumnRule(column="v", rule_id=1, length_check=True, data_length=2)])
+    for buckets in (1, 2, 1024):
+        got = [(r["rank"], r["id"]) for r in first_violations(df, checks, "id", k=5, buckets=buckets)
+               .orderBy("rank").collect()]
+        assert got == [(1, 1), (2, 2), (3, 4), (4, 5), (5, 7)]
+    few = spark.createDataFrame([(3, "bad"), (3, "bad"), (9, "bad")], "id BIGINT, v STRING")
+    got = [r["id"] for r in first_violations(few, checks, "id", k=5).orderBy("rank").collect()]
+    assert got == [3, 9]
