@@ -65,3 +65,9 @@ def date_text_category(c: Column | str) -> Column:
         .when(is_valid_datetime(col), F.lit(CATEGORY_DATETIME))
         .otherwise(F.lit(CATEGORY_INVALID))
     )
+
+
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(as_column(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast(T.IntegerType()))

@@ -469,6 +469,7 @@ FROM cells c JOIN types t USING (column_name)
 GROUP BY ALL"""
 
 _TEMPLATED["column_profile_claim"] = COLUMN_PROFILE_CLAIM
+_TEMPLATED["validate_claim_intake_forbid"] = check_table_sql("claim_intake", "claim", _FINDINGS_SELECT, _FORBID)
 
 
 def oracle_queries() -> dict[str, str]:

@@ -32,6 +32,7 @@ from tablecheck.operators.validate import (
     validate_table,
     validation_report,
 )
+from tablecheck.functions.dates import utc_day
 from tablecheck.functions.text import is_missing
 from tablecheck.rules import (
     CHECK_BOOLEAN,
@@ -109,6 +110,12 @@ def report_claim_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     return validation_report(validate_claim_intake(spark, base_dir))
 
 
+def validate_claim_intake_forbid(spark: SparkSession, base_dir: str) -> DataFrame:
+    """claim_intake findings with the usual null check: a column fails when
+    any value is null or blank."""
+    return validate_rule_set(spark, base_dir, "claim_intake", missing=MISSING_FORBID)
+
+
 def validate_slot_demo(spark: SparkSession, base_dir: str) -> DataFrame:
     """The two-column demo: unique slot time of 4-5 characters, unique city."""
     return validate_rule_set(spark, base_dir, "slot_demo")
@@ -340,3 +347,20 @@ def orphan_attachments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Attachments whose claim_id is null or names no claim row."""
     return dangling_references(read_table(spark, base_dir, "attachment"), read_table(spark, base_dir, "claim"),
                                "claim_id", "claim_id", keep=("file_id",))
+
+
+# Delivery lateness ---------------------------------------------------------------
+
+# Rows loaded more than this many days after their UTC receipt day are late.
+LATE_AFTER_DAYS = 30
+
+
+def late_claim_rows_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per nightly load: rows, rows loaded more than 30 days after their UTC
+    receipt day (back-filled deliveries), and their share of the load."""
+    claims = read_table(spark, base_dir, "claim")
+    late = F.datediff(F.col("load_date"), utc_day(F.col("received_ts"))) > F.lit(LATE_AFTER_DAYS)
+    counted = claims.groupBy("load_date").agg(F.count(F.lit(1)).alias("rows"),
+                                              F.count_if(late).alias("late_rows"))
+    return counted.select("load_date", "rows", "late_rows",
+                          (F.col("late_rows") / F.col("rows")).alias("late_share"))

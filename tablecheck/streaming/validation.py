@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from tablecheck.functions.dates import utc_day
 from tablecheck.functions.formats import detected_format
 from tablecheck.operators.checks import KIND_DISTINCT, KIND_ROWS, Check
 from tablecheck.operators.slices import failed_checks_column, violation_counts_by
@@ -246,11 +247,6 @@ def start_grouped_violation_stream(stream: DataFrame, checks: Sequence[Check], g
     return StreamRun([q], out)
 
 
-def utc_day(ts: Column) -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast(T.IntegerType()))
-
-
 # Quarantine ---------------------------------------------------------------------------
 
 def start_quarantine_stream(stream: DataFrame, checks: Sequence[Check], run_dir: str,
