@@ -43,7 +43,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablecheck.functions.dates import utc_day
 from tablecheck.functions.formats import detected_format
 from tablecheck.operators.checks import KIND_DISTINCT, KIND_ROWS, Check
 from tablecheck.operators.slices import failed_checks_column, violation_counts_by

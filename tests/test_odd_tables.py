@@ -9,7 +9,7 @@ import pytest
 
 from conftest import DATA_DIR, row_multiset
 from tablecheck.operators.annotate import ConstraintError
-from tablecheck.plans import annotation, profiling, validation
+from tablecheck.plans import annotation, profiling
 from tablecheck.plans.sql import oracle_queries
 from test_reference_sql import JOBS
 
