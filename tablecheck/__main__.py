@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and return the exit status."""
     parser = argparse.ArgumentParser(prog="tablecheck", description=__doc__.splitlines()[0])
     sub = parser.add_subparsers(dest="command", required=True)
     for name in ("validate", "annotate"):

@@ -17,10 +17,12 @@ def sql_string(value: str | None) -> str:
 
 
 def sql_long(value: int | None) -> str:
+    """A Spark SQL BIGINT literal (or NULL)."""
     return "CAST(NULL AS BIGINT)" if value is None else f"CAST({int(value)} AS BIGINT)"
 
 
 def sql_int(value: int | None) -> str:
+    """A Spark SQL INT literal (or NULL)."""
     return "CAST(NULL AS INT)" if value is None else f"CAST({int(value)} AS INT)"
 
 

@@ -30,6 +30,7 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 
 def as_column(c: Column | str) -> Column:
+    """A Column for a column name, or the Column itself."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -63,8 +63,10 @@ def is_known_type_name(name: str | None) -> bool:
 
 
 def is_numeric(data_type: T.DataType) -> bool:
+    """True for Spark's numeric types."""
     return isinstance(data_type, T.NumericType)
 
 
 def is_floating(data_type: T.DataType) -> bool:
+    """True for float and double."""
     return isinstance(data_type, (T.FloatType, T.DoubleType))

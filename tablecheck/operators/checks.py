@@ -9,9 +9,8 @@ Each enabled switch of a rule becomes a ``Check``. A check is one of:
 * ``distinct``: uniqueness, ``rows - count(DISTINCT struct(c))``; wrapping the
   value in a struct makes null one value, so two nulls are a duplicate.
 
-The predicates follow the original validator: nulls violate the length, date,
-Boolean and range checks whether or not the null check is on, and text checks
-look at the U+0020-trimmed string rendering.
+Nulls violate the length, date, Boolean and range checks whether or not the
+null check is on, and text checks look at the U+0020-trimmed string rendering.
 """
 
 from __future__ import annotations
@@ -46,7 +45,7 @@ KIND_SCHEMA = "schema"
 KIND_ROWS = "rows"
 KIND_DISTINCT = "distinct"
 
-# Finding texts, as the original validator printed them (spelling included).
+# Finding texts, exactly as intake reports have always carried them (spelling included).
 REASON_TYPE = "Type mismatch: expected '{expected}', found '{actual}'"
 REASON_MISSING_REQUIRE = "Doesn't Contains null or empty values"
 REASON_MISSING_FORBID = "Contains null or empty values"
@@ -82,30 +81,36 @@ class Check:
 
 
 def missing_predicate(c: str) -> Column:
+    """Row predicate: null, or empty after trimming U+0020."""
     return is_missing(F.col(c))
 
 
 def length_mismatch_predicate(c: str, length: int) -> Column:
+    """Row predicate: null, or trimmed length differs from ``length``."""
     col = F.col(c)
     return col.isNull() | (trimmed_length(col) != F.lit(length))
 
 
 def invalid_date_predicate(c: str) -> Column:
+    """Row predicate: null, or not valid date or date-time text."""
     col = F.col(c)
     return col.isNull() | ~is_valid_date_text(col)
 
 
 def boolean_null_predicate(c: str) -> Column:
+    """Row predicate of a Boolean column: the value is null."""
     return F.col(c).isNull()
 
 
 def length_out_of_range_predicate(c: str, low: int, high: int) -> Column:
+    """Row predicate: null, or trimmed length outside ``[low, high]``."""
     col = F.col(c)
     n = trimmed_length(col)
     return col.isNull() | (n < F.lit(low)) | (n > F.lit(high))
 
 
 def wrong_format_predicate(c: str, expected: str) -> Column:
+    """Row predicate: the blob's detected format is not ``expected``."""
     return detected_format(F.col(c)) != F.lit(expected)
 
 

@@ -44,6 +44,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Names of the table's string columns, in order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 

@@ -26,6 +26,7 @@ class UnresolvedColumnsError(ValueError):
 
 
 def ascii_lower(name: str) -> str:
+    """``name`` with ASCII upper-case letters lowered, other characters kept."""
     return name.translate(_ASCII_LOWER)
 
 

@@ -162,6 +162,7 @@ def validate_table(
 
 
 def findings_of(results: DataFrame) -> DataFrame:
+    """The failed checks of a check table, in rule and check order."""
     return _ordered(results.where(~F.col("passed")).select(*FINDING_COLUMNS))
 
 

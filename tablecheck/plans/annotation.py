@@ -112,24 +112,28 @@ ADDRESS_EXPECTED_TYPES = (
 
 
 def flag_datatype_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    """DATATYPE flags of five address columns against expected types written in mixed case."""
     df = read_table(spark, base_dir, "address")
     cons = [Constraint(column=c, kind="DATATYPE", data_type=t) for c, t in ADDRESS_EXPECTED_TYPES]
     return annotate_constraints(df, cons).select("address_id", *[c.flag_name for c in cons])
 
 
 def flag_not_null_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """NOTNULL flags of member_id, claim_no and notes; blank text counts as present."""
     df = read_table(spark, base_dir, "claim")
     cons = [Constraint(column=c, kind="NOTNULL") for c in ("member_id", "claim_no", "notes")]
     return annotate_constraints(df, cons).select("claim_id", *[c.flag_name for c in cons])
 
 
 def flag_boolean_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """BOOLEAN flags: approved must read as a Boolean, emergency_flag must be present."""
     df = read_table(spark, base_dir, "claim")
     cons = [Constraint(column=c, kind="BOOLEAN") for c in ("approved", "emergency_flag")]
     return annotate_constraints(df, cons).select("claim_id", *[c.flag_name for c in cons])
 
 
 def flag_unique_slot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """UNIQUE flags of slot_id, slot_time and city, one whole-column verdict each."""
     df = read_table(spark, base_dir, "city_slot")
     cons = [Constraint(column=c, kind="UNIQUE") for c in ("slot_id", "slot_time", "city")]
     return annotate_constraints(df, cons).select("slot_id", *[c.flag_name for c in cons])
@@ -163,24 +167,30 @@ def _attachments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def detect_file_format_attachment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The detected format of every attachment."""
     return detect_file_format(_attachments(spark, base_dir)).select("file_id", "detected_format")
 
 
 def check_file_format_declared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per declared format, the attachments whose bytes show another format."""
     return check_declared_formats(_attachments(spark, base_dir))
 
 
 def check_attachment_pdf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One verdict: is every attachment a PDF?"""
     return check_file_format(_attachments(spark, base_dir), "file_blob", "pdf")
 
 
 def format_counts_attachment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files and bytes per detected attachment format."""
     return format_counts(_attachments(spark, base_dir))
 
 
 def declared_vs_detected_format(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files per declared type and detected format, to find mislabeled files."""
     return declared_vs_detected(_attachments(spark, base_dir))
 
 
 def blob_size_profile_attachment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Blob sizes per detected format, with null and empty blobs counted."""
     return blob_size_profile(_attachments(spark, base_dir))

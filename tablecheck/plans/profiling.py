@@ -53,6 +53,7 @@ def scan_claim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def schema_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored columns of the raw tables with position and JVM type name; reads no rows."""
     return P.schema_inventory(spark, read_tables(spark, base_dir, RAW_TABLES))
 
 
@@ -63,30 +64,37 @@ def missing_counts_all_tables(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def column_profile_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact profile of every claim column."""
     return P.column_profile(_claim(spark, base_dir))
 
 
 def approx_column_profile_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim column profile with sketch-estimated distinct counts, for very large loads."""
     return P.approx_column_profile(_claim(spark, base_dir))
 
 
 def approx_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of trimmed length per claim text column."""
     return P.approx_length_quantiles(_claim(spark, base_dir))
 
 
 def length_histogram_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per trimmed length of each claim text column."""
     return P.length_histogram(_claim(spark, base_dir))
 
 
 def value_shape_profile_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per character shape of the coded claim columns."""
     return P.value_shape_profile(_claim(spark, base_dir), CODED_CLAIM_COLUMNS)
 
 
 def top_values_per_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most frequent raw values of low-cardinality claim columns."""
     return P.top_values(_claim(spark, base_dir), LOW_CARDINALITY_CLAIM_COLUMNS, k=10)
 
 
 def date_shape_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date categories of claim.service_date and address.valid_from."""
     return _union([
         P.date_shape_breakdown(_claim(spark, base_dir), "claim", ["service_date"]),
         P.date_shape_breakdown(read_table(spark, base_dir, "address"), "address", ["valid_from"]),
@@ -94,6 +102,7 @@ def date_shape_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def boolean_text_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw values of the Boolean-as-text columns and what each reads as."""
     return _union([
         P.boolean_text_breakdown(_claim(spark, base_dir), "claim", ["approved"]),
         P.boolean_text_breakdown(read_table(spark, base_dir, "address"), "address", ["active"]),
@@ -101,27 +110,33 @@ def boolean_text_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def numeric_text_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classes of billed_amount text and the range of its plain numbers."""
     return P.numeric_text_breakdown(_claim(spark, base_dir), "billed_amount")
 
 
 def duplicate_values_claim_no(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim numbers held by more than one row, with their distinct staging ids."""
     return duplicate_values(_claim(spark, base_dir), "claim_no", id_col="claim_id")
 
 
 def duplicate_values_slot_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City values held by more than one city_slot row."""
     return duplicate_values(read_table(spark, base_dir, "city_slot"), "city")
 
 
 def conflicting_claim_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claim numbers delivered as more than one staging row, with their receipt span."""
     return conflicting_versions(_claim(spark, base_dir), "claim_no", "claim_id", "received_ts")
 
 
 def repeated_rows_per_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-row repeats per raw table."""
     tables = read_tables(spark, base_dir, RAW_TABLES)
     return _union([repeated_rows(df, name) for name, df in tables.items()])
 
 
 def minimal_unique_column_sets_address(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candidate keys of address: minimal unique sets of up to three columns."""
     return minimal_unique_column_sets(read_table(spark, base_dir, "address"), max_size=3)
 
 
@@ -136,20 +151,24 @@ def _target_tables(table: DataFrame) -> list[str]:
 
 
 def rule_column_resolution_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each rule's column resolved on its target table, ignoring case."""
     rules = read_config_table(spark, base_dir, "column_rule")
     return rule_column_resolution(rules, _inventory(spark, base_dir, _target_tables(rules)))
 
 
 def type_drift_all_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Declared against stored type of every rule, whether or not its type check is on."""
     rules = read_config_table(spark, base_dir, "column_rule")
     return type_drift(rules, _inventory(spark, base_dir, _target_tables(rules)))
 
 
 def lint_column_rules_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems of the column_rule table that would make a run fail or mislead."""
     rules = read_config_table(spark, base_dir, "column_rule")
     return lint_column_rules(rules, _inventory(spark, base_dir, _target_tables(rules)))
 
 
 def lint_constraints_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Problems of the constraint_spec table that annotation would otherwise ignore."""
     constraints = read_config_table(spark, base_dir, "constraint_spec")
     return lint_constraints(constraints, _inventory(spark, base_dir, _target_tables(constraints)))

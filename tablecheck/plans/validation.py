@@ -69,10 +69,12 @@ _SWITCH_OF_CHECK = {
 
 
 def rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The column_rule table of ``base_dir``."""
     return read_config_table(spark, base_dir, RULE_TABLE)
 
 
 def rule_set_target(spark: SparkSession, base_dir: str, rule_set: str) -> str:
+    """The table a rule set validates."""
     return _rule_set(spark, base_dir, rule_set).target_table
 
 
@@ -97,6 +99,7 @@ def validate_rule_set(spark: SparkSession, base_dir: str, rule_set: str,
 
 def check_results_of_rule_set(spark: SparkSession, base_dir: str, rule_set: str,
                               missing: str = MISSING_REQUIRE) -> DataFrame:
+    """Every enabled check of a rule set on its table, passes included."""
     df, rules, target = _rule_set_input(spark, base_dir, rule_set)
     return check_results(df, rules, missing=missing, file_format=INTAKE_FILE_FORMAT, table=target)
 
@@ -107,6 +110,7 @@ def validate_claim_intake(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_claim_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict and report text of the claim_intake validation."""
     return validation_report(validate_claim_intake(spark, base_dir))
 
 
@@ -122,10 +126,12 @@ def validate_slot_demo(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_slot_demo(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict and report text of the slot_demo validation."""
     return validation_report(validate_slot_demo(spark, base_dir))
 
 
 def validate_address_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Findings of rule set address_intake on the address table."""
     return validate_rule_set(spark, base_dir, "address_intake")
 
 
@@ -224,6 +230,7 @@ def _only(rules: list[ColumnRule], check) -> list[ColumnRule]:
 
 def single_check_results(spark: SparkSession, base_dir: str, rule_set: str, check,
                          missing: str = MISSING_REQUIRE) -> DataFrame:
+    """Results of one kind of check for every rule of a set that enables it."""
     df, rules, target = _rule_set_input(spark, base_dir, rule_set)
     results = check_results(df, _only(rules, check), missing=missing, table=target)
     return results.select("rule_id", "column_name", "passed", "matched_rows", "reason")
@@ -243,30 +250,37 @@ def check_type_claim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_missing_require_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing-value check, "require" polarity: a column without any missing value fails."""
     return single_check_results(spark, base_dir, "claim_intake", CHECK_NULL, MISSING_REQUIRE)
 
 
 def check_missing_forbid_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing-value check in the usual polarity: a column with any missing value fails."""
     return single_check_results(spark, base_dir, "claim_intake", CHECK_NULL, MISSING_FORBID)
 
 
 def check_unique_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Uniqueness check of the claim_intake rules: surplus rows over distinct values."""
     return single_check_results(spark, base_dir, "claim_intake", CHECK_UNIQUE)
 
 
 def check_exact_length_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact-length check of the claim_intake rules."""
     return single_check_results(spark, base_dir, "claim_intake", CHECK_LENGTH)
 
 
 def check_date_format_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date-format check of the claim_intake rules."""
     return single_check_results(spark, base_dir, "claim_intake", CHECK_DATE)
 
 
 def check_boolean_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Boolean check of the claim_intake rules (type, then nulls)."""
     return single_check_results(spark, base_dir, "claim_intake", CHECK_BOOLEAN)
 
 
 def check_length_range_claim(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Length-range check of the claim_intake rules."""
     return single_check_results(spark, base_dir, "claim_intake", CHECK_RANGE)
 
 

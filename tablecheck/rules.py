@@ -33,8 +33,9 @@ CHECK_NAMES = dict(
      CHECK_RANGE, CHECK_FILE_FORMAT]
 )
 
-# Null-check polarity. "require" fails a column that has no missing value, as
-# the original validator did; "forbid" fails a column that has any.
+# Null-check polarity. "require" fails a column that has no missing value, the
+# long-standing reading of the null switch in the rule tables; "forbid" fails a
+# column that has any.
 MISSING_REQUIRE = "require"
 MISSING_FORBID = "forbid"
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Where table ``name`` lives under ``base_dir``."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -33,6 +34,7 @@ def read_config_table(spark: SparkSession, base_dir: str, name: str) -> DataFram
 
 
 def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFrame]:
+    """Several tables of ``base_dir`` by name."""
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
