@@ -27,10 +27,12 @@ from tablecheck.streaming.validation import (
     start_format_count_stream,
     start_grouped_violation_stream,
     start_quarantine_stream,
+    stream_session,
 )
 
 
 def _claim_stream_checks(spark: SparkSession, base_dir: str, max_files_per_trigger: int | None = None):
+    # ``spark`` is the stream session of the job (see ``stream_session``).
     stream = stream_table(spark, base_dir, "claim", max_files_per_trigger=max_files_per_trigger)
     rules = list(load_rule_sets(rule_table(spark, base_dir))["claim_intake"].rules)
     return stream, compile_checks(stream, rules, table="claim")
@@ -38,6 +40,7 @@ def _claim_stream_checks(spark: SparkSession, base_dir: str, max_files_per_trigg
 
 def validation_stream_claims(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """claim_intake check results kept current while claim files stream in."""
+    spark = stream_session(spark)
     stream, checks = _claim_stream_checks(spark, base_dir)
     run = start_check_results_stream(stream, checks, run_dir or new_run_dir(spark, "validation_stream"))
     run.await_all()
@@ -47,6 +50,7 @@ def validation_stream_claims(spark: SparkSession, base_dir: str, run_dir: str |
 
 def daily_violation_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Per UTC receipt day: claim rows and row-level violations, late rows included."""
+    spark = stream_session(spark)
     stream, checks = _claim_stream_checks(spark, base_dir)
     run = start_grouped_violation_stream(stream, row_level_checks(checks),
                                          [utc_day(F.col("received_ts")).alias("received_day")],
@@ -57,6 +61,7 @@ def daily_violation_stream(spark: SparkSession, base_dir: str, run_dir: str | No
 
 def quarantine_stream_claims(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Quarantined claim rows, routed one micro-batch at a time."""
+    spark = stream_session(spark)
     stream, checks = _claim_stream_checks(spark, base_dir)
     run = start_quarantine_stream(stream, row_level_checks(checks, include_null=False),
                                   run_dir or new_run_dir(spark, "quarantine_stream"))
@@ -66,6 +71,7 @@ def quarantine_stream_claims(spark: SparkSession, base_dir: str, run_dir: str |
 
 def attachment_format_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:
     """Running attachment counts per detected file format."""
+    spark = stream_session(spark)
     stream = stream_table(spark, base_dir, "attachment")
     run = start_format_count_stream(stream, "file_blob", run_dir or new_run_dir(spark, "format_stream"))
     run.await_all()

@@ -20,8 +20,7 @@ State:
   aggregate (a single row of state). Exact uniqueness needs every distinct
   value seen so far: a second query deduplicates ``(column, value)`` pairs
   in the state store and counts first sightings, so state grows with
-  distinct values, not with rows. For large tables run it with the RocksDB
-  state store provider.
+  distinct values, not with rows; ``stream_session`` keeps it in RocksDB.
 * ``start_grouped_violation_stream``: no watermark, so late rows are never
   dropped; the state is one row per group (e.g. receipt day) and check.
 * ``start_format_count_stream``: one row of state per detected format.
@@ -64,6 +63,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for stream jobs whose state lives in RocksDB.
+
+    Exact uniqueness keeps every distinct value seen, which outgrows the
+    default in-memory state store on large tables. The stream jobs run in a
+    new session of the same application with the RocksDB provider, so the
+    caller's session settings stay as they are; a provider the application
+    already configured is kept.
+    """
+    try:
+        session = spark.newSession()
+    except Exception:
+        # Sessions that cannot be derived (Spark Connect) run the job as they are.
+        return spark
+    if session.conf.get(STATE_STORE_KEY, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        session.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+    return session
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run's checkpoints and outputs."""
     return os.path.join(checkpoint_root(spark), "tablecheck", f"{job}-{uuid.uuid4().hex}")

@@ -156,3 +156,15 @@ def test_published_tables_are_never_overwritten(spark, staged, tmp_path):
     got = latest_output(spark, root).agg(F.sum("matched_rows"), F.sum("rows")).first()
     expected = violation_counts_by(claim, checks, day).agg(F.sum("matched_rows"), F.sum("rows")).first()
     assert tuple(got) == tuple(expected)
+
+
+def test_stream_jobs_keep_state_in_rocksdb_without_touching_the_session(spark):
+    from tablecheck.plans import streams
+    from tablecheck.streaming.validation import ROCKSDB_STATE_STORE, STATE_STORE_KEY, stream_session
+
+    before = spark.conf.get(STATE_STORE_KEY)
+    assert stream_session(spark).conf.get(STATE_STORE_KEY) == ROCKSDB_STATE_STORE
+    got = streams.attachment_format_stream(spark, SF_TEST).collect()
+    assert spark.conf.get(STATE_STORE_KEY) == before
+    expected = format_counts(spark.read.parquet(f"{SF_TEST}/attachment.parquet")).collect()
+    assert row_multiset(got) == row_multiset(expected)
