@@ -251,10 +251,10 @@ def start_check_results_stream(stream: DataFrame, checks: Sequence[Check], run_d
     return StreamRun(queries, out)
 
 
-def last_batch_id(run: StreamRun) -> int:
-    """The highest micro-batch id any query of a run has completed."""
+def last_batch_id(run: StreamRun) -> int | None:
+    """The highest micro-batch id any query of a run completed, or None."""
     ids = [p["batchId"] for q in run.queries for p in q.recentProgress]
-    return max(ids) if ids else 0
+    return max(ids) if ids else None
 
 
 # Grouped violations -----------------------------------------------------------------

@@ -168,3 +168,17 @@ def test_stream_jobs_keep_state_in_rocksdb_without_touching_the_session(spark):
     assert spark.conf.get(STATE_STORE_KEY) == before
     expected = format_counts(spark.read.parquet(f"{SF_TEST}/attachment.parquet")).collect()
     assert row_multiset(got) == row_multiset(expected)
+
+
+def test_restart_without_new_files_keeps_the_published_table(spark, staged, tmp_path):
+    from tablecheck.plans import streams
+
+    base = str(tmp_path / "source")
+    _deliver(staged, base)
+    shutil.copy(f"{SF_TEST}/column_rule.parquet", os.path.join(base, "column_rule.parquet"))
+    run_dir = str(tmp_path / "run")
+    first = streams.validation_stream_claims(spark, base, run_dir=run_dir).collect()
+    again = streams.validation_stream_claims(spark, base, run_dir=run_dir).collect()
+    claim, rules = _batch_inputs(spark)
+    expected = check_results(claim, rules).collect()
+    assert row_multiset(first) == row_multiset(again) == row_multiset(expected)
