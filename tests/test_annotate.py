@@ -13,6 +13,7 @@ from tablecheck.plans import annotation
 
 @pytest.fixture()
 def people(spark):
+    # Made-up address rows with a repeated id, nulls and padded Boolean text.
     return spark.createDataFrame(
         [(1, "PO 1234", "yes", 5), (2, "12B", None, 40), (3, None, "on", None), (3, "PO 1234", " N ", 7)],
         "id BIGINT, address STRING, active STRING, units INT")
