@@ -131,3 +131,21 @@ def lint_constraints(constraints: DataFrame, inventory: DataFrame) -> DataFrame:
     return (resolved.withColumn("_flag", flag_name).withColumn("_clash", clash)
             .select("constraint_id", "rule_set",
                     F.explode(F.filter(problems, lambda x: x.isNotNull())).alias("problem")))
+
+
+def rule_coverage(rules: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Per stored column: the rule sets with a rule on it (sorted) and
+    whether any does, to find columns no validation looks at.
+
+    Columns: table_name, column_name, rule_sets, checked.
+    """
+    named = rules.select(F.col("target_table").alias("_t"), _ascii_lower(F.col("column_name")).alias("_c"),
+                         "rule_set")
+    joined = inventory.join(
+        F.broadcast(named),
+        (F.col("table_name") == F.col("_t")) & (_ascii_lower(F.col("column_name")) == F.col("_c")),
+        "left",
+    )
+    return (joined.groupBy("table_name", "column_name")
+            .agg(F.array_sort(F.collect_set("rule_set")).alias("rule_sets"))
+            .select("table_name", "column_name", "rule_sets", (F.size("rule_sets") > 0).alias("checked")))

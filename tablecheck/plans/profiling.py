@@ -20,6 +20,7 @@ from tablecheck.operators.lint import (
     lint_column_rules,
     lint_constraints,
     rule_column_resolution,
+    rule_coverage,
     type_drift,
 )
 from tablecheck.operators import profile as P
@@ -172,3 +173,9 @@ def lint_constraints_all(spark: SparkSession, base_dir: str) -> DataFrame:
     """Problems of the constraint_spec table that annotation would otherwise ignore."""
     constraints = read_config_table(spark, base_dir, "constraint_spec")
     return lint_constraints(constraints, _inventory(spark, base_dir, _target_tables(constraints)))
+
+
+def rule_set_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per column of the raw tables: which rule sets check it, to find gaps."""
+    rules = read_config_table(spark, base_dir, "column_rule")
+    return rule_coverage(rules, _inventory(spark, base_dir, RAW_TABLES))
