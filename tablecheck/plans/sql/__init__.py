@@ -357,7 +357,7 @@ SAME_RESULT_AS = {
 }
 
 
-def _stream_aliases(out: dict[str, str]) -> dict[str, str]:
+def _with_same_result_aliases(out: dict[str, str]) -> dict[str, str]:
     for name, source in SAME_RESULT_AS.items():
         out[name] = out[source]
     return out
@@ -478,4 +478,4 @@ def oracle_queries() -> dict[str, str]:
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):
         if entry.name.endswith(".sql"):
             out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
-    return _stream_aliases(out)
+    return _with_same_result_aliases(out)
