@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -44,16 +45,19 @@ def stream_table(
     name: str,
     *,
     max_files_per_trigger: int | None = None,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """Read a table as a stream of its Parquet files, in arrival order.
 
     The schema is taken from the stored files (a streaming file source needs
-    it up front). A table stored as one ``<name>.parquet`` file is picked out
-    of its folder with a file-name filter; a folder table streams its part
-    files as they land.
+    it up front), or given as ``schema`` so a stream can start on a landing
+    folder that holds no file yet. A table stored as one ``<name>.parquet``
+    file is picked out of its folder with a file-name filter; a folder table
+    streams its part files as they land.
     """
     path = table_path(base_dir, name)
-    schema = spark.read.parquet(path).schema
+    if schema is None:
+        schema = spark.read.parquet(path).schema
     reader: DataStreamReader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -182,3 +182,18 @@ def test_restart_without_new_files_keeps_the_published_table(spark, staged, tmp_
     claim, rules = _batch_inputs(spark)
     expected = check_results(claim, rules).collect()
     assert row_multiset(first) == row_multiset(again) == row_multiset(expected)
+
+
+def test_stream_starts_on_an_empty_landing_folder(spark, staged, tmp_path):
+    claim, rules = _batch_inputs(spark)
+    base = str(tmp_path / "source")
+    os.makedirs(os.path.join(base, "claim.parquet"))
+    run_dir = str(tmp_path / "run")
+    checks = row_level_checks(compile_checks(claim, rules), include_null=False)
+    empty = start_quarantine_stream(stream_table(spark, base, "claim", schema=claim.schema), checks, run_dir)
+    empty.await_all()
+    _deliver(staged, base)
+    run = start_quarantine_stream(stream_table(spark, base, "claim", schema=claim.schema), checks, run_dir)
+    run.await_all()
+    quarantined = spark.read.parquet(os.path.join(run.output_dir, "quarantine"))
+    assert quarantined.count() == quarantine_split(claim, checks)[1].count()
