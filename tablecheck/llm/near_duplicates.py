@@ -173,7 +173,7 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame, size: int, text_column: s
 
     coded = with_text_columns(docs, lambda texts: [set_codes(*shingle_sets(texts, size))], "node long", text_column, [text_column])
     texts = coded.where("node is not null").select("node", F.col(f"row.`{text_column}`").alias("text"))
-    texts = texts.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    texts = texts.dropDuplicates(["node"]).join(wanted.select("node"), "node", "left_semi")
     return saved(with_text_columns(texts, sets, "shingles array<long>", "text", ["node"]).select("row.node", "shingles"))
 
 
