@@ -13,7 +13,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.texts import LOWER, Words, with_text_columns
@@ -203,6 +203,13 @@ def find_secrets(docs: DataFrame, tagger: SecretTagger, text_column: str = "text
     return with_text_columns(docs, scan, "found array<struct<kind:string,start:long,end:long>>", text_column)
 
 
+def redacted(text: str, found: str, mask: str = "[SECRET]") -> Column:
+    """The text column with every found span, or run of overlapping ones, replaced."""
+    return F.expr(f"""aggregate(`{found}`, struct('' as out, 0L as at),
+        (s, f) -> struct(concat(s.out, if(f.start < s.at, '', concat(substring({text}, cast(s.at + 1 as int), cast(f.start - s.at as int)), '{mask}'))) as out, greatest(s.at, f.end) as at),
+        s -> concat(s.out, substring({text}, cast(s.at + 1 as int))))""")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of the secrets in each document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
