@@ -151,13 +151,14 @@ def check_constraints(df: DataFrame, constraints: Sequence[Constraint]) -> dict[
     for c in constraints:
         for p in c.problems():
             problems.append(f"{c.flag_name}: {p}")
-    seen: dict[str, int] = {}
+    exact = df.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
+    seen: dict[str, list[str]] = {}
     for c in constraints:
-        seen[c.flag_name] = seen.get(c.flag_name, 0) + 1
-    problems += [f"{name}: {PROBLEM_NAME_CLASH}" for name, n in seen.items() if n > 1]
-    existing = set(df.columns)
+        seen.setdefault(c.flag_name if exact else c.flag_name.lower(), []).append(c.flag_name)
+    problems += [f"{names[0]}: {PROBLEM_NAME_CLASH}" for names in seen.values() if len(names) > 1]
+    existing = {name if exact else name.lower() for name in df.columns}
     problems += [f"{c.flag_name}: flag would replace an input column" for c in constraints
-                 if c.flag_name in existing]
+                 if (c.flag_name if exact else c.flag_name.lower()) in existing]
     try:
         resolved = resolve_all(df, [c.column for c in constraints])
     except ValueError as err:

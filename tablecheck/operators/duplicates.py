@@ -12,7 +12,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,74 +49,28 @@ def conflicting_versions(df: DataFrame, key: str, version_id: str, ts_col: str)
 def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     """One row: rows, distinct whole rows and the surplus of repeats.
 
-    Exact without shuffling whole rows: each row is reduced to a 64-bit hash
-    of all its values (null flags keep positions apart) and only
-    ``(hash, count)`` pairs are shuffled, partially aggregated. Rows whose
-    hash occurs more than once are then compared on their exact values, so a
-    hash collision between different rows is never taken for a repeat. The
-    repeated rows are a small share of a table, so adaptive execution
-    broadcasts their hashes into the semi join when they are few.
+    No table column is shuffled: each row is reduced to a 256-bit digest, over
+    the digest of each value with nulls marked, and the digests are counted
+    with a partial aggregate. One scan, one narrow shuffle and no join.
     """
-    quoted = [sql_identifier(c) for c in df.columns]
-    row_hash = "xxhash64(" + ", ".join(f"{q} IS NULL, {q}" for q in quoted) + ")"
-    hashed = df.selectExpr("*", f"{row_hash} AS __row_hash")
-    groups = hashed.groupBy("__row_hash").agg(F.count(F.lit(1)).alias("n"))
-    totals = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"))
-    repeated_hashes = groups.where(F.col("n") > 1).select("__row_hash")
-    whole_row = F.struct(*[F.col(c) for c in df.columns])
-    surplus = (hashed.join(repeated_hashes, "__row_hash", "left_semi")
-               .groupBy("__row_hash")
-               .agg((F.count(F.lit(1)) - F.count_distinct(whole_row)).alias("extra"))
-               .agg(F.coalesce(F.sum("extra"), F.lit(0)).alias("surplus_rows")))
-    return totals.select(
+    values = [f"coalesce(sha2({value_key_sql(f.name, f.dataType)}, 256), 'null')" for f in df.schema.fields]
+    rows = df.selectExpr(f"unhex(sha2(concat_ws(',', {', '.join(values)}), 256)) AS row_digest")
+    groups = rows.groupBy("row_digest").agg(F.count(F.lit(1)).alias("n"))
+    counts = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    return counts.select(
         F.lit(table_name).alias("table_name"),
         F.col("rows").cast(T.LongType()).alias("rows"),
-        (F.col("rows") - surplus.scalar()).cast(T.LongType()).alias("distinct_rows"),
-        surplus.scalar().cast(T.LongType()).alias("surplus_rows"),
+        "distinct_rows",
+        (F.col("rows") - F.col("distinct_rows")).cast(T.LongType()).alias("surplus_rows"),
     )
 
 
-def spread_for_fanout(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots before a step that multiplies them.
+def value_key_sql(column: str, data_type: T.DataType) -> str:
+    """SQL for a text image of a column's value, one-to-one on its type.
 
-    Exploding each row into one item per column or column set costs CPU per
-    item. A table stored as fewer splits than the session has task slots (one
-    small Parquet row group, say) would do all of that in a few tasks, so its
-    rows are first dealt round-robin over the slots. A large table already
-    has more splits than slots and is left as it is, with no shuffle.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the stored layout.
-        return df
-    return df.repartition(slots) if splits < slots else df
-
-
-def value_key(c: Column, data_type: T.DataType) -> Column:
-    """A text image of a value, one-to-one on values of ``data_type``.
-
-    Equal values get equal keys and different values different keys, so
-    counting distinct keys counts distinct values exactly. Floating-point
-    zero is one value, as in Spark's grouping; timestamps use their exact
-    microsecond count, binary its hex digits.
+    Floating-point zero is one value, as in Spark's grouping; timestamps use
+    their exact microsecond count, binary its hex digits.
     """
-    if isinstance(data_type, T.StringType):
-        return c
-    if isinstance(data_type, T.BinaryType):
-        return F.hex(c)
-    if isinstance(data_type, T.TimestampType):
-        return F.unix_micros(c).cast(T.StringType())
-    if isinstance(data_type, (T.FloatType, T.DoubleType)):
-        return F.when(c == F.lit(0.0), F.lit("0.0")).otherwise(c.cast(T.StringType()))
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        return F.to_json(c)
-    return c.cast(T.StringType())
-
-
-def value_key_sql(column: str, data_type: T.DataType) -> str:
-    """SQL text of ``value_key`` for a named column."""
     c = sql_identifier(column)
     if isinstance(data_type, T.StringType):
         return c
@@ -154,7 +108,7 @@ def distinct_counts(df: DataFrame, sets: Sequence[tuple[str, ...]], *, skip_null
         if skip_nulls:
             key = f"CASE WHEN {sql_identifier(cols[0])} IS NOT NULL THEN {key} END"
         items.append(f"named_struct('set_index', {i}, 'key', {key})")
-    exploded = spread_for_fanout(df).selectExpr(f"inline(array({', '.join(items)}))")
+    exploded = df.selectExpr(f"inline(array({', '.join(items)}))")
     if skip_nulls:
         exploded = exploded.where(F.col("key").isNotNull())
     return (exploded.groupBy("set_index", "key").agg(F.count(F.lit(1)).alias("_n"))
@@ -193,7 +147,7 @@ def unique_sets(df: DataFrame, sets: Sequence[tuple[str, ...]], rows: int) -> se
     if not sets:
         return set()
     columns = df.columns
-    hashed = _column_hashes(spread_for_fanout(df))
+    hashed = _column_hashes(df)
     items = ", ".join(f"named_struct('set_index', {i}, 'h', {_set_hash_sql(columns, s)})"
                       for i, s in enumerate(sets))
     groups = (hashed.selectExpr(f"inline(array({items}))")

@@ -39,6 +39,14 @@ def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFram
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Ask the file system that Spark reads the path from, not the driver's disk."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    store = location.getFileSystem(context._jsc.hadoopConfiguration())
+    return store.getFileStatus(location).isDirectory()
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,
@@ -61,6 +69,6 @@ def stream_table(
     reader: DataStreamReader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" in path or os.path.isdir(path):
+    if _is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

@@ -142,3 +142,9 @@ def test_existing_output_is_never_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException):
         annotation.run_annotation(spark, SF_TEST, "slot_pre", str(target))
     assert sorted(p.name for p in target.iterdir()) == before
+
+
+def test_flag_that_replaces_a_column_but_for_case_is_rejected(spark):
+    table = spark.createDataFrame([("a", "kept")], "City string, city_notnull string")
+    with pytest.raises(ConstraintError):
+        annotate_constraints(table, [Constraint(column="City", kind="NOTNULL")])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import SF_TEST
+from tablecheck.operators.duplicates import repeated_rows
 from tablecheck.plans import profiling, validation
 
 
@@ -29,10 +30,16 @@ def test_orphan_check_never_broadcasts_the_parent_table(spark):
     assert "LeftAnti" in plan and "Broadcast" not in plan
 
 
-def test_repeated_rows_shuffle_hashes_before_values(spark):
-    plan = _final_plan(profiling.repeated_rows_per_table(spark, SF_TEST))
-    assert "hashpartitioning(__row_hash" in plan
-    assert "LeftSemi" in plan
+def test_repeated_rows_shuffle_only_digests(spark):
+    table = spark.read.parquet(f"{SF_TEST}/attachment.parquet")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = _final_plan(repeated_rows(table, "attachment"))
+    finally:
+        spark.conf.set(key, before)
+    assert "hashpartitioning(row_digest" in plan and "Join" not in plan
 
 
 def test_validation_is_one_scan_per_rule_set(spark):
