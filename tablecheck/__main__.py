@@ -1,6 +1,7 @@
 """Command line: run a validation, annotation or quarantine job and write it.
 
     python -m tablecheck validate   --tables DIR --rule-set NAME --out DIR
+    python -m tablecheck validate-all --tables DIR --out DIR
     python -m tablecheck annotate   --tables DIR --rule-set NAME --out DIR
     python -m tablecheck quarantine --tables DIR --out DIR
 
@@ -27,9 +28,10 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--tables", required=True)
         p.add_argument("--rule-set", required=True)
         p.add_argument("--out", required=True)
-    q = sub.add_parser("quarantine")
-    q.add_argument("--tables", required=True)
-    q.add_argument("--out", required=True)
+    for name in ("validate-all", "quarantine"):
+        p = sub.add_parser(name)
+        p.add_argument("--tables", required=True)
+        p.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tablecheck-{args.command}").getOrCreate()
@@ -39,6 +41,10 @@ def main(argv: list[str] | None = None) -> int:
         report = validation.run_intake_validation(spark, args.tables, args.rule_set, args.out)
         print(report["report"])
         return 0 if report["passed"] else 1
+    if args.command == "validate-all":
+        for rule_set, reason in validation.run_all_validations(spark, args.tables, args.out).items():
+            print(f"{rule_set} rejected: {reason}")
+        return 0
     if args.command == "annotate":
         annotation.run_annotation(spark, args.tables, args.rule_set, args.out)
         return 0

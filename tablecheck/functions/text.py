@@ -17,11 +17,9 @@ from pyspark.sql import types as T
 # Java regexes, anchored with \A and \z so that a final newline never matches.
 PLAIN_NUMBER_PATTERN = r"\A-?[0-9]+(\.[0-9]+)?\z"
 BASE10_INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
-
-# Spark's string-to-Boolean cast accepts these words, ignoring case and
-# surrounding whitespace.
-TRUE_WORDS = ("t", "true", "y", "yes", "1")
-FALSE_WORDS = ("f", "false", "n", "no", "0")
+# A whole decimal number, exponent and U+0020 padding allowed; not anchored, so
+# that Java's and Python's regular expressions can both use it.
+DECIMAL_NUMBER_PATTERN = r"\x20*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\x20*"
 
 # Shape classes for value profiling: ASCII digits, upper- and lower-case letters.
 _DIGITS = "0123456789"
@@ -66,11 +64,6 @@ def is_plain_number(c: Column | str) -> Column:
     return F.coalesce(rendered(c).rlike(PLAIN_NUMBER_PATTERN), F.lit(False))
 
 
-def plain_number_value(c: Column | str) -> Column:
-    """The value as a double when it is a plain number, else null."""
-    return F.when(is_plain_number(c), rendered(c).try_cast(T.DoubleType()))
-
-
 def boolean_reading(c: Column | str) -> Column:
     """The Boolean a text reads as under Spark's cast, or null.
 

@@ -9,7 +9,6 @@ rather than ``int`` and ``decimal(12,2)`` with precision and scale. PySpark's
 
 from __future__ import annotations
 
-import re
 
 from pyspark.sql import types as T
 
@@ -49,19 +48,6 @@ def jvm_type_name(data_type: T.DataType) -> str:
     return data_type.typeName()
 
 
-def is_known_type_name(name: str | None) -> bool:
-    """True when ``name`` is a scalar JVM type name written exactly."""
-    if name is None:
-        return False
-    if name in SCALAR_TYPE_NAMES:
-        return True
-    match = re.fullmatch(r"decimal\(([0-9]+),([0-9]+)\)", name)
-    if not match:
-        return False
-    precision, scale = int(match.group(1)), int(match.group(2))
-    return 1 <= precision <= 38 and 0 <= scale <= precision
-
-
 def is_numeric(data_type: T.DataType) -> bool:
     """True for Spark's numeric types."""
     return isinstance(data_type, T.NumericType)

@@ -99,12 +99,6 @@ def unique_verdicts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
     return {c: verdict.getField(f) for c, f in fields.items()}
 
 
-def flag_unique(df: DataFrame, column: str, name: str | None = None) -> Column:
-    """Name flag on every row when the whole column is unique, else null."""
-    verdict = unique_verdicts(df, [column])[column]
-    return F.when(verdict, F.lit(name or column)).otherwise(_null_name())
-
-
 def flag_length(column: str, operator: str, value: int) -> Column:
     """Trimmed code-point length compared with ``value``; null fails."""
     if operator not in _COMPARE:

@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from tablecheck.functions.sqltext import sql_identifier
 
+# Rows in which a repeat is looked for before all rows are searched.
+SLICE_ROWS = 2_000
+
 
 def duplicate_values(df: DataFrame, column: str, id_col: str | None = None) -> DataFrame:
     """Values of ``column`` occurring in more than one row, with ``rows``.
@@ -175,6 +178,19 @@ def unique_sets(df: DataFrame, sets: Sequence[tuple[str, ...]], rows: int) -> se
     return unique | {s for s, n in exact.items() if n == rows}
 
 
+def repeated_sets(df: DataFrame, sets: Sequence[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """Column sets with a repeated value combination among the first ``SLICE_ROWS`` rows.
+
+    One repeat proves that a set is not unique, whatever the other rows hold.
+    """
+    if not sets:
+        return set()
+    items = ", ".join(f"named_struct('set_index', {i}, 'key', {_key_sql(df, s)})" for i, s in enumerate(sets))
+    found = (df.limit(SLICE_ROWS).selectExpr(f"inline(array({items}))").groupBy("set_index", "key")
+             .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("set_index").distinct().collect())
+    return {sets[r["set_index"]] for r in found}
+
+
 def minimal_unique_column_sets(df: DataFrame, max_size: int = 3) -> DataFrame:
     """Every minimal set of at most ``max_size`` columns whose value
     combinations never repeat (null equal to null). Columns: columns, size.
@@ -182,7 +198,8 @@ def minimal_unique_column_sets(df: DataFrame, max_size: int = 3) -> DataFrame:
     Sets are tested level by level with ``unique_sets``. A set is tested only
     when none of its subsets is unique (else it is not minimal) and when the
     product of its columns' exact distinct counts reaches the row count (else
-    it cannot be unique). Both prunings are exact.
+    it cannot be unique). A repeat in a small slice of rows disproves most other
+    sets, so few reach the pass over all rows. All prunings are exact.
     """
     spark = df.sparkSession
     columns = df.columns
@@ -197,6 +214,8 @@ def minimal_unique_column_sets(df: DataFrame, max_size: int = 3) -> DataFrame:
             if math.prod(singles[(c,)] for c in combo) < rows:
                 continue
             candidates.append(combo)
+        repeated = repeated_sets(df, candidates)
+        candidates = [s for s in candidates if s not in repeated]
         found = unique_sets(df, candidates, rows)
         unique += [s for s in candidates if s in found]
     out = [(list(s), len(s)) for s in unique]

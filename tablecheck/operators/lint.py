@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablecheck.functions.text import BASE10_INTEGER_PATTERN
+from tablecheck.functions.text import BASE10_INTEGER_PATTERN, DECIMAL_NUMBER_PATTERN
 from tablecheck.functions.types import DECIMAL_TYPE_PATTERN, SCALAR_TYPE_NAMES
 from tablecheck.rules import (
     CONSTRAINT_KINDS,
@@ -113,7 +113,10 @@ def lint_constraints(constraints: DataFrame, inventory: DataFrame) -> DataFrame:
     is_range = kind == F.lit("RANGE")
     lo = F.col("min_value").try_cast(T.DoubleType())
     hi = F.col("max_value").try_cast(T.DoubleType())
-    bad_bound = (F.col("min_value").isNotNull() & lo.isNull()) | (F.col("max_value").isNotNull() & hi.isNull())
+    number = rf"\A{DECIMAL_NUMBER_PATTERN}\z"
+    # An omitted bound is null, and so is its match: not bad.
+    bad_bound = F.coalesce(~F.col("min_value").rlike(number), F.lit(False)) | F.coalesce(
+        ~F.col("max_value").rlike(number), F.lit(False))
     flag_name = F.concat(F.col("column_name"), F.lit("_"), kind)
     clash = F.when(F.col("enabled"), F.count(F.lit(1)).over(
         Window.partitionBy("rule_set", "_flag", "enabled")))

@@ -39,8 +39,8 @@ from tablecheck.operators.duplicates import distinct_counts
 # standard error near 0.4%, exact while a column holds few distinct values.
 HLL_LG_CONFIG_K = 16
 
-# Relative rank error of the approximate quantiles is 1 / accuracy.
-QUANTILE_ACCURACY = 10000
+# Groups in which the sketches of all scan tasks are merged before the last merge.
+SKETCH_GROUPS = 512
 
 
 def text_columns(df: DataFrame) -> list[str]:
@@ -134,40 +134,50 @@ def approx_column_profile(df: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) ->
 
     The estimate comes from a mergeable HyperLogLog sketch per column; tasks
     build partial sketches and only sketches travel, so the cost is one scan
-    with no shuffle of values.
+    with no shuffle of values. Sketches are merged in ``SKETCH_GROUPS`` groups
+    first, so the last task gets a bounded number of them.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    merged = [F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows")]
     for i, f in enumerate(df.schema.fields):
         c = F.col(f.name)
         aggs += [
             F.count_if(c.isNull()).alias(f"_n{i}"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, f.dataType), lg_config_k)).alias(f"_d{i}"),
+            F.hll_sketch_agg(_sketch_input(c, f.dataType), lg_config_k).alias(f"_s{i}"),
         ]
+        merged += [
+            F.coalesce(F.sum(f"_n{i}"), F.lit(0)).alias(f"_n{i}"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"_s{i}")).alias(f"_d{i}"),
+        ]
+    group = F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("_group")
+    figures = df.select("*", group).groupBy("_group").agg(*aggs).agg(*merged)
     items = [
         F.struct(F.lit(f.name).alias("column_name"), F.col("_rows").alias("rows"),
                  F.col(f"_n{i}").alias("nulls"), F.col(f"_d{i}").cast(T.DoubleType()).alias("approx_distinct"))
         for i, f in enumerate(df.schema.fields)
     ]
-    return _unpivot(df.agg(*aggs), items)
+    return _unpivot(figures, items)
+
 
+def length_quantiles(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per text column: non-null values and p50, p90, p99 of trimmed length.
 
-def approx_length_quantiles(df: DataFrame, columns: Sequence[str] | None = None,
-                            accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Per text column: non-null values and p50, p90, p99 of trimmed length."""
+    A quantile is the smallest length that at least its share of the values do
+    not exceed. It is read off the length histogram, which has few rows however
+    many values there are. A column without values has null quantiles.
+    """
     cols = list(columns) if columns is not None else text_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        n = trimmed_length(c)
-        aggs += [F.count(F.col(c)).alias(f"_v{i}"),
-                 F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy).alias(f"_q{i}")]
-    items = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"_v{i}").alias("values"),
-                 F.col(f"_q{i}")[0].cast(T.IntegerType()).alias("p50"),
-                 F.col(f"_q{i}")[1].cast(T.IntegerType()).alias("p90"),
-                 F.col(f"_q{i}")[2].cast(T.IntegerType()).alias("p99"))
-        for i, c in enumerate(cols)
-    ]
-    return _unpivot(df.agg(*aggs), items)
+    lengths = length_histogram(df, cols).where(F.col("value_length").isNotNull())
+    by_column = Window.partitionBy("column_name")
+    placed = lengths.select("column_name", "value_length", F.sum("rows").over(by_column).alias("_all"),
+                            F.sum("rows").over(by_column.orderBy("value_length")).alias("_up_to"))
+    quantiles = placed.groupBy("column_name").agg(F.max("_all").alias("values"), *[
+        F.min(F.when(F.col("_up_to") * 100 >= F.col("_all") * percent, F.col("value_length"))).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    ])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name STRING")
+    return (names.join(F.broadcast(quantiles), "column_name", "left")
+            .select("column_name", F.coalesce("values", F.lit(0)).alias("values"), "p50", "p90", "p99"))
 
 
 def _per_column_items(df: DataFrame, columns: Sequence[str], key: str, make_key) -> DataFrame:
@@ -224,9 +234,6 @@ def boolean_text_breakdown(df: DataFrame, table_name: str, columns: Sequence[str
         boolean_reading(F.col("value")).alias("reads_as"))
 
 
-NUMBER_CLASSES = ("null", "blank", "plain", "other")
-
-
 def numeric_text_breakdown(df: DataFrame, column: str) -> DataFrame:
     """Rows per class of number text (null, blank, plain, other) and the
     smallest and largest plain value."""

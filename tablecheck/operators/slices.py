@@ -115,28 +115,30 @@ def first_violations(df: DataFrame, checks: Sequence[Check], id_col: str, k: int
     3. only rows at or below the bound are deduplicated (copies collapse on
        the map side) and ranked with ``row_number() <= k``.
 
-    The bounds table has one row per check, so it is broadcast.
+    The bounds table has one row per check, so it is broadcast. Checks are told
+    apart by their position in ``checks``, so rules need no id.
     """
     items = F.array(*[
         F.when(c.predicate, F.struct(
+            F.lit(i).alias("_check"),
             F.lit(c.rule_id).cast(T.LongType()).alias("rule_id"),
             F.lit(c.check_index).cast(T.IntegerType()).alias("check_index"),
             rendered(F.col(c.column)).alias("value"),
         ))
-        for c in checks
+        for i, c in enumerate(checks)
     ])
     matches = (df.where(F.col(id_col).isNotNull())
                .select(F.col(id_col), F.inline(F.filter(items, lambda x: x.isNotNull()))))
-    keys = ["rule_id", "check_index"]
     bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets))
-    minima = matches.groupBy(*keys, bucket.alias("_bucket")).agg(F.min(id_col).alias("_min"))
-    by_min = Window.partitionBy(*keys).orderBy(F.col("_min").asc())
+    minima = matches.groupBy("_check", bucket.alias("_bucket")).agg(F.min(id_col).alias("_min"))
+    by_min = Window.partitionBy("_check").orderBy(F.col("_min").asc())
     bounds = (minima.withColumn("_r", F.row_number().over(by_min))
-              .groupBy(*keys).agg(F.max(F.when(F.col("_r") == k, F.col("_min"))).alias("_bound")))
-    candidates = (matches.join(F.broadcast(bounds), keys)
+              .groupBy("_check").agg(F.max(F.when(F.col("_r") == k, F.col("_min"))).alias("_bound")))
+    candidates = (matches.join(F.broadcast(bounds), "_check")
                   .where(F.col("_bound").isNull() | (F.col(id_col) <= F.col("_bound"))))
-    distinct_ids = candidates.groupBy(*keys, id_col).agg(F.min("value").alias("value"))
-    w = Window.partitionBy(*keys).orderBy(F.col(id_col).asc())
+    distinct_ids = (candidates.groupBy("_check", "rule_id", "check_index", id_col)
+                    .agg(F.min("value").alias("value")))
+    w = Window.partitionBy("_check").orderBy(F.col(id_col).asc())
     return (
         distinct_ids.withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)

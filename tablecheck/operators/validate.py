@@ -45,6 +45,9 @@ RESULT_SCHEMA = T.StructType([
 FINDING_COLUMNS = ["rule_id", "rule_order", "column_name", "check_index", "check_name",
                    "matched_rows", "reason"]
 
+# Rows that are searched for violations before a pass over the whole table.
+FIRST_ROWS = 10_000
+
 REPORT_PASS = "All columns passed validation."
 REPORT_FAIL_HEADER = "Validation failed for the following columns:"
 
@@ -203,28 +206,35 @@ def validation_report(findings: DataFrame) -> DataFrame:
 def has_violation(df: DataFrame, predicate: Column) -> DataFrame:
     """One row, ``has_violation``: does any row match ``predicate``?
 
-    The scan stops at the first match in each partition (``limit(1)``); the
-    answer equals ``count_if(predicate) > 0`` over the whole table.
+    Runs at once. Spark looks in the first split, then in ever more of them,
+    and reads no further once a match is found; the answer equals
+    ``count_if(predicate) > 0`` over the whole table.
     """
-    return df.where(predicate).limit(1).agg((F.count(F.lit(1)) > 0).alias("has_violation"))
+    found = bool(df.where(predicate).select(F.lit(1)).take(1))
+    return df.sparkSession.range(1).select(F.lit(found).alias("has_violation"))
 
 
 def has_violations(df: DataFrame, probes: Mapping[tuple, Column],
                    key_fields: Sequence[tuple[str, T.DataType]]) -> DataFrame:
-    """``has_violation`` for many predicates, one early-stopping probe each.
+    """``has_violation`` for many predicates.
 
     ``probes`` maps a key tuple (one value per entry of ``key_fields``) to its
-    predicate. Each probe reads only the columns its predicate needs.
+    predicate. The first ``FIRST_ROWS`` rows answer what is common at once; one
+    shared pass over the table, with only the columns still needed, answers the
+    rest.
     """
-    parts = []
-    for key, predicate in probes.items():
-        literals = [F.lit(v).cast(t).alias(n) for v, (n, t) in zip(key, key_fields)]
-        parts.append(has_violation(df, predicate).select(*literals, "has_violation"))
-    if not parts:
+    if not probes:
         schema = T.StructType([T.StructField(n, t) for n, t in key_fields]
                               + [T.StructField("has_violation", T.BooleanType())])
         return df.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    flags = [F.coalesce(predicate, F.lit(False)).alias(f"_p{i}") for i, predicate in enumerate(probes.values())]
+    first = df.select(*flags).take(FIRST_ROWS)
+    found = [any(row[i] for row in first) for i in range(len(flags))]
+    rest = [F.coalesce(F.bool_or(flag), F.lit(False)).alias(f"_p{i}") for i, flag in enumerate(flags) if not found[i]]
+    answers = df.agg(*rest) if rest and len(first) == FIRST_ROWS else df.sparkSession.range(1)
+    items = [
+        F.struct(*[F.lit(v).cast(t).alias(n) for v, (n, t) in zip(key, key_fields)],
+                 (F.col(f"_p{i}") if f"_p{i}" in answers.columns else F.lit(found[i])).alias("has_violation"))
+        for i, key in enumerate(probes)
+    ]
+    return answers.select(F.inline(F.array(*items)))

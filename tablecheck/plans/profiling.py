@@ -76,7 +76,7 @@ def approx_column_profile_claim(spark: SparkSession, base_dir: str) -> DataFrame
 
 def approx_length_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trimmed length per claim text column."""
-    return P.approx_length_quantiles(_claim(spark, base_dir))
+    return P.length_quantiles(_claim(spark, base_dir))
 
 
 def length_histogram_claim(spark: SparkSession, base_dir: str) -> DataFrame:

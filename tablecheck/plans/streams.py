@@ -19,10 +19,8 @@ from tablecheck.plans.validation import rule_table
 from tablecheck.rules import load_rule_sets
 from tablecheck.sources.parquet import stream_table
 from tablecheck.streaming.validation import (
-    last_batch_id,
     latest_output,
     new_run_dir,
-    publish_check_results,
     start_check_results_stream,
     start_format_count_stream,
     start_grouped_violation_stream,
@@ -44,11 +42,6 @@ def validation_stream_claims(spark: SparkSession, base_dir: str, run_dir: str |
     stream, checks = _claim_stream_checks(spark, base_dir)
     run = start_check_results_stream(stream, checks, run_dir or new_run_dir(spark, "validation_stream"))
     run.await_all()
-    last = last_batch_id(run)
-    if last is not None:
-        # Both queries are done: publish once more so uniqueness counts that
-        # finished after the last row-count batch are included.
-        publish_check_results(spark, run.output_dir, checks, last)
     return latest_output(spark, os.path.join(run.output_dir, "check_results"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tablecheck.functions.types import jvm_type_name
 from tablecheck.operators.checks import compile_checks, row_level_checks
 from tablecheck.operators.integrity import dangling_references
-from tablecheck.operators.resolve import resolve_all
+from tablecheck.operators.resolve import UnresolvedColumnsError, resolve_all
 from tablecheck.operators.slices import (
     first_violations,
     quarantine_split,
@@ -73,11 +73,6 @@ def rule_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_config_table(spark, base_dir, RULE_TABLE)
 
 
-def rule_set_target(spark: SparkSession, base_dir: str, rule_set: str) -> str:
-    """The table a rule set validates."""
-    return _rule_set(spark, base_dir, rule_set).target_table
-
-
 def _rule_set(spark: SparkSession, base_dir: str, rule_set: str) -> RuleSet:
     sets = load_rule_sets(rule_table(spark, base_dir))
     if rule_set not in sets:
@@ -169,13 +164,14 @@ ALL_FINDINGS_SCHEMA = (
 ALL_REPORTS_SCHEMA = "rule_set STRING, target_table STRING, passed BOOLEAN, finding_count BIGINT, report STRING"
 
 def _all_rule_set_findings(spark: SparkSession, base_dir: str):
+    """(rule set, target, findings) of each accepted set, and why others are rejected."""
     accepted, rejected = [], {}
     for rule_set, chosen in load_rule_sets(rule_table(spark, base_dir)).items():
         try:
             target, rules = chosen.target_table, list(chosen.rules)
             df = read_table(spark, base_dir, target)
             findings = validate_table(df, rules, file_format=INTAKE_FILE_FORMAT, table=target)
-        except ValueError as err:
+        except UnresolvedColumnsError as err:
             log.warning("rule set %s rejected: %s", rule_set, err)
             rejected[rule_set] = str(err)
             continue
@@ -190,6 +186,22 @@ def validate_all_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     and contributes no rows (the rejection is logged).
     """
     accepted, _ = _all_rule_set_findings(spark, base_dir)
+    return _tagged_findings(spark, accepted)
+
+
+def run_all_validations(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
+    """Validate every rule set and write one ``findings`` table for all of them.
+
+    Returns the rejected rule sets with their reasons, which are also written,
+    as table ``rejected``. An existing output folder is an error.
+    """
+    accepted, rejected = _all_rule_set_findings(spark, base_dir)
+    _tagged_findings(spark, accepted).write.parquet(f"{out_dir}/findings")
+    spark.createDataFrame(list(rejected.items()), "rule_set STRING, reason STRING").coalesce(1).write.parquet(f"{out_dir}/rejected")
+    return rejected
+
+
+def _tagged_findings(spark: SparkSession, accepted) -> DataFrame:
     parts = [
         f.select(F.lit(s).alias("rule_set"), F.lit(t).alias("target_table"), *FINDING_COLUMNS)
         for s, t, f in accepted

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablecheck.functions.text import DECIMAL_NUMBER_PATTERN
+
 # Check numbering and names, in the order a rule's checks run.
 CHECK_TYPE = (1, "type")
 CHECK_NULL = (2, "null")
@@ -168,9 +170,11 @@ PROBLEM_NAME_CLASH = "name_clash"
 
 
 def parse_bound(text: str | None) -> float | None:
-    """A RANGE bound as a number; None when omitted. Raises on non-numbers."""
+    """A RANGE bound as a number; None when omitted. Raises on all but decimal numbers."""
     if text is None:
         return None
+    if not re.fullmatch(DECIMAL_NUMBER_PATTERN, text):
+        raise ValueError(f"not a decimal number: {text!r}")
     return float(text)
 
 

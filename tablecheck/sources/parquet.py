@@ -39,14 +39,24 @@ def read_tables(spark: SparkSession, base_dir: str, names) -> dict[str, DataFram
     return {name: read_table(spark, base_dir, name) for name in names}
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    """Ask the file system that Spark reads the path from, not the driver's disk."""
+def _located(spark: SparkSession, path: str):
+    """The path and the file system that Spark reads it from, which need not be the driver's disk."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
-    store = location.getFileSystem(context._jsc.hadoopConfiguration())
+    return location, location.getFileSystem(context._jsc.hadoopConfiguration())
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    location, store = _located(spark, path)
     return store.getFileStatus(location).isDirectory()
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what lies in a folder; none where there is no such folder."""
+    location, store = _located(spark, path)
+    return sorted(f.getPath().getName() for f in store.listStatus(location)) if store.exists(location) else []
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,

@@ -30,13 +30,13 @@ from __future__ import annotations
 
 import logging
 import os
+import threading
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,8 +44,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablecheck.functions.formats import detected_format
 from tablecheck.operators.checks import KIND_DISTINCT, KIND_ROWS, Check
+from tablecheck.operators.duplicates import value_key_sql
 from tablecheck.operators.slices import failed_checks_column, violation_counts_by
 from tablecheck.operators.validate import RESULT_SCHEMA, aggregate_names, results_from_aggregates
+from tablecheck.sources.parquet import names_in
 
 log = logging.getLogger(__name__)
 
@@ -132,15 +134,35 @@ def publish(batch: DataFrame, root: str, batch_id: int) -> None:
     batch.write.parquet(os.path.join(root, f"batch_id={batch_id}", f"attempt={attempt}"))
 
 
+def _batch_ids(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the batches published under ``root``, newest first."""
+    return sorted((int(n.removeprefix("batch_id=")) for n in names_in(spark, root)
+                   if n.startswith("batch_id=")), reverse=True)
+
+
+def latest_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete publication under ``root``, if there is one.
+
+    Complete ones hold the ``_SUCCESS`` file that Spark writes last.
+    """
+    for batch_id in _batch_ids(spark, root):
+        batch = os.path.join(root, f"batch_id={batch_id}")
+        for attempt in reversed(names_in(spark, batch)):
+            if "_SUCCESS" in names_in(spark, os.path.join(batch, attempt)):
+                return os.path.join(batch, attempt)
+    return None
+
+
 def latest_output(spark: SparkSession, root: str) -> DataFrame:
     """The newest publication under ``root`` (newest attempt of newest batch).
 
-    Older publications stay in place; a retention job may remove them.
+    Older publications are not opened and stay in place; a retention job may
+    remove them.
     """
-    published = spark.read.parquet(root)
-    key = F.struct(F.col("batch_id"), F.col("attempt").cast(T.StringType()))
-    newest = published.select(F.max(key).alias("k")).scalar()
-    return published.where(key == newest).drop("batch_id", "attempt")
+    path = latest_path(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"nothing published yet under {root}")
+    return spark.read.parquet(path)
 
 
 def _publisher(root: str):
@@ -175,19 +197,20 @@ def _unique_columns(checks: Sequence[Check]) -> list[tuple[str, str]]:
 def _distinct_value_counts(stream: DataFrame, uniques: Sequence[tuple[str, str]]) -> DataFrame:
     """Streaming count of distinct values per unique column (null is a value).
 
-    Each row becomes one ``(name, value)`` item per unique column; the value
-    sits in a struct with one typed field per column, so values are compared
-    exactly as stored without casting.
+    Each row becomes one ``(name, value)`` item per unique column, the value as
+    text that is one-to-one on its type. Streaming ``dropDuplicates`` shuffles
+    every row, so repeats are dropped within each Arrow batch before: a value
+    that a third of all rows share costs one row per batch.
     """
-    fields = {name: stream.schema[col].dataType for name, col in uniques}
-    items = []
-    for name, col in uniques:
-        value = F.struct(*[
-            (F.col(col) if other == name else F.lit(None).cast(fields[other])).alias(other)
-            for other, _ in uniques
-        ])
-        items.append(F.struct(F.lit(name).alias("name"), value.alias("value")))
-    exploded = stream.select(F.inline(F.array(*items)))
+    items = [F.struct(F.lit(name).alias("name"), F.expr(value_key_sql(col, stream.schema[col].dataType)).alias("value"))
+             for name, col in uniques]
+
+    def without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            once = pa.Table.from_batches([batch]).group_by(["name", "value"], use_threads=False).aggregate([])
+            yield from once.to_batches()
+
+    exploded = stream.select(F.inline(F.array(*items))).mapInArrow(without_repeats, "name string, value string")
     return exploded.dropDuplicates(["name", "value"]).groupBy("name").agg(F.count(F.lit(1)).alias("distinct"))
 
 
@@ -206,22 +229,22 @@ def current_check_results(spark: SparkSession, output_dir: str, checks: Sequence
     return results.coalesce(1).sortWithinPartitions("rule_order", "check_index", "rule_id")
 
 
-def publish_check_results(spark: SparkSession, output_dir: str, checks: Sequence[Check],
-                          batch_id: int) -> bool:
+def publish_check_results(spark: SparkSession, output_dir: str, checks: Sequence[Check]) -> bool:
     """Publish ``check_results`` from the latest counts; False if not ready.
 
-    The distinct-value query runs beside the row-count query and may not
-    have published its first batch yet; then the next batch, or the caller
-    once both queries are done, publishes instead. The table holds a few
-    rows per rule, so it is gathered and written as one small file.
+    Not ready means that the row-count or the distinct-value query has not
+    published its first batch yet; the later of the two then publishes. Any
+    error is raised. The table holds a few rows per rule, so it is gathered and
+    written as one small file, numbered on from the publication before.
     """
-    try:
-        results = current_check_results(spark, output_dir, checks).collect()
-    except (AnalysisException, Py4JJavaError) as err:
-        log.info("check results not published yet: %s", str(err).splitlines()[0])
+    needed = ["row_counts", "distinct_counts"] if _unique_columns(checks) else ["row_counts"]
+    if any(latest_path(spark, os.path.join(output_dir, name)) is None for name in needed):
+        log.info("check results not published yet: counts are missing under %s", output_dir)
         return False
-    publish(spark.createDataFrame(results, RESULT_SCHEMA).coalesce(1),
-            os.path.join(output_dir, "check_results"), batch_id)
+    results = current_check_results(spark, output_dir, checks).collect()
+    root = os.path.join(output_dir, "check_results")
+    publish(spark.createDataFrame(results, RESULT_SCHEMA).coalesce(1), root,
+            max(_batch_ids(spark, root), default=-1) + 1)
     return True
 
 
@@ -230,33 +253,32 @@ def start_check_results_stream(stream: DataFrame, checks: Sequence[Check], run_d
     """Keep a rule set's check table current as rows stream in.
 
     Publishes ``row_counts``, ``distinct_counts`` and ``check_results`` under
-    ``run_dir/output``; checkpoints live under ``run_dir/checkpoints``.
+    ``run_dir/output``; checkpoints live under ``run_dir/checkpoints``. Two
+    queries count rows and distinct values; each publishes the check table
+    after each of its batches, so the slower one brings it up to date.
     """
     spark = stream.sparkSession
     out = os.path.join(run_dir, "output")
     ckpt = os.path.join(run_dir, "checkpoints")
     queries = []
     uniques = _unique_columns(checks)
-    if uniques:
-        queries.append(_foreach_batch(_distinct_value_counts(stream, uniques), os.path.join(ckpt, "distinct"),
-                                      _publisher(os.path.join(out, "distinct_counts")), "complete",
-                                      available_now))
+    turn = threading.Lock()
 
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, os.path.join(out, "row_counts"), batch_id)
-        publish_check_results(spark, out, checks, batch_id)
+    def publisher(name: str):
+        def write(batch: DataFrame, batch_id: int) -> None:
+            publish(batch, os.path.join(out, name), batch_id)
+            with turn:
+                publish_check_results(spark, out, checks)
+        return write
 
+    if uniques:
+        queries.append(_foreach_batch(_distinct_value_counts(stream, uniques), os.path.join(ckpt, "distinct"),
+                                      publisher("distinct_counts"), "complete", available_now))
     queries.append(_foreach_batch(_row_count_aggregate(stream, checks), os.path.join(ckpt, "rows"),
-                                  write_counts, "complete", available_now))
+                                  publisher("row_counts"), "complete", available_now))
     return StreamRun(queries, out)
 
 
-def last_batch_id(run: StreamRun) -> int | None:
-    """The highest micro-batch id any query of a run completed, or None."""
-    ids = [p["batchId"] for q in run.queries for p in q.recentProgress]
-    return max(ids) if ids else None
-
-
 # Grouped violations -----------------------------------------------------------------
 
 def start_grouped_violation_stream(stream: DataFrame, checks: Sequence[Check], group_cols: Sequence[Column],

@@ -198,3 +198,36 @@ def test_first_violations_bound_with_copies_and_few_buckets(spark):
     few = spark.createDataFrame([(3, "bad"), (3, "bad"), (9, "bad")], "id BIGINT, v STRING")
     got = [r["id"] for r in first_violations(few, checks, "id", k=5).orderBy("rank").collect()]
     assert got == [3, 9]
+
+
+def test_first_violations_of_rules_without_ids(spark):
+    from tablecheck import ColumnRule
+    from tablecheck.operators.checks import compile_checks
+    from tablecheck.operators.slices import first_violations
+
+    df = spark.createDataFrame([(i, "x" * (i % 3), "y") for i in range(30)], "id INT, a STRING, b STRING")
+    rules = [ColumnRule(column=c, length_check=True, data_length=2) for c in ("a", "b")]
+    got = first_violations(df, compile_checks(df, rules), "id", k=5).collect()
+    assert sorted((r["id"], r["value"]) for r in got) == sorted(
+        [(0, ""), (1, "x"), (3, ""), (4, "x"), (6, "")] + [(i, "y") for i in range(5)])
+
+
+@pytest.mark.parametrize("bound, good", [("1.5", True), ("-1e3", True), (" 7 ", True), (None, True), ("nan", False),
+                                         ("10d", False), ("1_0", False), ("", False), ("Infinity", False)])
+def test_bounds_have_one_number_grammar(spark, bound, good):
+    from tablecheck.operators.lint import lint_constraints
+    from tablecheck.rules import CONSTRAINT_SCHEMA, Constraint
+
+    table = spark.createDataFrame([(1, "s", "t", 0, "c", None, "RANGE", None, None, bound, None, True)], CONSTRAINT_SCHEMA)
+    inventory = spark.createDataFrame([("t", "c", 0, "long")], "table_name STRING, column_name STRING, position INT, type_name STRING")
+    expected = [] if good else ["bad_bound"]
+    assert [r["problem"] for r in lint_constraints(table, inventory).collect()] == expected
+    assert Constraint(column="c", kind="RANGE", min_value=bound).problems() == expected
+
+
+def test_profiles_of_a_table_without_rows(spark):
+    from tablecheck.operators.profile import approx_column_profile, length_quantiles
+
+    df = spark.createDataFrame([], "a STRING, n INT")
+    assert [tuple(r) for r in approx_column_profile(df).collect()] == [("a", 0, 0, 0.0), ("n", 0, 0, 0.0)]
+    assert [tuple(r) for r in length_quantiles(df).collect()] == [("a", 0, None, None, None)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,11 +17,10 @@ from tablecheck.operators.slices import quarantine_split, violation_counts_by
 from tablecheck.operators.validate import check_results
 from tablecheck.rules import load_rule_set
 from tablecheck.sources.parquet import stream_table
+from tablecheck.streaming import validation as streamed
 from tablecheck.streaming.validation import (
     current_check_results,
-    last_batch_id,
     latest_output,
-    publish_check_results,
     start_check_results_stream,
     start_format_count_stream,
     start_grouped_violation_stream,
@@ -75,7 +75,6 @@ def test_check_results_stream_resumes(spark, staged, tmp_path):
     _deliver(staged, base)
     second = start_check_results_stream(stream_table(spark, base, "claim"), checks, run_dir)
     second.await_all()
-    assert publish_check_results(spark, second.output_dir, checks, last_batch_id(second))
     got = current_check_results(spark, second.output_dir, checks).collect()
     expected = check_results(claim, rules).collect()
     assert [tuple(r) for r in got] == [tuple(r) for r in expected]
@@ -83,6 +82,42 @@ def test_check_results_stream_resumes(spark, staged, tmp_path):
     assert row_multiset(written) == row_multiset(expected)
 
 
+def test_slow_distinct_counts_still_reach_the_check_table(spark, staged, tmp_path, monkeypatch):
+    """Continuous mode: the query that ends last brings the published table up to date."""
+    claim, rules = _batch_inputs(spark)
+    _deliver(staged, str(tmp_path / "source"))
+    publish = streamed.publish
+
+    def slow(batch, root, batch_id):
+        if root.endswith("distinct_counts"):
+            time.sleep(8)
+        publish(batch, root, batch_id)
+
+    monkeypatch.setattr(streamed, "publish", slow)
+    stream = stream_table(spark, str(tmp_path / "source"), "claim")
+    run = start_check_results_stream(stream, compile_checks(stream, rules), str(tmp_path / "run"), available_now=False)
+    try:
+        run.process_all_available()
+    finally:
+        run.stop()
+    written = latest_output(spark, os.path.join(run.output_dir, "check_results")).collect()
+    assert row_multiset(written) == row_multiset(check_results(claim, rules).collect())
+
+
+def test_failed_publication_stops_the_stream(spark, staged, tmp_path, monkeypatch):
+    _, rules = _batch_inputs(spark)
+    _deliver(staged[:1], str(tmp_path / "source"))
+
+    def fails(*args):
+        raise OSError("no space left for the check table")
+
+    monkeypatch.setattr(streamed, "current_check_results", fails)
+    stream = stream_table(spark, str(tmp_path / "source"), "claim")
+    run = start_check_results_stream(stream, compile_checks(stream, rules), str(tmp_path / "run"))
+    with pytest.raises(Exception, match="no space left"):
+        run.await_all()
+
+
 def test_quarantine_stream_resumes_without_duplicates(spark, staged, tmp_path):
     base = str(tmp_path / "source")
     run_dir = str(tmp_path / "run")

@@ -13,6 +13,7 @@ from conftest import SF_TEST
 from tablecheck import ColumnRule, check_results, has_violation, validate_table, validation_report
 from tablecheck.operators.checks import compile_checks
 from tablecheck.operators.resolve import UnresolvedColumnsError
+from tablecheck.operators.validate import FIRST_ROWS, has_violations
 from tablecheck.plans import validation
 from tablecheck.rules import MISSING_FORBID
 
@@ -209,10 +210,28 @@ def test_intake_job_writes_findings_and_report(spark, tmp_path):
     assert report["report"].startswith("Validation failed for the following columns:\n - ")
 
 
-def test_has_violation_plan_stops_early(spark):
-    df = spark.read.parquet(f"{SF_TEST}/claim.parquet")
-    plan = has_violation(df, F.col("member_id").isNull())._jdf.queryExecution().executedPlan().toString()
-    assert "Limit" in plan
+def test_has_violation_stops_at_the_first_match(spark):
+    # A made-up table whose every split but the first fails when it is read.
+    rows = spark.range(0, 80, 1, 8).selectExpr("if(id < 10, id, raise_error('read on')) AS id")
+    assert has_violation(rows, F.col("id") == 3).first()["has_violation"] is True
+    with pytest.raises(Exception, match="read on"):
+        has_violation(rows, F.col("id") < 0)
+
+
+def test_many_probes_share_one_pass(spark):
+    df = spark.range(0, FIRST_ROWS + 50, 1, 4).selectExpr("id", "if(id = 7, null, id) AS n")
+    probes = {(1,): F.col("n").isNull(), (2,): F.col("id") == FIRST_ROWS + 40, (3,): F.col("id") < 0, (4,): F.col("n") == -1}
+    answers = has_violations(df, probes, [("probe", T.IntegerType())])
+    assert [tuple(r) for r in answers.collect()] == [(1, True), (2, True), (3, False), (4, False)]
+    assert answers._jdf.queryExecution().executedPlan().toString().count("Range (") <= 2
+
+
+def test_all_rule_sets_are_written_as_one_table(spark, tmp_path):
+    rejected = validation.run_all_validations(spark, SF_TEST, str(tmp_path))
+    assert list(rejected) == ["claim_legacy"] and "payer_code" in rejected["claim_legacy"]
+    written = spark.read.parquet(str(tmp_path / "findings"))
+    assert written.count() == validation.validate_all_rule_sets(spark, SF_TEST).count() > 0
+    assert spark.read.parquet(str(tmp_path / "rejected")).first()["rule_set"] == "claim_legacy"
 
 
 def test_command_line_validate(spark, tmp_path):
