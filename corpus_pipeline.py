@@ -9,13 +9,12 @@ the session's shared checkpoint folder.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.decontamination import find_benchmark_passages
-from tablecheck.llm.graph import shared_folder
+from tablecheck.llm.graph import stored
 from tablecheck.llm.language_id import fit_languages, identify_languages
 from tablecheck.llm.near_duplicates import near_duplicates
 from tablecheck.llm.packing import pack_documents
@@ -30,10 +29,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one of the documents that share 80 % of their five-word shingles.
 
-    Documents without words have no duplicates, and all stay.
+    Documents without words have no duplicates, and all stay. The numbers that
+    tell rows apart are stored with them: they follow the partitions of a read,
+    which change when executors come or go.
     """
-    rows = docs.select(F.struct("*").alias("row"), "text", F.monotonically_increasing_id().alias("number"))
-    kept = near_duplicates(rows, id_column="number").where("kept").select(F.col("doc_id").alias("number"))
+    rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
+    kept = near_duplicates(rows.select("number", "row.text"), id_column="number").where("kept").select(F.col("doc_id").alias("number"))
     return rows.join(kept, "number", "left_semi").select("row.*")
 
 
@@ -69,9 +70,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents table of a folder."""
-    shared = f"{shared_folder(spark)}/corpus-{uuid.uuid4()}"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{shared}/{name}")
-        docs = spark.read.parquet(f"{shared}/{name}")
+        docs = stored(stage(spark, docs, folder), name)
     return docs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,14 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table of its own in the shared folder, and read back."""
+    spark = df.sparkSession
+    table = f"{shared_folder(spark)}/{name}-{uuid.uuid4()}"
+    df.write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node, ``component``, of every node of ``edges`` (``a``, ``b``: long).
 
