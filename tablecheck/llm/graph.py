@@ -49,11 +49,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     collected, so a node may have any number of links.
     """
     edges = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while not _is_settled(edges):
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
         least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-        large = both.join(least, "node").where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.join(least, "node").where("other > node").select(F.col("other").alias("a"), F.col("least").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("least"))
         small = large.join(least, "a")
         edges = saved(
@@ -62,9 +61,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("a != b")
             .distinct()
         )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     roots = edges.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every node has one link to a smaller one at most, and that one has none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    ends = ends.union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1").isEmpty()

@@ -137,8 +137,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     sets = candidate_sets(docs, traits, shingle_words, text_column)
 
     first = members.select("band", "key", F.col("is").alias("a")).join(hubs, ["band", "key"]).where(f"a.node != b.node and {alike(similarity)}")
-    links = saved(confirmed(distinct_pairs(first), sets, similarity))
-    found = connected_components(links)
+    found = connected_components(confirmed(distinct_pairs(first), sets, similarity))
 
     labels = members.select("band", "key", "is", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = hubs.select("band", "key", F.col("b.node").alias("node")).join(found, "node", "left").select("band", "key", F.coalesce("component", "node").alias("main"))
@@ -147,7 +146,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     pairs = outside.join(labels.alias("y"), F.expr("x.band = y.band and x.key = y.key and x.component != y.component and (y.component = y.main or x.node > y.node)"))
     second = distinct_pairs(pairs.select("x.band", F.col("x.is").alias("a"), F.col("y.is").alias("b")).where(f"{alike(similarity)} and forall(slice(zip_with(a.bands, b.bands, (i, j) -> i != j), 1, band), other -> other)"))
     if not second.isEmpty():
-        found = connected_components(links.union(confirmed(second, sets, similarity)))
+        found = connected_components(found.toDF("a", "b").union(confirmed(second, sets, similarity)))
 
     ids = features.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     ids = ids.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
