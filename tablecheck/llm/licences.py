@@ -5,6 +5,9 @@ each paragraph a chance for every licence family and for "none". It is trained
 on variants of the notices below, against paragraphs of ordinary text. A family
 needs the calibrated chance, and a good part of one of its notices in the
 paragraph; a paragraph that reads like a licence without that is ``unknown``.
+
+A paragraph is a line, or all lines that a wrapped notice runs over, to the end of
+its last sentence.
 """
 
 from __future__ import annotations
@@ -21,10 +24,12 @@ NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
         "Use of this source code is governed by a BSD-style license",
         "Released under the BSD 3-Clause License.",
         "SPDX-License-Identifier: BSD-3-Clause",
@@ -37,11 +42,14 @@ NOTICES = {
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details",
+        "You should have received a copy of the GNU General Public License along with this program",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
         "SPDX-License-Identifier: MIT",
     ],
 }
@@ -52,6 +60,8 @@ BUCKETS = 1 << 18
 ORDINARY_PARAGRAPHS = 2_000
 CERTAIN = 0.5
 CONFIRMED = 0.6
+#: Words from one known pair of a wrapped notice to the next, at most: room for a changed word or a comment mark.
+NEAR = 4
 
 
 def _grams(words: Words, paragraph: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -75,6 +85,7 @@ class LicenceModel:
 
     def __init__(self, ordinary: list[str], steps: int = 150):
         random = np.random.default_rng(1)
+        short = [" ".join(t.split()[: random.integers(1, 20)]) for t in ordinary]
         texts, labels = [], []
         for label, notices in enumerate([*NOTICES.values(), OTHER_NOTICES]):
             for notice in notices:
@@ -84,6 +95,7 @@ class LicenceModel:
                     before, after = (random.choice(ordinary or [""]).split()[: random.choice([0, 0, 10, 50])] for _ in range(2))
                     texts.append(" ".join([*before, *own, *after]))
                     labels.append(label + 1)
+        ordinary = [*ordinary, *short]
         texts += ordinary
         labels += [0] * len(ordinary)
         words = Words(pa.array(texts, pa.string()), ALNUM_LOWER)
@@ -112,6 +124,35 @@ class LicenceModel:
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
+    def _wrapped(self, words: Words, line: np.ndarray) -> list[tuple[int, int]]:
+        """First and last word of each notice that runs over several lines, none of them blank."""
+        starts, codes = words.windows(2)
+        codes = (codes % np.uint64(BUCKETS)).astype(np.int64)
+        used = np.isin(codes, np.concatenate([own for _, own in self.templates])) & (line[starts + 1] - line[starts] <= 1)
+        starts, codes = starts[used], codes[used]
+        blank = np.cumsum(np.append(False, (np.diff(line) > 1) | (np.diff(words.row) > 0)))
+        found = []
+        for _, own in self.templates:
+            hit = np.isin(codes, own)
+            at, pair = starts[hit], np.searchsorted(own, codes[hit])
+            if not len(at):
+                continue
+            run = np.cumsum(np.append(False, (np.diff(at) > NEAR) | (np.diff(blank[at]) > 0)))
+            held = np.bincount(np.unique(run * len(own) + pair) // len(own))
+            first, last = np.searchsorted(run, np.arange(len(held))), np.searchsorted(run, np.arange(len(held)), side="right") - 1
+            for k in np.flatnonzero((held >= CONFIRMED * len(own)) & (line[at[first]] < line[at[last] + 1])):
+                part = slice(first[k], last[k] + 1)
+                across = line[at[part]] < line[at[part] + 1]
+                on_line = np.unique(np.stack([line[at[part]], pair[part]])[:, ~across], axis=1)[0]
+                if across.any() or np.unique(on_line, return_counts=True)[1].max() < CONFIRMED * len(own):
+                    end = at[last[k]] + 1
+                    while (after := int(np.searchsorted(line, line[end], side="right"))) < len(line) and blank[after] == blank[end]:
+                        if set(words.data[words.end[after - 1] : words.start[after]].tobytes().split(b"\n")[0]) & set(b".:!?"):
+                            break
+                        end = after
+                    found.append((at[first[k]], end))
+        return found
+
     def scan(self, texts: pa.Array) -> list:
         """The licence paragraphs of each text: number of the paragraph, family, chance."""
         out: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -119,7 +160,10 @@ class LicenceModel:
         if len(words.code):
             lines = np.flatnonzero(words.data == 0x0A)
             breaks = np.searchsorted(lines, words.start)
-            paragraph = np.cumsum(np.append(False, (np.diff(breaks) > 0) | (np.diff(words.row) > 0)))
+            begins = np.append(False, (np.diff(breaks) > 0) | (np.diff(words.row) > 0))
+            for a, b in self._wrapped(words, breaks):
+                begins[a + 1 : b + 1] = False
+            paragraph = np.cumsum(begins)
             grams = _grams(words, paragraph)
             row, bucket = (np.concatenate(x) for x in zip(*grams, strict=True))
             at = np.minimum(np.searchsorted(self.known, bucket), len(self.known) - 1)

@@ -1,3 +1,5 @@
+from textwrap import wrap
+
 from tablecheck.llm.licences import NOTICES, find_licences, fit_licences
 
 
@@ -17,5 +19,21 @@ def test_families_paragraphs_and_unknown(documents):
     assert not any(found[i] for i, _ in plain)
 
 
+def test_notices_over_several_lines(documents):
+    prose = "This line is about the version of a work that people use under the trees."
+    plain = [(1000 + i, f"{prose} Number {i} has words of its own and the usual ones.") for i in range(100)]
+    notices = [(family, notice) for family, own in NOTICES.items() for notice in own if len(notice) > 75]
+    texts = {(k, width, mark): f"{prose}\n{mark}\n" + "\n".join(mark + line for line in wrap(notice, width)) + f".\n{prose}\n{prose}" for k, (_, notice) in enumerate(notices) for width in (30, 72, 80) for mark in ("", " * ", "# ")}
+    header = """/* This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */"""
+    docs = documents([*enumerate([*texts.values(), header]), *plain])
+    found = {r.row.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in find_licences(docs, fit_licences(docs)).collect()}
+    assert {key: found[i] for i, key in enumerate(texts)} == {key: [(2, notices[key[0]][0])] for key in texts}
+    assert found[len(texts)] == [(0, "gpl")]
+
+
 def test_empty_table(documents):
     assert find_licences(documents([]), fit_licences(documents([]))).collect() == []
