@@ -39,9 +39,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a ten-word passage of the benchmark."""
+    """Drop documents that hold a ten-word passage of the benchmark, also with a few words changed."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_benchmark_passages(docs, benchmark).where("size(hits) = 0").select("row.*")
+    return find_benchmark_passages(docs, benchmark).where("size(hits) = 0 and size(near_hits) = 0").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

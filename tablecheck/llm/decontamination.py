@@ -6,6 +6,11 @@ A benchmark window is looked up from its rarest word in the segment: the
 positions of its other words, less their offsets, are intersected with those of
 the rarest one. A window of which the segment lacks a word is done at once.
 
+Passages with words changed, added or left out are found by proximity: all but
+``CHANGED`` words of a window must stand within ``GAP`` words of their places. One
+of the window's ``CHANGED + 1`` rarest words is then among them, so only the
+positions of these are looked at.
+
 Benchmarks are small beside a corpus, so their windows travel to the segments.
 They go in blocks of bounded size; a larger benchmark takes more blocks, each a
 further step in the same pass over the documents.
@@ -24,6 +29,9 @@ from tablecheck.llm.texts import ALNUM_LOWER, Words, covered, with_text_columns
 
 #: Benchmark windows sent to the tasks at once, about 10 words of 8 bytes each.
 BLOCK_WINDOWS = 200_000
+#: Words of a window that a near match may lack, and how far the others may be from their places.
+CHANGED = 2
+GAP = 1
 
 
 def item_windows(benchmark: DataFrame, size: int, id_column: str, text_column: str) -> DataFrame:
@@ -55,8 +63,8 @@ class Phrases:
         self.terms = np.full(codes.shape, -1)
         self.terms[self.inside] = which
 
-    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """All occurrences in a segment: window number, position of its first word."""
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All occurrences in a segment: window number, position of its first word; and the words of near matches."""
         at = np.minimum(np.searchsorted(self.vocabulary, words.code), len(self.vocabulary) - 1)
         known = np.flatnonzero(self.vocabulary[at] == words.code)
         term = np.full(len(words.code), -2)
@@ -64,6 +72,7 @@ class Phrases:
         postings = known[np.argsort(term[known], kind="stable")]
         count = np.bincount(term[known], minlength=len(self.vocabulary))
         begin = np.cumsum(count) - count
+        near = self._near(words, term, postings, begin, count)
         often = np.where(self.inside, count[self.terms], len(words.code) + 1)
         live = np.flatnonzero(often.min(axis=1))
         pivot = often[live].argmin(axis=1)
@@ -79,11 +88,54 @@ class Phrases:
             place = np.minimum(start + k, len(term) - 1)
             same = ~self.inside[window, k] | (term[place] == self.terms[window, k])
             window, start = window[same], start[same]
-        return window, start
+        return window, start, near
+
+    def _near(self, words: Words, term: np.ndarray, postings: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Positions of the words of all near matches of windows of full size."""
+        size = self.terms.shape[1]
+        room = size + 3 * GAP  # between texts, so that no match runs from one into the next
+        place = np.arange(len(term)) + room * (words.row + 1)
+        text = np.full(len(term) + room * (len(words.first) + 1), -2)
+        text[place] = term
+        full = np.flatnonzero(self.inside.all(axis=1)) if size > CHANGED else np.zeros(0, np.int64)
+        order = np.argsort(count[self.terms[full]], axis=1, kind="stable")
+        live = count[self.terms[full, order[:, CHANGED]]] > 0 if len(full) else full > 0
+        full, order = full[live], order[live]
+
+        def fitting(row: np.ndarray, start: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+            missing = np.zeros(len(row), np.int64)
+            for nth in range(size):
+                k = order[row, nth]
+                wanted, at = self.terms[full[row], k], start + k
+                there = text[at] == wanted
+                for step in range(1, gap + 1):
+                    there |= (text[at - step] == wanted) | (text[at + step] == wanted)
+                missing += ~there
+                keep = missing <= CHANGED
+                row, start, missing = row[keep], start[keep], missing[keep]
+            return row, start
+
+        found = []
+        for nth in range(CHANGED + 1 if len(full) else 0):
+            k = order[:, nth]
+            rare = self.terms[full, k]
+            row = np.repeat(np.arange(len(full)), count[rare])
+            within = np.arange(len(row)) - np.repeat(np.cumsum(count[rare]) - count[rare], count[rare])
+            start = place[postings[np.repeat(begin[rare], count[rare]) + within]] - k[row]
+            row, start = fitting(row, start, 2 * GAP)
+            for step in range(-GAP, GAP + 1):
+                found.append(fitting(row, start + step, GAP))
+        hit = np.zeros(len(text), bool)
+        for row, start in found:
+            for k in range(size):
+                for step in range(-GAP, GAP + 1):
+                    at = start + k + step
+                    hit[at[text[at] == self.terms[full[row], k]]] = True
+        return np.flatnonzero(hit[place])
 
 
 def _add_hits(docs: DataFrame, phrases: Phrases) -> DataFrame:
-    """Merge the hits of one block of windows into ``hits`` (word numbers) and ``items``."""
+    """Merge the hits of one block of windows into ``hits``, ``near_hits`` (word numbers) and ``items``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tablecheck.llm.texts import pieces
@@ -91,16 +143,18 @@ def _add_hits(docs: DataFrame, phrases: Phrases) -> DataFrame:
         for batch in batches:
             for part, texts in pieces(batch, batch["text"]):
                 words = Words(texts, ALNUM_LOWER)
-                window, start = phrases.find(words)
+                window, start, near = phrases.find(words)
                 hit = np.flatnonzero(covered(start, phrases.lengths[window], len(words.code)))
                 row = words.row[hit]
-                hits, items = part["hits"].to_pylist(), part["items"].to_pylist()
+                hits, near_hits, items = part["hits"].to_pylist(), part["near_hits"].to_pylist(), part["items"].to_pylist()
+                for i in np.unique(words.row[near]):
+                    near_hits[i] = sorted({*near_hits[i], *(near[words.row[near] == i] - words.first[i]).tolist()})
                 for i in np.unique(row):
                     hits[i] = sorted({*hits[i], *(hit[row == i] - words.first[i]).tolist()})
                     own = phrases.items[np.unique(window[words.row[start] == i])]
                     items[i] = sorted({*items[i], *(x for x in own if x is not None)})
-                columns = [part["row"], part["text"], pa.array(np.diff(words.first)), pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, ["row", "text", "n_words", "hits", "items"])
+                columns = [part["row"], part["text"], pa.array(np.diff(words.first)), pa.array(hits, pa.list_(pa.int64())), pa.array(near_hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
+                yield pa.RecordBatch.from_arrays(columns, ["row", "text", "n_words", "hits", "near_hits", "items"])
 
     return docs.mapInArrow(run, docs.schema)
 
@@ -112,13 +166,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, size: int = 1
     lower case. An item with fewer words than ``size``, but at least one, is
     looked for as a whole. One row per document: ``row`` (its columns),
     ``n_words``, ``hits`` (numbers of its words, from 0, that lie in any
-    occurrence) and ``items`` (ids, as text, of the items with an occurrence,
-    sorted). A null or wordless text has no words and no hits; items without
+    occurrence), ``near_hits`` (numbers of its words in any run that differs in at
+    most ``CHANGED`` words, the others within ``GAP`` words of their places; none
+    for items shorter than ``size``) and ``items`` (ids, as text, of the items with
+    an occurrence, sorted). A null or wordless text has no words and no hits; items without
     words match nothing, and a null item id is not listed.
     """
     found = docs.select(F.struct("*").alias("row"), F.col(f"`{text_column}`").cast("string").alias("text"))
     empty = F.array().cast("array<long>")
-    found = found.select("row", "text", F.lit(0).cast("long").alias("n_words"), empty.alias("hits"), F.array().cast("array<string>").alias("items"))
+    found = found.select("row", "text", F.lit(0).cast("long").alias("n_words"), empty.alias("hits"), empty.alias("near_hits"), F.array().cast("array<string>").alias("items"))
     block: list = []
     none = True
     for window in item_windows(benchmark, size, item_column, item_text_column).toLocalIterator():

@@ -32,3 +32,12 @@ def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_changed_benchmark_passages_go(spark, documents, tmp_path):
+    passage = [f"w{i}" for i in range(40)]
+    spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    changed = " ".join("other" if i % 6 == 3 else w for i, w in enumerate(passage))
+    docs = documents([(1, changed), (2, " ".join(passage)), (3, "text of its own"), (4, None)])
+    kept = corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [3, 4]

@@ -22,6 +22,18 @@ def brute_force(text, items, size):
     return len(own), sorted(hits), sorted(found)
 
 
+def near_words(text, items, size):
+    """The words of near matches: at most 2 of a run's words missing, the others at most 1 word from their places."""
+    own, found = words(text), set()
+    runs = {tuple(other[j : j + size]) for _, passage in items for other in [words(passage)] for j in range(len(other) - size + 1)}
+    for run in runs:
+        for start in range(-size, len(own) + 1):
+            places = [[p for p in range(start + k - 1, start + k + 2) if 0 <= p < len(own) and own[p] == word] for k, word in enumerate(run)]
+            if sum(not p for p in places) <= 2:
+                found.update(*places)
+    return sorted(found)
+
+
 def test_hits_equal_brute_force(spark, documents, monkeypatch):
     random.seed(2)
     vocabulary = ["the", "of", "é1", "x"] + [f"w{i}" for i in range(30)]
@@ -40,6 +52,17 @@ def test_hits_equal_brute_force(spark, documents, monkeypatch):
         assert len(found) == len(texts)
         for row in found:
             assert (row.n_words, row.hits, row["items"]) == brute_force(texts[row.row.doc_id], items, 10)
+            assert row.near_hits == near_words(texts[row.row.doc_id], items, 10)
+
+
+def test_changed_passages(spark, documents):
+    passage = [f"w{i}" for i in range(40)]
+    changed = [f"other{i}" if i % 6 == 3 else w for i, w in enumerate(passage)]
+    longer = [v for i, w in enumerate(passage) for v in ([w, "more"] if i % 8 == 5 else [w])]
+    shorter = [w for i, w in enumerate(passage) if i % 8 != 5]
+    docs = documents(enumerate(" ".join(text) for text in (changed, longer, shorter, passage[::3], passage[::-1])))
+    found = find_benchmark_passages(docs, spark.createDataFrame([(1, " ".join(passage))], "item_id long, text string")).collect()
+    assert {r.row.doc_id: (len(r.hits) > 0, len(r.near_hits) > 0) for r in found} == {0: (False, True), 1: (False, True), 2: (False, True), 3: (False, False), 4: (False, False)}
 
 
 def test_empty_tables(spark, documents):
