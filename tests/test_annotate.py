@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF_TEST
+from comparing import SF_TEST
 from tablecheck import Constraint, annotate_constraints
 from tablecheck.operators.annotate import ConstraintError
 from tablecheck.plans import annotation

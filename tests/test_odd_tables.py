@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import DATA_DIR, row_multiset
+from comparing import DATA_DIR, row_multiset
 from tablecheck.operators.annotate import ConstraintError
 from tablecheck.plans import annotation, profiling
 from tablecheck.plans.sql import oracle_queries

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF_TEST
+from comparing import SF_TEST
 from tablecheck import ColumnRule, Constraint, annotate_constraints, check_results, has_violation
 from tablecheck.functions.text import is_missing
 from tablecheck.operators.files import check_file_format, detect_file_format

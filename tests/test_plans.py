@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import SF_TEST
+from comparing import SF_TEST
 from tablecheck.operators.duplicates import repeated_rows
 from tablecheck.plans import profiling, validation
 

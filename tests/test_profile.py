@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF_TEST
+from comparing import SF_TEST
 from tablecheck.operators.duplicates import minimal_unique_column_sets
 from tablecheck.plans import profiling, validation
 

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import types as T
 
-from conftest import SF_TEST
+from comparing import SF_TEST
 from tablecheck import ColumnRule, check_results
 from tablecheck.plans import validation
 

@@ -10,7 +10,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import SF_TEST, row_multiset
+from comparing import SF_TEST, row_multiset
 from tablecheck.functions.dates import utc_day
 from tablecheck.operators.checks import compile_checks, row_level_checks
 from tablecheck.operators.slices import quarantine_split, violation_counts_by

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import SF_TEST
+from comparing import SF_TEST
 from tablecheck import ColumnRule, check_results, has_violation, validate_table, validation_report
 from tablecheck.operators.checks import compile_checks
 from tablecheck.operators.resolve import UnresolvedColumnsError
