@@ -12,11 +12,12 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablecheck.functions.sqltext import sql_identifier
+from tablecheck.functions.unicode import compared
 
 # Rows in which a repeat is looked for before all rows are searched.
 SLICE_ROWS = 2_000
@@ -221,3 +222,22 @@ def minimal_unique_column_sets(df: DataFrame, max_size: int = 3) -> DataFrame:
     out = [(list(s), len(s)) for s in unique]
     return spark.createDataFrame(out, T.StructType([
         T.StructField("columns", T.ArrayType(T.StringType())), T.StructField("size", T.IntegerType())]))
+
+
+def hidden_duplicates(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Stored values that differ only in case, spacing or the encoding of accents.
+
+    One row per column and stored value that has such a twin: ``column_name``,
+    ``value``, ``rows`` and ``first_value``, the smallest value of its group. Nulls
+    and texts of nothing but white space are left out, and so is a value
+    that repeats in one spelling only. Rows are counted per stored value first, so
+    that the comparison form is made, and shuffled as a digest, once for each.
+    """
+    items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
+    values = (df.select(F.inline(items)).where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    keyed = values.withColumn("_key", compared(F.col("value"))).where(F.col("_key") != "")
+    group = Window.partitionBy("column_name", F.unhex(F.sha2("_key", 256)))
+    return (keyed.select("column_name", "value", "rows", F.min("value").over(group).alias("first_value"),
+                         F.count(F.lit(1)).over(group).alias("_spellings"))
+            .where(F.col("_spellings") > 1).drop("_spellings"))

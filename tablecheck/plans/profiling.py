@@ -9,10 +9,12 @@ keys, and the problems of the rule tables themselves. Each job takes
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecheck.operators.duplicates import (
     conflicting_versions,
     duplicate_values,
+    hidden_duplicates,
     minimal_unique_column_sets,
     repeated_rows,
 )
@@ -24,6 +26,8 @@ from tablecheck.operators.lint import (
     type_drift,
 )
 from tablecheck.operators import profile as P
+from tablecheck.operators.drift import shape_drift, type_consistency
+from tablecheck.operators.resolve import resolve_name
 from tablecheck.sources.parquet import read_config_table, read_table, read_tables
 
 # The raw tables a claims system exports for validation.
@@ -179,3 +183,31 @@ def rule_set_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column of the raw tables: which rule sets check it, to find gaps."""
     rules = read_config_table(spark, base_dir, "column_rule")
     return rule_coverage(rules, _inventory(spark, base_dir, RAW_TABLES))
+
+
+def hidden_duplicates_unique_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values of columns meant to be unique that differ only in case, spacing or accent encoding.
+
+    The unique check compares values as stored, so it misses these. Looks at every
+    text column that any rule checks for uniqueness.
+    """
+    rules = read_config_table(spark, base_dir, "column_rule").where("unique_check")
+    wanted: dict[str, set[str]] = {}
+    for rule in rules.select("target_table", "column_name").distinct().collect():
+        wanted.setdefault(rule.target_table, set()).add(rule.column_name)
+    parts = [spark.createDataFrame([], "target_table STRING, column_name STRING, value STRING, rows BIGINT, first_value STRING")]
+    for name, df in read_tables(spark, base_dir, sorted(wanted)).items():
+        texts = {resolve_name(df.columns, c) for c in wanted[name]} & set(P.text_columns(df))
+        if texts:
+            parts.append(hidden_duplicates(df, sorted(texts)).select(F.lit(name).alias("target_table"), "*"))
+    return _union(parts)
+
+
+def shape_drift_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per nightly load and coded claim column: how far its value shapes are from all loads before it."""
+    return shape_drift(_claim(spark, base_dir), CODED_CLAIM_COLUMNS, "load_date")
+
+
+def cross_table_type_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of several raw tables whose types or value shapes differ, before joins on them lose rows."""
+    return type_consistency(read_tables(spark, base_dir, RAW_TABLES))

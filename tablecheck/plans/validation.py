@@ -315,7 +315,8 @@ def validate_customer_slice(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Row-level views -----------------------------------------------------------------
 
-def _claim_row_checks(spark: SparkSession, base_dir: str, include_null: bool = True):
+def claim_row_checks(spark: SparkSession, base_dir: str, include_null: bool = True):
+    """The claim table and the row-level checks of rule set claim_intake."""
     df, rules, target = _rule_set_input(spark, base_dir, "claim_intake")
     checks = compile_checks(df, rules, table=target)
     return df, row_level_checks(checks, include_null=include_null)
@@ -323,32 +324,32 @@ def _claim_row_checks(spark: SparkSession, base_dir: str, include_null: bool = T
 
 def validate_by_load_date(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per nightly load and row-level check: rows and rows breaking it."""
-    df, checks = _claim_row_checks(spark, base_dir)
+    df, checks = claim_row_checks(spark, base_dir)
     return violation_counts_by(df, checks, ["load_date"])
 
 
 def violations_by_provider(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per provider code as stored and row-level check: rows and violations."""
-    df, checks = _claim_row_checks(spark, base_dir)
+    df, checks = claim_row_checks(spark, base_dir)
     return violation_counts_by(df, checks, ["provider_code"])
 
 
 def quarantine_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantined claim rows with the length/date/range/Boolean checks they break."""
-    df, checks = _claim_row_checks(spark, base_dir, include_null=False)
+    df, checks = claim_row_checks(spark, base_dir, include_null=False)
     _, quarantined = quarantine_split(df, checks)
     return quarantined.select("claim_id", "failed_checks")
 
 
 def run_claim_quarantine(spark: SparkSession, base_dir: str, out_dir: str) -> None:
     """Write clean claim rows and quarantined rows with reasons."""
-    df, checks = _claim_row_checks(spark, base_dir, include_null=False)
+    df, checks = claim_row_checks(spark, base_dir, include_null=False)
     write_quarantine(df, checks, f"{out_dir}/clean", f"{out_dir}/quarantine")
 
 
 def first_violations_per_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five lowest claim_ids breaking each row-level check, with the value."""
-    df, checks = _claim_row_checks(spark, base_dir, include_null=False)
+    df, checks = claim_row_checks(spark, base_dir, include_null=False)
     return first_violations(df, checks, "claim_id", k=5)
 
 
@@ -361,7 +362,7 @@ def has_violation_claim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def has_violation_all_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per row-level claim_intake check: does any row break it?"""
-    df, checks = _claim_row_checks(spark, base_dir)
+    df, checks = claim_row_checks(spark, base_dir)
     probes = {(c.rule_id, c.check_index, c.check_name): c.predicate for c in checks}
     return has_violations(df, probes, [("rule_id", T.LongType()), ("check_index", T.IntegerType()),
                                        ("check_name", T.StringType())])
