@@ -40,6 +40,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+#: Rows of one long each that are sent to every task, some 40 MB; more are shuffled.
+BROADCAST_ROWS = 2_000_000
+
+
+def sent_if_small(ids: DataFrame) -> DataFrame:
+    """A saved table of ids, marked for broadcast if it is small enough."""
+    return F.broadcast(ids) if ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else ids
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node, ``component``, of every node of ``edges`` (``a``, ``b``: long).
 

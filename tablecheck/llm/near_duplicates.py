@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.graph import connected_components, saved
+from tablecheck.llm.graph import connected_components, saved, sent_if_small
 from tablecheck.llm.texts import LOWER, Words, mixed, with_text_columns
 
 ROWS = 4
@@ -134,10 +134,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     traits = saved(traits.select("node", "near", F.struct("node", "size", "samples", "sketch", "bands").alias("is")))
     members = members.join(traits, "node")
     hubs = members.groupBy("band", "key").agg(F.max_by(F.col("is"), F.struct("near", "node")).alias("b"))
-    sets = candidate_sets(docs, traits, shingle_words, text_column)
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return confirmed(pairs, candidate_sets(docs, pairs, shingle_words, text_column), similarity)
 
     first = members.select("band", "key", F.col("is").alias("a")).join(hubs, ["band", "key"]).where(f"a.node != b.node and {alike(similarity)}")
-    found = connected_components(confirmed(distinct_pairs(first), sets, similarity))
+    found = connected_components(linked(distinct_pairs(first)))
 
     labels = members.select("band", "key", "is", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     main = hubs.select("band", "key", F.col("b.node").alias("node")).join(found, "node", "left").select("band", "key", F.coalesce("component", "node").alias("main"))
@@ -146,7 +148,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     pairs = outside.join(labels.alias("y"), F.expr("x.band = y.band and x.key = y.key and x.component != y.component and (y.component = y.main or x.node > y.node)"))
     second = distinct_pairs(pairs.select("x.band", F.col("x.is").alias("a"), F.col("y.is").alias("b")).where(f"{alike(similarity)} and forall(slice(zip_with(a.bands, b.bands, (i, j) -> i != j), 1, band), other -> other)"))
     if not second.isEmpty():
-        found = connected_components(found.toDF("a", "b").union(confirmed(second, sets, similarity)))
+        found = connected_components(found.toDF("a", "b").union(linked(second)))
 
     ids = features.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     ids = ids.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -162,8 +164,8 @@ def distinct_pairs(pairs: DataFrame) -> DataFrame:
     return saved(pairs.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b")).distinct())
 
 
-def candidate_sets(docs: DataFrame, wanted: DataFrame, size: int, text_column: str) -> DataFrame:
-    """The whole shingle sets of the classes that ``wanted`` names."""
+def candidate_sets(docs: DataFrame, pairs: DataFrame, size: int, text_column: str) -> DataFrame:
+    """The whole shingle sets of the classes in ``pairs`` (``a``, ``b``)."""
 
     def sets(batch: pa.Array) -> list:
         shingles, counts = shingle_sets(batch, size)
@@ -171,14 +173,15 @@ def candidate_sets(docs: DataFrame, wanted: DataFrame, size: int, text_column: s
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(shingles.view(np.int64)))]
 
     coded = with_text_columns(docs, lambda texts: [set_codes(*shingle_sets(texts, size))], "node long", text_column, [text_column])
-    texts = coded.where("node is not null").select("node", F.col(f"row.`{text_column}`").alias("text"))
-    texts = texts.dropDuplicates(["node"]).join(wanted.select("node"), "node", "left_semi")
+    wanted = sent_if_small(saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
+    texts = coded.select("node", F.col(f"row.`{text_column}`").alias("text")).join(wanted, "node", "left_semi").dropDuplicates(["node"])
     return saved(with_text_columns(texts, sets, "shingles array<long>", "text", ["node"]).select("row.node", "shingles"))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs of classes (``a``, ``b``) whose whole shingle sets are that similar."""
-    both = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
+    first = sets.toDF("a", "first").join(sent_if_small(pairs), "a")
+    both = first.join(sets.toDF("b", "second").join(sent_if_small(pairs.select("b").distinct()), "b"), "b")
     common = F.size(F.array_intersect("first", "second"))
     return both.where(100 * common >= round(100 * similarity) * (F.size("first") + F.size("second") - common)).select("a", "b")
 
