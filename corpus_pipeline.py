@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.decontamination import find_benchmark_passages
-from tablecheck.llm.graph import stored
+from tablecheck.llm.graph import saved, sent_if_small, stored
 from tablecheck.llm.language_id import fit_languages, identify_languages
 from tablecheck.llm.near_duplicates import near_duplicates
 from tablecheck.llm.packing import pack_documents
@@ -34,8 +34,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     which change when executors come or go.
     """
     rows = stored(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered")
-    kept = near_duplicates(rows.select("number", "row.text"), id_column="number").where("kept").select(F.col("doc_id").alias("number"))
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    copies = near_duplicates(rows.select("number", "row.text"), id_column="number").where("not kept").select(F.col("doc_id").alias("number"))
+    return rows.join(sent_if_small(saved(copies)), "number", "left_anti").select("row.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
