@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text handled at once; arrays of a piece take about 40 times this.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 SPACES = (0x20, *range(0x09, 0x0E))
 
 
@@ -132,6 +132,9 @@ def pieces(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBa
         end = max(at + 1, int(np.searchsorted(sizes, before + PIECE_BYTES, side="right")))
         yield batch.slice(at, end - at), texts.slice(at, end - at)
         at = end
+    # Workers live on after their task; what they no longer use goes back to the executor's machine.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_text_columns(df: DataFrame, function: Callable[[pa.Array], list], fields: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:

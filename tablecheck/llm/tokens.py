@@ -12,7 +12,7 @@ import pyarrow as pa
 from tablecheck.llm.texts import LOWER, Words
 
 #: Distinct words whose ids a worker keeps before it starts afresh.
-CACHE_WORDS = 4_000_000
+CACHE_WORDS = 1_000_000
 _ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 #: An apostrophe may begin a contraction, which belongs to the word before it.
 _PUNCTUATION = np.array([32 < b < 127 and not chr(b).isalnum() and b != 0x27 for b in range(256)])
