@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecheck.llm.graph import connected_components, saved, sent_if_small
-from tablecheck.llm.near_duplicates import distinct_pairs, shingle_sets
+from tablecheck.llm.near_duplicates import shingle_sets
 from tablecheck.llm.texts import mixed, pieces, with_text_columns
 
-GROUPS = 64
+GROUPS = 256
 #: Shingles whose frequencies are counted as one; together they order all shingles.
 FREQUENCIES = 1 << 16
 #: Points of a block in one tree; two parts of a larger block are joined at a time.
@@ -75,8 +75,14 @@ def set_columns(texts: pa.Array, shingle_words: int, percent: int, places: np.nd
     needed = np.where(size > 0, size + (-percent * size) // 100 + 1, 0)
     rarest = rarity[order][nth < needed[row]]
     group = (mixed(shingles) % np.uint64(GROUPS)).astype(np.int64)
-    points = np.bincount(row * GROUPS + group, minlength=len(size) * GROUPS).astype(np.int32)
-    return [size, *codes, lists(rarest.view(np.int64), needed), lists(points, np.full(len(size), GROUPS))]
+    counts = np.minimum(np.bincount(row * GROUPS + group, minlength=len(size) * GROUPS), 255).astype(np.uint8)
+    return [size, *codes, lists(rarest.view(np.int64), needed), pa.array([counts[at : at + GROUPS].tobytes() for at in range(0, len(counts), GROUPS)], pa.binary())]
+
+
+def count_points(counts: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """Points of sets from their stored bytes; shingles beyond 255 in any group count as one group more."""
+    groups = np.frombuffer(b"".join(counts.to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
+    return np.column_stack([groups, sizes - groups.sum(axis=1)])
 
 
 def spread_out(points: np.ndarray, members: np.ndarray) -> np.ndarray:
@@ -108,8 +114,8 @@ class CountTree:
             same = component[::2] == component[1::2]
             self.levels.append((np.maximum(high[::2], high[1::2]), np.minimum(least[::2], least[1::2]), np.where(same, component[::2], -1)))
 
-    def close_pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of points in different components whose counts allow for that similarity."""
+    def close_pairs(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs of points in different components whose counts allow for that similarity; and how near they are."""
         waiting = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while waiting:
             level, a, b = waiting.pop()
@@ -123,19 +129,29 @@ class CountTree:
             near = (100 + percent) * common >= percent * (least[a] + least[b])
             a, b = a[near], b[near]
             if not level:
-                yield self.order[a], self.order[b]
+                yield self.order[a], self.order[b], common[near] / (least[a] + least[b])
             elif len(a):
                 below = [(2 * a + i, 2 * b + j) for i in (0, 1) for j in (0, 1)]
                 a, b = (np.concatenate(side) for side in zip(*below, strict=True))
                 waiting.append((level - 1, a[a <= b], b[a <= b]))
 
 
-def pairs_still_apart(members: DataFrame, percent: int) -> DataFrame:
+def nearest_partners(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point in any of the pairs, the nearest one that it is paired with."""
+    a, b, near = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([near, near])
+    order = np.lexsort((b, -near, a))
+    first = order[np.diff(a[order], prepend=-1) > 0]
+    return a[first], b[first]
+
+
+def pairs_still_apart(members: DataFrame, traits: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs (``a``, ``b``) within each ``block`` that may be similar and are in different components.
 
-    ``members``: ``block``, ``node``, ``size``, ``point``, ``component``, ``central``
-    (compared with all others already) and ``n``, the members of the block. Blocks are dealt to
-    tasks by their hash; one of many parts goes out as all pairs of its parts.
+    ``members``: ``block``, ``node``, ``component``, ``hub`` (the node that all others are
+    compared with already) and ``n``, the members of the block; ``traits``: ``size`` and
+    ``point`` of each node. Blocks are dealt to tasks by their hash; one of many
+    parts goes out as all pairs of its parts. With ``nearest``, only one partner
+    for each node is returned from each batch of pairs.
     """
     parts = F.ceil(F.col("n") / PART_POINTS).cast("int")
     own = F.pmod(F.xxhash64("node"), parts)
@@ -143,25 +159,31 @@ def pairs_still_apart(members: DataFrame, percent: int) -> DataFrame:
     split = split.select("*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     tasks = max(1, split.count() // 20_000)
     dealt = split.withColumn("task", F.pmod(F.xxhash64("block", "low", "high"), F.lit(tasks)))
+    # A node is in many blocks, but each task gets its point once.
+    known = dealt.select(F.col("task").alias("to"), F.col("node").alias("id")).distinct()
+    known = known.join(traits.withColumnRenamed("node", "id"), "id")
 
-    def join(table: pa.Table) -> pa.Table:
+    def join(table: pa.Table, known: pa.Table) -> pa.Table:
         found = []
+        known = known.sort_by("id")
         table = table.sort_by([(name, "ascending") for name in ("block", "low", "high")])
         keys = np.stack([table[name].to_numpy() for name in ("block", "low", "high")])
-        node, size, component = (table[name].to_numpy() for name in ("node", "size", "component"))
+        node, component = table["node"].to_numpy(), table["component"].to_numpy()
+        at, sizes = np.searchsorted(known["id"].to_numpy(), node), known["size"].to_numpy()
         _, component = np.unique(component, return_inverse=True)
-        own, central = table["own"].to_numpy(), table["central"].to_numpy()
-        points = table["point"].combine_chunks().flatten().to_numpy().reshape(-1, GROUPS)
+        own, central = table["own"].to_numpy(), node == table["hub"].to_numpy()
+        every, size = count_points(known["point"], sizes), sizes[at]
         cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
         for begin, end in zip([0, *cuts], [*cuts, len(node)], strict=True):
-            for a, b in CountTree(points[begin:end], size[begin:end], component[begin:end]).close_pairs(percent):
+            for a, b, near in CountTree(every[at[begin:end]], size[begin:end], component[begin:end]).close_pairs(percent):
                 a, b = a + begin, b + begin
                 new = ~central[a] & ~central[b] & ((own[a] != own[b]) | (keys[1, begin] == keys[2, begin]))
-                found.append(np.stack([np.maximum(node[a], node[b])[new], np.minimum(node[a], node[b])[new]]))
+                a, b = nearest_partners(a[new], b[new], near[new]) if nearest else (a[new], b[new])
+                found.append(np.stack([np.maximum(node[a], node[b]), np.minimum(node[a], node[b])]))
         pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
         return pa.table({"a": pairs[0], "b": pairs[1]})
 
-    return dealt.groupBy("task").applyInArrow(join, "a long, b long")
+    return dealt.groupBy("task").cogroup(known.groupBy("to")).applyInArrow(join, "a long, b long")
 
 
 def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -175,33 +197,44 @@ def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     whose smallest id is the same are in one component.
     """
     places = frequency_places(docs, shingle_words, text_column)
-    fields = "size long, code long, proof long, rarest array<long>, point array<int>"
+    fields = "size long, code long, proof long, rarest array<long>, point binary"
     features = with_text_columns(docs, lambda texts: set_columns(texts, shingle_words, percent, places), fields, text_column, [id_column])
     features = saved(features.select(F.col(f"row.`{id_column}`").cast("long").alias("doc_id"), *fields.replace(",", "").split()[::2]))
 
-    alike = features.where("size > 0 and doc_id is not null").groupBy("code", "proof")
-    classes = saved(alike.agg(F.min(F.struct("doc_id", "size", "rarest", "point")).alias("least")).select("code", "proof", F.col("least.doc_id").alias("node"), "least.*"))
-    members = classes.select("node", F.explode("rarest").alias("block")).distinct()
+    classes = saved(features.where("size > 0 and doc_id is not null").groupBy("code", "proof").agg(F.min("doc_id").alias("node")))
+    one_each = features.withColumnRenamed("doc_id", "node").join(sent_if_small(classes.select("node")), "node", "left_semi")
+    members = one_each.select("node", F.explode("rarest").alias("block")).repartition("block")
     blocks = members.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(blocks, "block"))
     central = members.groupBy("node").agg(F.sum("n").alias("near"))
-    traits = saved(classes.join(central, "node").dropDuplicates(["node"]).select("node", "near", "size", "point"))
-    members = members.join(traits, "node")
-    hubs = members.groupBy("block").agg(F.max_by(F.struct("node", "size", "point"), F.struct("near", "node")).alias("b"))
-
-    common = "(" + " + ".join(f"least(a.point[{i}], b.point[{i}])" for i in range(GROUPS)) + ")"
-    first = members.select("block", F.struct("node", "size", "point").alias("a")).join(hubs, "block")
-    first = first.where(f"a.node != b.node and {100 + percent} * {common} >= {percent} * (a.size + b.size)")
-    links = confirmed_links(docs, distinct_pairs(first), shingle_words, percent, id_column, text_column)
+    traits = saved(one_each.join(central, "node").select("node", "size", "point").dropDuplicates(["node"]))
+    hubs = members.join(central, "node").groupBy("block").agg(F.max_by("node", F.struct("near", "node")).alias("hub"))
+    members = saved(members.join(hubs, "block"))
+
+    first = members.where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    for side in ("a", "b"):
+        first = first.join(traits.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"), F.col("point").alias(f"point_{side}")), side)
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size_a, size_b = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
+            common = np.minimum(count_points(batch["point_a"], size_a), count_points(batch["point_b"], size_b)).sum(axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * common >= percent * (size_a + size_b)))
+
+    first = saved(first.mapInArrow(near, "a long, b long"))
+    links = confirmed_links(docs, first, shingle_words, percent, id_column, text_column)
     found = connected_components(links)
 
-    labels = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    several = labels.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    labels = labels.where("n > 2").join(several.select("block"), "block", "left_semi")
-    labels = labels.join(hubs.select("block", F.col("b.node").alias("hub")), "block").withColumn("central", F.expr("node = hub"))
-    second = saved(pairs_still_apart(saved(labels.select("block", "node", "size", "point", "component", "central", "n")), percent).distinct())
-    if not second.isEmpty():
-        more = confirmed_links(docs, second, shingle_words, percent, id_column, text_column)
+
+    def apart() -> DataFrame:
+        labels = members.where("n > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        several = labels.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        return saved(labels.join(several.select("block"), "block", "left_semi"))
+
+    # Nearest partners link most components that belong together; then every pair that is left.
+    for nearest in (True, False):
+        pairs = saved(pairs_still_apart(apart(), traits, percent, nearest).distinct())
+        more = confirmed_links(docs, pairs, shingle_words, percent, id_column, text_column)
         found = connected_components(found.toDF("a", "b").union(more))
 
     nodes = classes.select("code", "proof", "node").join(found, "node", "left").select("code", "proof", F.coalesce("component", "node").alias("component"))
@@ -218,10 +251,11 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, perce
 
     wanted = sent_if_small(saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
     texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("node"), F.col(f"`{text_column}`").cast("string").alias("text")).join(wanted, "node", "left_semi")
-    whole = saved(with_text_columns(texts, sets, "shingles array<long>", "text", ["node"]).select("row.node", "shingles"))
-    both = pairs.join(whole.toDF("a", "first"), "a").join(whole.toDF("b", "second"), "b")
+    whole = with_text_columns(texts, sets, "shingles array<long>", "text", ["node"]).select("row.node", "shingles")
+    first = whole.toDF("a", "first").join(sent_if_small(pairs), "a")
+    second = whole.toDF("b", "second").join(sent_if_small(pairs.select("b").distinct()), "b")
     common = F.size(F.array_intersect("first", "second"))
-    return both.where(100 * common >= percent * (F.size("first") + F.size("second") - common)).select("a", "b")
+    return first.join(second, "b").where(100 * common >= percent * (F.size("first") + F.size("second") - common)).select("a", "b")
 
 
 def linked_by_passages(spark: SparkSession, folder: str) -> DataFrame:

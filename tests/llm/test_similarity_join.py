@@ -33,7 +33,7 @@ def test_tree_finds_the_close_pairs_of_different_components():
     points = np.random.default_rng(1).poisson(3, (150, 8))
     points[50:100] = points[:50]
     sizes, components = points.sum(axis=1), np.arange(150) % 3
-    found = {(min(i, j), max(i, j)) for a, b in CountTree(points, sizes, components).close_pairs(85) for i, j in zip(a, b)}
+    found = {(min(i, j), max(i, j)) for a, b, _ in CountTree(points, sizes, components).close_pairs(85) for i, j in zip(a, b)}
     expected = {
         (i, j)
         for j in range(150)
