@@ -6,21 +6,32 @@ on variants of the notices below, against paragraphs of ordinary text. A family
 needs the calibrated chance, and a good part of one of its notices in the
 paragraph; a paragraph that reads like a licence without that is ``unknown``.
 
+SPDX identifiers are read exactly, each part of an expression for itself.
+
 A paragraph is a line, or all lines that a wrapped notice runs over, to the end of
 its last sentence.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.texts import ALNUM_LOWER, Words, with_text_columns
+from tablecheck.llm.texts import ALNUM_LOWER, Words, hashed_sample, with_text_columns
 
 #: Common notices of each licence family.
 NOTICES = {
+    "agpl": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "See the GNU Affero General Public License for more details",
+        "You should have received a copy of the GNU Affero General Public License along with this program",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+    ],
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
@@ -46,20 +57,45 @@ NOTICES = {
         "You should have received a copy of the GNU General Public License along with this program",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Released under the ISC License.",
+    ],
+    "lgpl": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "See the GNU Lesser General Public License for more details",
+        "You should have received a copy of the GNU Lesser General Public License along with this library",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+    ],
     "mit": [
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
         "SPDX-License-Identifier: MIT",
     ],
+    "mpl": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means",
+    ],
 }
+#: An SPDX tag with its expression, and the family in an identifier.
+SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*+([(\w][\w.+() \t-]*)")
+SPDX_FAMILY = re.compile(r"\d?(agpl|apache|bsd|cc|gpl|isc|lgpl|mit|mpl|unlicense)(?![a-z])", re.I)
 #: Made-up notices of no family above, so that the model knows licence language as such.
 OTHER_NOTICES = ["Licensed under the Example Source License, version 7.", "Released under the terms of our own license.", "This work is licensed for internal use only.", "All use is subject to the license agreement."]
 FAMILIES = [*NOTICES, "unknown"]
 BUCKETS = 1 << 18
 ORDINARY_PARAGRAPHS = 2_000
+#: Variants to train on for each family, at least.
+VARIANTS = 60
 CERTAIN = 0.5
 CONFIRMED = 0.6
+#: A paragraph that reads like a licence and has so much of a notice is of its family, though the model may doubt between near ones.
+WHOLE = 0.9
 #: Words from one known pair of a wrapped notice to the next, at most: room for a changed word or a comment mark.
 NEAR = 4
 
@@ -80,6 +116,18 @@ def _distinct(row: np.ndarray, column: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return pairs // BUCKETS, pairs % BUCKETS
 
 
+def spdx_notices(text: str) -> list[dict]:
+    """The families that SPDX tags name, with the numbers of their lines."""
+    found, line, at = [], 0, 0
+    for tag in SPDX.finditer(text):
+        line, at = line + text.count("\n", at, tag.start()), tag.start()
+        # An identifier comes first and after each AND or OR; WITH adds an exception to one.
+        names = re.findall(r"(?:^|\b(?:AND|OR)\b)[\s(]*([\w.+-]+)", tag[1])
+        families = [known[1].lower() if (known := SPDX_FAMILY.match(name)) else "unknown" for name in names]
+        found += [{"paragraph": line, "family": family, "chance": 1.0} for family in dict.fromkeys(families)]
+    return found
+
+
 class LicenceModel:
     """Weights of the n-grams of licence notices; all others count as ordinary."""
 
@@ -90,7 +138,7 @@ class LicenceModel:
         for label, notices in enumerate([*NOTICES.values(), OTHER_NOTICES]):
             for notice in notices:
                 words = notice.split()
-                for variant in range(12):  # whole, or with words missing, between ordinary words
+                for variant in range(max(12, VARIANTS // len(notices))):  # whole, or with words missing, between ordinary words
                     own = [w for w in words if random.random() > 0.06] if variant else words
                     before, after = (random.choice(ordinary or [""]).split()[: random.choice([0, 0, 10, 50])] for _ in range(2))
                     texts.append(" ".join([*before, *own, *after]))
@@ -173,18 +221,23 @@ class LicenceModel:
             for p in np.flatnonzero(chances[:, 0] < 1 - CERTAIN):
                 own = np.unique(grams[1][1][slice(*np.searchsorted(grams[1][0], [p, p + 1]))])
                 best = max(self.templates, key=lambda t: (np.isin(t[1], own).mean(), chances[p, t[0] + 1]))
-                sure = np.isin(best[1], own).mean() >= CONFIRMED and chances[p, best[0] + 1] >= CERTAIN / 2
+                held = np.isin(best[1], own).mean()
+                sure = held >= WHOLE or (held >= CONFIRMED and chances[p, best[0] + 1] >= CERTAIN / 2)
                 text = words.row[first[p]]
                 number = int(np.searchsorted(lines, words.start[first[p]]) - np.searchsorted(lines, words.offsets[text]))
                 family = best[0] if sure else len(FAMILIES) - 1
                 out[text].append({"paragraph": number, "family": FAMILIES[family], "chance": float(chances[p, family + 1] if sure else 1 - chances[p, 0])})
+        for text in np.flatnonzero(pc.fill_null(pc.match_substring(texts, "SPDX-License-Identifier:"), False)):
+            if exact := spdx_notices(texts[int(text)].as_py()):
+                lines = {notice["paragraph"] for notice in exact}
+                out[text] = sorted([n for n in out[text] if n["paragraph"] not in lines] + exact, key=lambda n: n["paragraph"])
         return [pa.array(out, pa.list_(pa.struct([("paragraph", pa.int64()), ("family", pa.string()), ("chance", pa.float64())])))]
 
 
 def fit_licences(docs: DataFrame, text_column: str = "text") -> LicenceModel:
     """Train against the beginnings of at most ``ORDINARY_PARAGRAPHS`` documents that name no licence."""
     rows = docs.select(F.substring(F.col(f"`{text_column}`").cast("string"), 1, 300).alias("text")).where("text not rlike '(?i)licen[sc]e|copyright'")
-    return LicenceModel([r.text for r in rows.orderBy(F.xxhash64("text"), "text").limit(ORDINARY_PARAGRAPHS).collect()])
+    return LicenceModel(hashed_sample(rows, ORDINARY_PARAGRAPHS))
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, text_column: str = "text") -> DataFrame:

@@ -10,7 +10,8 @@ nodes with two leaves are the repeats.
 
 Documents are dealt into blocks of a few megabytes. A block sends each branch
 or node once, however often it has it, so that a passage found everywhere costs
-one short row for each block.
+one short row for each block. Repeats are told by two independent 64-bit codes of
+their words: one alone would meet by chance in a corpus of 10^13 runs.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tablecheck.llm.texts import PLAIN, Words, covered, pieces
 
 BLOCK_BYTES = 8_000_000
 ANCHOR_WORDS = 8
+#: Base of the second code.
+PROOF = 0xC2B2AE3D27D4EB4F
 
 
 def anchors(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -57,16 +60,36 @@ def kept_text(words: Words, keep: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+#: A run of words by its two codes.
+NODE = np.dtype([("code", np.int64), ("proof", np.int64)])
+
+
+def _runs(words: Words, size: int) -> np.ndarray:
+    """Both codes of each run of ``size`` words, in the order of ``words.windows``."""
+    codes, proofs = words.windows(size)[1], words.windows(size, PROOF)[1]
+    runs = np.empty(len(codes), NODE)
+    runs["code"], runs["proof"] = codes.view(np.int64), proofs.view(np.int64)
+    return runs
+
+
 def _once(block: int, found: list[np.ndarray]) -> pa.Table:
-    """Each code of a block once, and whether the block has it again."""
-    codes, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-    return pa.table({"block": pa.array(np.full(len(codes), block), pa.int64()), "code": codes.view(np.int64), "again": count > 1})
+    """Each code (or pair of codes) of a block once, and whether the block has it again."""
+    runs = np.concatenate(found) if found else np.zeros(0, NODE)
+    columns = [runs[name] for name in NODE.names] if runs.dtype == NODE else [runs.view(np.int64)]
+    order = np.lexsort(columns[::-1])
+    columns = [column[order] for column in columns]
+    new = np.ones(len(runs), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    first = np.flatnonzero(new)
+    again = np.diff(first, append=len(runs)) > 1
+    return pa.table([np.full(len(first), block), *(column[first] for column in columns), again], names=["block", *NODE.names[: len(columns)], "again"])
 
 
 def _repeated(nodes: DataFrame) -> DataFrame:
     """The codes of each block that occur twice, here or in another block."""
-    places = F.count("*").over(Window.partitionBy("code"))
-    return nodes.withColumn("places", places).where("again or places > 1").select("block", "code")
+    codes = [name for name in NODE.names if name in nodes.columns]
+    places = F.count("*").over(Window.partitionBy(*codes))
+    return nodes.withColumn("places", places).where("again or places > 1").select("block", *codes)
 
 
 def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -76,10 +99,21 @@ def _parts(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Words]]:
 
 
 def _among(codes: np.ndarray, table: pa.Table) -> np.ndarray:
-    wanted = np.sort(table["code"].to_numpy().view(np.uint64))
-    if not len(wanted):
+    """Which of the codes ``table`` has; of pairs, both at once."""
+    if not len(table):
         return np.zeros(len(codes), bool)
-    return wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
+    if codes.dtype != NODE:
+        wanted = np.sort(table["code"].to_numpy().view(np.uint64))
+        return wanted[np.minimum(np.searchsorted(wanted, codes), len(wanted) - 1)] == codes
+    # Few pairs share a first code, so the second is compared with each of those in turn.
+    table = table.sort_by("code")
+    code, proof = (table[name].to_numpy() for name in NODE.names)
+    at, end = (np.searchsorted(code, codes["code"], side=side) for side in ("left", "right"))
+    found = np.zeros(len(codes), bool)
+    while (open_ := np.flatnonzero((at < end) & ~found)).size:
+        found[open_] = proof[at[open_]] == codes["proof"][open_]
+        at[open_] += 1
+    return found
 
 
 def without_repeated_passages(docs: DataFrame, size: int = 35, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -96,32 +130,31 @@ def without_repeated_passages(docs: DataFrame, size: int = 35, id_column: str =
     blocks = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
     dealt = rows.groupBy("block")
-    node = "block long, code long, again boolean"
+    branch, leaf = "block long, code long, again boolean", "block long, code long, proof long, again boolean"
 
     def branches(table: pa.Table) -> pa.Table:
         found = []
         for _, words in _parts(table):
             _, place, code = anchors(words, size)
             found.append(code[np.unique(place, return_index=True)[1]])
-        return _once(table["block"][0].as_py(), found)
+        return _once(table["block"][0].as_py(), found or [np.zeros(0, np.uint64)])
 
     def leaves(table: pa.Table, shared: pa.Table) -> pa.Table:
         found = []
         for _, words in _parts(table) if len(shared) else ():
-            found.append(words.windows(size)[1][_among(anchors(words, size)[2], shared)])
+            found.append(_runs(words, size)[_among(anchors(words, size)[2], shared)])
         return _once(table["block"][0].as_py() if len(table) else 0, found)
 
     def removal(table: pa.Table, repeats: pa.Table) -> pa.Table:
         out = []
         for part, words in _parts(table):
-            starts, codes = words.windows(size)
-            gone = covered(starts[_among(codes, repeats)], size, len(words.code))
+            gone = covered(words.windows(size)[0][_among(_runs(words, size), repeats)], size, len(words.code))
             removed = np.bincount(words.row[gone], minlength=len(part))
             out.append(pa.table([part["doc_id"], np.diff(words.first), removed, kept_text(words, ~gone)], names=["doc_id", "n_words", "n_removed", "text"]))
         return pa.concat_tables(out)
 
-    shared = _repeated(dealt.applyInArrow(branches, node))
-    repeats = _repeated(dealt.cogroup(shared.groupBy("block")).applyInArrow(leaves, node))
+    shared = _repeated(dealt.applyInArrow(branches, branch))
+    repeats = _repeated(dealt.cogroup(shared.groupBy("block")).applyInArrow(leaves, leaf))
     kind = rows.schema["doc_id"].dataType.simpleString()
     return dealt.cogroup(repeats.groupBy("block")).applyInArrow(removal, f"doc_id {kind}, n_words long, n_removed long, text string")
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecheck.llm.texts import LOWER, Words, with_text_columns
+from tablecheck.llm.texts import LOWER, Words, hashed_sample, with_text_columns
 
 #: Kind, pattern, and the group whose length must reach the number.
 PATTERNS = (
@@ -170,7 +170,7 @@ def fit_tagger(docs: DataFrame, text_column: str = "text") -> SecretTagger:
     hits = rows.withColumn("at", place).where("at > 0")
     hits = hits.select(F.substring("text", F.greatest(F.lit(1), F.col("at") - EXCERPT_CHARS), F.lit(2 * EXCERPT_CHARS)).alias("text"))
     others = rows.select(F.substring("text", 1, 2 * EXCERPT_CHARS).alias("text"))
-    chosen = [r.text for part in (hits, others) for r in part.orderBy(F.xxhash64("text"), "text").limit(EXCERPTS).collect()]
+    chosen = [text for part in (hits, others) for text in hashed_sample(part, EXCERPTS)]
     return SecretTagger(chosen)
 
 

@@ -106,13 +106,13 @@ class Words:
         parts = codes[self.data[begin:]] * powers(BASE, gaps.max())[within]
         return mixed(np.add.reduceat(parts, self.start - begin))
 
-    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of all runs of ``length`` words within one text, and their codes."""
+    def windows(self, length: int, base: int = BASE) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of all runs of ``length`` words within one text, and their codes; another odd ``base`` gives other codes."""
         n = len(self.code) - length + 1
         if n <= 0:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.code * powers(BASE, len(self.code)))])
-        codes = mixed((total[length:] - total[:-length]) * powers(INVERSE, n))
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.code * powers(base, len(self.code)))])
+        codes = mixed((total[length:] - total[:-length]) * powers(pow(base, -1, 2**64), n))
         starts = np.flatnonzero(self.row[:n] == self.row[length - 1 :])
         return starts, codes[starts]
 
@@ -137,6 +137,16 @@ def pieces(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[tuple[pa.RecordBa
     pa.system_memory_pool().release_unused()
 
 
+def hashed_sample(texts: DataFrame, count: int) -> list[str]:
+    """At most ``count`` different values of ``text``: the first, by hash, of each of so many buckets.
+
+    Every task keeps one value for each bucket before anything is sent, and copies count once.
+    """
+    hashed = texts.where("text is not null").select("text", F.xxhash64("text").alias("hash"))
+    first = hashed.groupBy(F.pmod("hash", F.lit(count)).alias("bucket")).agg(F.min(F.struct("hash", "text")).alias("least"))
+    return [r.text for r in first.select("bucket", "least.text").sort("bucket").collect()]
+
+
 def with_text_columns(df: DataFrame, function: Callable[[pa.Array], list], fields: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add columns computed from the texts of many rows at once.
 

@@ -37,3 +37,20 @@ def test_notices_over_several_lines(documents):
 
 def test_empty_table(documents):
     assert find_licences(documents([]), fit_licences(documents([]))).collect() == []
+
+
+def test_spdx_identifiers_and_near_families(documents):
+    names = {
+        "GPL-2.0-only": ["gpl"], "BSD-2-Clause": ["bsd"], "0BSD": ["bsd"], "LGPL-2.1-or-later": ["lgpl"], "AGPL-3.0": ["agpl"],
+        "CC0-1.0": ["cc"], "Unlicense": ["unlicense"], "(MIT OR Apache-2.0)": ["mit", "apache"], "Zlib": ["unknown"],
+        "GPL-2.0-or-later WITH Classpath-exception-2.0": ["gpl"], "MIT-0 AND Mitsui": ["mit", "unknown"],
+    }
+    texts = [f"This paragraph is about the work.\n// SPDX-License-Identifier: {name}\nThis paragraph is about the words." for name in names]
+    header = "{0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} as published by the Free Software Foundation."
+    texts += [header.format("This library", "Lesser General Public License"), header.format("This program", "Affero General Public License"), header.format("This program", "General Public License")]
+    texts += ["This is free and unencumbered software released into the public domain."]
+    plain = [(1000 + i, f"This paragraph is about the usual words, number {i} of a work.") for i in range(100)]
+    docs = documents([*enumerate(texts), *plain])
+    found = {r.row.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in find_licences(docs, fit_licences(docs)).collect()}
+    assert [found[i] for i in range(len(names))] == [[(1, family) for family in families] for families in names.values()]
+    assert [found[i] for i in range(len(names), len(texts))] == [[(0, "lgpl")], [(0, "agpl")], [(0, "gpl")], [(0, "unlicense")]]

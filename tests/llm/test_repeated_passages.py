@@ -2,8 +2,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from tablecheck.llm import repeated_passages
-from tablecheck.llm.repeated_passages import without_repeated_passages
+from tablecheck.llm.repeated_passages import _among, _runs, without_repeated_passages
+from tablecheck.llm.texts import BASE, PLAIN, Words
 
 
 def brute_force(texts, size):
@@ -38,3 +42,22 @@ def test_empty_table_and_repeated_ids(documents):
     long = " ".join(map(str, range(50)))
     result = without_repeated_passages(documents([(1, long), (1, long), (None, "x"), (None, "x")])).collect()
     assert sorted((r.doc_id or 0, r.n_removed, r.text) for r in result) == [(0, 0, "x"), (0, 0, "x"), (1, 50, ""), (1, 50, "")]
+
+
+def test_equal_first_codes_remove_nothing(monkeypatch):
+    """All runs of words get one of three first codes; the second code still tells them apart."""
+    plain = Words.windows
+
+    def colliding(self, length, base=BASE):
+        starts, codes = plain(self, length, base)
+        return starts, codes % np.uint64(3) if base == BASE else codes
+
+    monkeypatch.setattr(Words, "windows", colliding)
+    random.seed(7)
+    texts = [" ".join(random.choices("abcdefgh", k=60)) for _ in range(20)]
+    texts[5] = texts[5][:80] + texts[6][40:]
+    words = [Words(pa.array([t]), PLAIN) for t in texts]
+    shared = pa.Table.from_arrays([pa.array(_runs(words[6], 10)[name]) for name in ("code", "proof")], ["code", "proof"])
+    truth = {tuple(texts[6].split()[i : i + 10]) for i in range(51)}
+    for text, own in zip(texts, words, strict=True):
+        assert _among(_runs(own, 10), shared).tolist() == [tuple(text.split()[i : i + 10]) in truth for i in range(len(text.split()) - 9)]
