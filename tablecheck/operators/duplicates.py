@@ -12,7 +12,7 @@ import itertools
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,8 +57,7 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     the digest of each value with nulls marked, and the digests are counted
     with a partial aggregate. One scan, one narrow shuffle and no join.
     """
-    values = [f"coalesce(sha2({value_key_sql(f.name, f.dataType)}, 256), 'null')" for f in df.schema.fields]
-    rows = df.selectExpr(f"unhex(sha2(concat_ws(',', {', '.join(values)}), 256)) AS row_digest")
+    rows = df.select(row_digest(df).alias("row_digest"))
     groups = rows.groupBy("row_digest").agg(F.count(F.lit(1)).alias("n"))
     counts = groups.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     return counts.select(
@@ -69,6 +68,12 @@ def repeated_rows(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 256-bit digest of a whole row, over the digest of each value with nulls marked."""
+    values = [f"coalesce(sha2({value_key_sql(f.name, f.dataType)}, 256), 'null')" for f in df.schema.fields]
+    return F.expr(f"unhex(sha2(concat_ws(',', {', '.join(values)}), 256))")
+
+
 def value_key_sql(column: str, data_type: T.DataType) -> str:
     """SQL for a text image of a column's value, one-to-one on its type.
 

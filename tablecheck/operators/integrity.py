@@ -6,13 +6,21 @@ re-delivered rows) costs one row per task before the shuffle, and its
 output is already hash-partitioned by the key, so the anti join that follows
 shuffles only the child side. Neither side is broadcast: both grow with the
 data.
+
+Where no one knows which columns are keys of other tables, ``reference_candidates``
+finds those whose values occur in another table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablecheck.functions.text import is_missing, rendered
+from tablecheck.operators.duplicates import row_digest
+
 REASON_MISSING = "missing key"
 REASON_UNKNOWN = "unknown key"
 
@@ -32,3 +40,48 @@ def dangling_references(child: DataFrame, parent: DataFrame, child_key: str, par
                .join(parents, F.col(child_key) == F.col("__parent_key"), "left_anti")
                .select(*cols, F.lit(REASON_UNKNOWN).alias("reason")))
     return missing.unionByName(unknown)
+
+
+# Longer values are shuffled as a digest, which is longer itself and so equals no short one.
+LONGEST_PLAIN_VALUE = 64
+
+
+def reference_candidates(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Pairs of text or integer columns of different tables that have a value in common.
+
+    Values are compared as text, as stored; null and blank ones are left out. For each
+    pair: ``distinct_values`` of the column, how many of them the other one has too
+    (``found_values``), the rows whose value it lacks (``orphan_rows``), and whether no
+    value of the other one stands in two different rows of its table (``ref_unique``).
+
+    Each table is read once. Its rows are counted per column and value before the
+    shuffle, and then all columns that hold a value meet on it: their number is bounded
+    by the schemas, however often the value occurs. A column also meets itself, which
+    gives its totals.
+    """
+    counted = None
+    for name, df in tables.items():
+        columns = [c for c, kind in df.dtypes if kind in ("string", "bigint", "int")]
+        if not columns:
+            continue
+        values = F.array(*[F.struct(F.lit(c).alias("column_name"), rendered(c).alias("value")) for c in columns])
+        cells = df.select(row_digest(df).alias("row"), F.inline(values)).where(~is_missing("value"))
+        key = F.when(F.length("value") > LONGEST_PLAIN_VALUE, F.concat(F.lit("sha256:"), F.sha2("value", 256))).otherwise(F.col("value"))
+        holders = cells.groupBy(F.struct(F.lit(name).alias("table"), F.col("column_name").alias("column")).alias("at"), key.alias("value")).agg(
+            F.count("*").alias("rows"), (F.min("row") < F.max("row")).alias("repeated"))
+        counted = holders if counted is None else counted.unionByName(holders)
+    if counted is None:
+        raise ValueError("no table has a text or integer column")
+    met = counted.groupBy("value").agg(F.collect_list(F.struct("at", "rows", "repeated")).alias("of"))
+    pairs = met.select(F.explode("of").alias("a"), "of").select("a", F.explode("of").alias("b"))
+    pairs = pairs.where("a.at = b.at or a.at.table != b.at.table").groupBy(F.col("a.at").alias("a"), F.col("b.at").alias("b")).agg(
+        F.count("*").alias("found_values"), F.sum("a.rows").alias("found_rows"), F.max("b.repeated").alias("repeated"))
+    own, other = Window.partitionBy("a"), Window.partitionBy("b")
+    itself = F.col("a") == F.col("b")
+    totals = pairs.select(
+        "a", "b", "found_values", F.max(F.when(itself, F.col("found_values"))).over(own).alias("distinct_values"),
+        (F.max(F.when(itself, F.col("found_rows"))).over(own) - F.col("found_rows")).alias("orphan_rows"),
+        (~F.max(F.when(itself, F.col("repeated"))).over(other)).alias("ref_unique"))
+    return totals.where("a != b").select(
+        F.col("a.table").alias("table_name"), F.col("a.column").alias("column_name"), F.col("b.table").alias("ref_table"),
+        F.col("b.column").alias("ref_column"), "distinct_values", "found_values", "orphan_rows", "ref_unique")

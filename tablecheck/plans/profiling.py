@@ -26,6 +26,7 @@ from tablecheck.operators.lint import (
     type_drift,
 )
 from tablecheck.operators import profile as P
+from tablecheck.operators.integrity import reference_candidates
 from tablecheck.operators.drift import shape_drift, type_consistency
 from tablecheck.operators.resolve import resolve_name
 from tablecheck.sources.parquet import read_config_table, read_table, read_tables
@@ -211,3 +212,8 @@ def shape_drift_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def cross_table_type_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Columns of several raw tables whose types or value shapes differ, before joins on them lose rows."""
     return type_consistency(read_tables(spark, base_dir, RAW_TABLES))
+
+
+def foreign_key_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns of the raw tables whose values occur in another table, and the rows that point nowhere."""
+    return reference_candidates(read_tables(spark, base_dir, RAW_TABLES))
