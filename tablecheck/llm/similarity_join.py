@@ -60,23 +60,30 @@ def lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
 
 
-def set_columns(texts: pa.Array, shingle_words: int, percent: int, places: np.ndarray) -> list:
-    """Per text: size and code of its set, its rarest shingles, and its point."""
+def set_columns(texts: pa.Array, shingle_words: int) -> list:
+    """Per text: size and two codes of its set, and its point."""
     shingles, size = shingle_sets(texts, shingle_words)
     row = np.repeat(np.arange(len(size)), size)
     codes = []
     for salt in (1, 2):
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(shingles ^ np.uint64(salt)))])
         codes.append(np.diff(total[np.concatenate([[0], np.cumsum(size)])]).view(np.int64))
+    group = (mixed(shingles) % np.uint64(GROUPS)).astype(np.int64)
+    counts = np.minimum(np.bincount(row * GROUPS + group, minlength=len(size) * GROUPS), 255).astype(np.uint8)
+    return [size, *codes, pa.array([counts[at : at + GROUPS].tobytes() for at in range(0, len(counts), GROUPS)], pa.binary())]
+
+
+def rarest_shingles(texts: pa.Array, shingle_words: int, percent: int, places: np.ndarray) -> pa.Array:
+    """Per text, as many of its rarest shingles as hold one of any similar set."""
+    shingles, size = shingle_sets(texts, shingle_words)
+    row = np.repeat(np.arange(len(size)), size)
     rarity = places[(shingles >> np.uint64(48)).astype(np.int64)] << np.uint64(48) | shingles & np.uint64(2**48 - 1)
     order = np.lexsort((rarity, row))
     nth = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
     # A partner has at least ``percent`` of a set's shingles, so it lacks no more than the others.
     needed = np.where(size > 0, size + (-percent * size) // 100 + 1, 0)
     rarest = rarity[order][nth < needed[row]]
-    group = (mixed(shingles) % np.uint64(GROUPS)).astype(np.int64)
-    counts = np.minimum(np.bincount(row * GROUPS + group, minlength=len(size) * GROUPS), 255).astype(np.uint8)
-    return [size, *codes, lists(rarest.view(np.int64), needed), pa.array([counts[at : at + GROUPS].tobytes() for at in range(0, len(counts), GROUPS)], pa.binary())]
+    return lists(rarest.view(np.int64), needed)
 
 
 def count_points(counts: pa.Array, sizes: np.ndarray) -> np.ndarray:
@@ -196,14 +203,16 @@ def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     an id has no component. Rows that repeat an id go by their own texts, but sets
     whose smallest id is the same are in one component.
     """
-    places = frequency_places(docs, shingle_words, text_column)
-    fields = "size long, code long, proof long, rarest array<long>, point binary"
-    features = with_text_columns(docs, lambda texts: set_columns(texts, shingle_words, percent, places), fields, text_column, [id_column])
-    features = saved(features.select(F.col(f"row.`{id_column}`").cast("long").alias("doc_id"), *fields.replace(",", "").split()[::2]))
+    features = with_text_columns(docs, lambda texts: set_columns(texts, shingle_words), "size long, code long, proof long, point binary", text_column, [id_column])
+    features = saved(features.select(F.col(f"row.`{id_column}`").cast("long").alias("doc_id"), "size", "code", "proof", "point"))
 
     classes = saved(features.where("size > 0 and doc_id is not null").groupBy("code", "proof").agg(F.min("doc_id").alias("node")))
     one_each = features.withColumnRenamed("doc_id", "node").join(sent_if_small(classes.select("node")), "node", "left_semi")
-    members = one_each.select("node", F.explode("rarest").alias("block")).repartition("block")
+    # The rarest shingles are a sixth of all; they are found in the texts again rather than stored.
+    places = frequency_places(docs, shingle_words, text_column)
+    texts = docs_by_node(docs, id_column, text_column).join(sent_if_small(classes.select("node")), "node", "left_semi")
+    rarest = with_text_columns(texts, lambda batch: [rarest_shingles(batch, shingle_words, percent, places)], "rarest array<long>", "text", ["node"])
+    members = rarest.select("row.node", F.explode("rarest").alias("block")).repartition("block")
     blocks = members.groupBy("block").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(blocks, "block"))
     central = members.groupBy("node").agg(F.sum("n").alias("near"))
@@ -225,7 +234,6 @@ def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = confirmed_links(docs, first, shingle_words, percent, id_column, text_column)
     found = connected_components(links)
 
-
     def apart() -> DataFrame:
         labels = members.where("n > 2").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = labels.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -242,6 +250,11 @@ def linked_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     return out.select("doc_id", F.col("size").alias("n_shingles"), F.expr("CASE WHEN doc_id IS NOT NULL THEN coalesce(component, doc_id) END").alias("component_id"))
 
 
+def docs_by_node(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The documents as ``node`` and ``text``."""
+    return docs.select(F.col(f"`{id_column}`").cast("long").alias("node"), F.col(f"`{text_column}`").cast("string").alias("text"))
+
+
 def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
     """The pairs of ids (``a``, ``b``) whose whole shingle sets are that similar."""
 
@@ -250,7 +263,7 @@ def confirmed_links(docs: DataFrame, pairs: DataFrame, shingle_words: int, perce
         return [lists(shingles.view(np.int64), counts)]
 
     wanted = sent_if_small(saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()))
-    texts = docs.select(F.col(f"`{id_column}`").cast("long").alias("node"), F.col(f"`{text_column}`").cast("string").alias("text")).join(wanted, "node", "left_semi")
+    texts = docs_by_node(docs, id_column, text_column).join(wanted, "node", "left_semi")
     whole = with_text_columns(texts, sets, "shingles array<long>", "text", ["node"]).select("row.node", "shingles")
     first = whole.toDF("a", "first").join(sent_if_small(pairs), "a")
     second = whole.toDF("b", "second").join(sent_if_small(pairs.select("b").distinct()), "b")
