@@ -4,7 +4,7 @@ A page is parsed into a tree of elements, and what menus, adverts, notices and
 comments hold is left out by element and class names. What remains is an ordered
 tree of text blocks. Simple tree matching aligns such trees: it finds the most
 nodes that two trees have in common, parents with parents and children in their
-order. Aligning some pages of a host one after the other, and keeping what each
+order. Aligning the pages of a host one after the other, and keeping what each
 adds, gives the host's wrapper. Then all its pages are aligned with the wrapper.
 A node whose text stays the same on pages that otherwise differ is template,
 inside an article too; the other nodes are slots for content.
@@ -13,7 +13,7 @@ inside an article too; the other nodes are slots for content.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
@@ -28,9 +28,8 @@ from tablecheck.llm.graph import stored
 #: A text is template if so many different pages of a host repeat it, and this share of those with its slot.
 TEMPLATE_PAGES = 3
 TEMPLATE_SHARE = 0.5
-#: Pages of a host and layout whose trees make its wrapper, at most, and how many nodes each may add from its two ends.
-WRAPPER_PAGES = 32
-WRAPPER_NODES = 400
+#: Trees that are merged in one step, about; their wrappers are merged in the next, until a host and layout has one.
+MERGED_TREES = 32
 #: Elements below this depth count as part of the one above them.
 DEPTH = 40
 #: Pairs of siblings aligned in one matrix; longer lists are halved first.
@@ -323,9 +322,9 @@ class Trees:
                 j -= 1
         return pairs[::-1]
 
-    def aligned(self, page: Outline, wrapper: Outline) -> dict[int, int]:
-        """The node of the wrapper for each node of the page that has one."""
-        (below, shape, content), (places, form, known) = self.read(page), self.read(wrapper)
+    def aligned(self, page: Outline, wrapper: Outline, read: tuple | None = None) -> dict[int, int]:
+        """The node of the wrapper for each node of the page that has one. ``read`` is what ``read`` gives for the wrapper."""
+        (below, shape, content), (places, form, known) = self.read(page), read or self.read(wrapper)
         found: dict[int, int] = {}
         todo = [(len(page.depth), len(wrapper.depth))]
         while todo:
@@ -339,8 +338,9 @@ class Trees:
 
     def merged(self, wrapper: Outline, page: Outline) -> Outline:
         """The wrapper with the nodes that only the page has, each after the one that it follows there."""
-        found = self.aligned(page, wrapper)
-        own, other = self.read(wrapper)[0], self.read(page)[0]
+        read = self.read(wrapper)
+        found = self.aligned(page, wrapper, read)
+        own, other = read[0], self.read(page)[0]
         of_page = {w: p for p, w in found.items()}
         out = Outline([], [], [])
         todo: list[tuple[int, int | None, int | None]] = [(-1, len(wrapper.depth), len(page.depth))]
@@ -370,18 +370,16 @@ def induced(pages: list[Outline]) -> Outline:
     """The wrapper of some pages: all their nodes, those that match as one."""
     trees, wrapper = Trees(), Outline([], [], [])
     for page in pages:
-        ends = Outline(*(column if len(column) <= WRAPPER_NODES else column[: WRAPPER_NODES // 2] + column[-WRAPPER_NODES // 2 :] for column in page))
-        wrapper = trees.merged(wrapper, ends)
+        wrapper = trees.merged(wrapper, page)
     return wrapper
 
 
-def without_template(texts: list[str], page: Outline, wrapper: Outline, template: set[tuple[int, int]], article: bool, trees: Trees) -> list[str]:
-    """The blocks of a page that are no template.
+def without_template(texts: list[str], page: Outline, slots: dict[int, int], template: set[tuple[int, int]], article: bool) -> list[str]:
+    """The blocks of a page that are no template; ``slots`` are the nodes of the wrapper for those of the page.
 
     An article that would lose most of its text is a copy of others, not one
     with a template around its text, and stays whole.
     """
-    slots = trees.aligned(page, wrapper)
     leaves = [i for i, text in enumerate(page.text) if text]
     kept = [text for text, i in zip(texts, leaves, strict=True) if (slots.get(i), page.text[i]) not in template]
     return texts if article and 2 * sum(map(len, kept)) < sum(map(len, texts)) else kept
@@ -396,8 +394,44 @@ OUTLINE = "struct<depth:array<int>,label:array<long>,text:array<long>>"
 LISTS = pa.struct([("depth", pa.list_(pa.int32())), ("label", pa.list_(pa.int64())), ("text", pa.list_(pa.int64()))])
 
 
-def outlines(column: pa.Array) -> list[Outline | None]:
-    return [o and Outline(**o) for o in column.to_pylist()]
+def aligned_pages(host: pa.Array, layout: pa.Array, page: pa.Array, wrapper: pa.Array) -> Iterator[tuple[Outline, dict[int, int]]]:
+    """Each page and its nodes' places in the wrapper, which is read once for all pages of its host and layout."""
+    trees, known = Trees(), {}
+    for i, at in enumerate(zip(host.to_pylist(), layout.to_pylist(), strict=True)):
+        if at not in known:
+            whole = Outline(**wrapper[i].as_py())
+            known[at] = whole, trees.read(whole)
+        own = Outline(**page[i].as_py())
+        yield own, trees.aligned(own, *known[at])
+
+
+def merged_wrappers(pages: DataFrame) -> DataFrame:
+    """The ``wrapper`` of each ``host`` and ``layout`` with ``TEMPLATE_PAGES`` pages or more, merged from all of them.
+
+    A tree that equals one in the wrapper adds no node, so each different tree is
+    merged once. Trees are dealt into small groups, each merged by itself, then
+    the wrappers of the groups likewise, so that no task merges all of a large host.
+    """
+
+    @F.arrow_udf(OUTLINE)
+    def merged(groups: pa.Array) -> pa.Array:
+        return pa.array([induced([Outline(**o) for o in own.as_py()])._asdict() for own in groups], LISTS)
+
+    trees = pages.groupBy("host", "layout", F.col("outline.depth").alias("depth"), F.col("outline.label").alias("label")).agg(
+        F.min("outline.text").alias("text"), F.count("*").alias("n"))
+    trees = stored(trees.select("host", "layout", F.xxhash64("depth", "label").alias("nth"), F.struct("depth", "label", "text").alias("outline"), "n"), "trees")
+    most = trees.groupBy("host", "layout").count().agg(F.max("count")).first()[0] or 0
+    groups = 1
+    while groups * MERGED_TREES < most:
+        groups *= MERGED_TREES
+    while groups:
+        own = trees.groupBy("host", "layout", F.pmod("nth", F.lit(groups)).alias("nth")).agg(
+            F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct(F.col("nth").alias("of"), "outline"))).alias("own"))
+        if groups == 1:
+            own = own.where(f"n >= {TEMPLATE_PAGES}")
+        trees = stored(own.select("host", "layout", "nth", merged("own.outline").alias("outline"), "n"), "wrappers")
+        groups //= MERGED_TREES
+    return trees.select("host", "layout", F.col("outline").alias("wrapper"))
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
@@ -408,27 +442,19 @@ def host_templates(pages: DataFrame) -> DataFrame:
     is stored, so that its size is known and a small table travels to the pages.
     """
 
-    @F.arrow_udf(OUTLINE)
-    def wrapper(samples: pa.Array) -> pa.Array:
-        return pa.array([induced([Outline(**o) for o in own])._asdict() for own in samples.to_pylist()], LISTS)
-
     @F.arrow_udf("array<struct<slot:int,text:long,rest:long>>")
-    def slots(page: pa.Array, wrapper: pa.Array) -> pa.Array:
-        trees, out = Trees(), []
-        for own, whole in zip(outlines(page), outlines(wrapper), strict=True):
+    def slots(host: pa.Array, layout: pa.Array, page: pa.Array, wrapper: pa.Array) -> pa.Array:
+        out = []
+        for own, places in aligned_pages(host, layout, page, wrapper):
             total = sum(own.text)
-            found = {(slot, own.text[i]) for i, slot in trees.aligned(own, whole).items() if own.text[i]}
+            found = {(slot, own.text[i]) for i, slot in places.items() if own.text[i]}
             rows = [(slot, text, total - text) for slot, text in found] + [(slot, 0, total) for slot in {slot for slot, _ in found}]
             out.append([{"slot": slot, "text": text, "rest": (rest + 2**63) % 2**64 - 2**63} for slot, text, rest in rows])
         return pa.array(out, pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.int64()), ("rest", pa.int64())])))
 
     pages = pages.where("host != '' and size(outline.text) > 0")
-    sample = F.xxhash64("outline.text")
-    samples = pages.groupBy("host", "layout", F.pmod(sample, F.lit(WRAPPER_PAGES)).alias("nth")).agg(F.min_by("outline", sample).alias("outline"), F.count("*").alias("n"))
-    samples = samples.groupBy("host", "layout").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list(F.struct("nth", "outline"))).alias("own"))
-    wrappers = stored(samples.where(f"n >= {TEMPLATE_PAGES}").select("host", "layout", wrapper("own.outline").alias("wrapper")), "wrappers")
-
-    found = pages.join(wrappers, ["host", "layout"]).select("host", "layout", F.inline(slots("outline", "wrapper")))
+    wrappers = merged_wrappers(pages)
+    found = pages.join(wrappers, ["host", "layout"]).select("host", "layout", F.inline(slots("host", "layout", "outline", "wrapper")))
     count = found.distinct().groupBy("host", "layout", "slot", "text").agg(F.count("*").alias("n"))
     count = stored(count.where(f"n >= {TEMPLATE_PAGES}"), "slots")
     of_slot = count.where("text = 0").select("host", "layout", "slot", F.col("n").alias("of"))
@@ -461,15 +487,19 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     rows = stored(rows.select("row", "host", "page.*"), "blocks")
 
     @F.arrow_udf("array<string>")
-    def kept(texts: pa.Array, page: pa.Array, wrapper: pa.Array, template: pa.Array, article: pa.Array) -> pa.Array:
-        trees = Trees()
-        sets = [{(t["slot"], t["text"]) for t in own} for own in template.to_pylist()]
-        columns = texts.to_pylist(), outlines(page), outlines(wrapper), sets, article.to_pylist()
-        return pa.array([without_template(*row, trees) for row in zip(*columns, strict=True)], pa.list_(pa.string()))
+    def kept(host: pa.Array, layout: pa.Array, texts: pa.Array, page: pa.Array, wrapper: pa.Array, template: pa.Array, article: pa.Array) -> pa.Array:
+        sets: dict[tuple, set[tuple[int, int]]] = {}
+        out = []
+        for i, (own, places) in enumerate(aligned_pages(host, layout, page, wrapper)):
+            at = host[i].as_py(), layout[i].as_py()
+            if at not in sets:
+                sets[at] = {(t["slot"], t["text"]) for t in template[i].as_py()}
+            out.append(without_template(texts[i].as_py(), own, places, sets[at], article[i].as_py()))
+        return pa.array(out, pa.list_(pa.string()))
 
     rows = rows.join(host_templates(rows.select("host", "layout", "outline")), ["host", "layout"], "left")
     plain = rows.where("template is null").select("row", "texts")
-    cleaned = rows.where("template is not null").select("row", kept("texts", "outline", "wrapper", "template", "article").alias("texts"))
+    cleaned = rows.where("template is not null").select("row", kept("host", "layout", "texts", "outline", "wrapper", "template", "article").alias("texts"))
     return plain.union(cleaned).select("row", F.array_join("texts", "\n").alias("main_text"))
 
 

@@ -141,3 +141,19 @@ def test_wrapper_tells_equal_elements_apart_by_their_order(spark):
     for row in extract_main_text(pages).collect():
         k = row.row.page_id
         assert row.main_text.split("\n") == [*(f"Part {i} of story {k}" for i in range(k % 4 + 1)), f"Printed on day {k}"]
+
+
+def test_wrapper_comes_from_every_whole_page(spark):
+    def page(k):
+        notes = "".join(f"<{'ul' if k >> i & 1 else 'dl'}>Entry {i} of {k}</{'ul' if k >> i & 1 else 'dl'}>" for i in range(11))
+        rare = "<section>Kept by our archive</section>" if k % 300 == 7 else ""
+        return f"<body><h1>Story {k}</h1>{notes}{rare}</body>"
+
+    def long(k):
+        lines = "".join(f"<p>Line {i} of {k}</p>" for i in range(300))
+        return f"<body>{lines}<h2>Half of it is told</h2>{lines}</body>"
+
+    rows = [(k, "https://a.example/", page(k)) for k in range(1500)] + [(2000 + k, "https://b.example/", long(k)) for k in range(4)]
+    found = {r.row.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[k].split("\n") == [f"Story {k}", *(f"Entry {i} of {k}" for i in range(11))] for k in range(1500))
+    assert all(found[2000 + k].split("\n") == [f"Line {i} of {k}" for i in range(300)] * 2 for k in range(4))
