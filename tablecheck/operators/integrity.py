@@ -14,6 +14,7 @@ finds those whose values occur in another table.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def dangling_references(child: DataFrame, parent: DataFrame, child_key: str, par
     return missing.unionByName(unknown)
 
 
-# Longer values are shuffled as a digest, which is longer itself and so equals no short one.
+# Values of more bytes are shuffled as a digest, which is longer itself and so equals no short one.
 LONGEST_PLAIN_VALUE = 64
 
 
@@ -54,34 +55,42 @@ def reference_candidates(tables: Mapping[str, DataFrame]) -> DataFrame:
     (``found_values``), the rows whose value it lacks (``orphan_rows``), and whether no
     value of the other one stands in two different rows of its table (``ref_unique``).
 
-    Each table is read once. Its rows are counted per column and value before the
-    shuffle, and then all columns that hold a value meet on it: their number is bounded
-    by the schemas, however often the value occurs. A column also meets itself, which
-    gives its totals.
+    Rows are counted per column and value before the shuffle, and then all columns that
+    hold a value meet on it: their number is bounded by the schemas, however often the
+    value occurs. A column also meets itself, which gives its totals. Columns travel as
+    numbers. Whether values stand in different rows needs no row beside each value: in
+    a column where none does, as many different rows have a value as there are values.
     """
-    counted = None
-    for name, df in tables.items():
+    places: list[tuple[str, str]] = []
+    counted: list[DataFrame] = []
+    filled: list[DataFrame] = []
+    for number, (name, df) in enumerate(tables.items()):
         columns = [c for c, kind in df.dtypes if kind in ("string", "bigint", "int")]
         if not columns:
             continue
-        values = F.array(*[F.struct(F.lit(c).alias("column_name"), rendered(c).alias("value")) for c in columns])
-        cells = df.select(row_digest(df).alias("row"), F.inline(values)).where(~is_missing("value"))
-        key = F.when(F.length("value") > LONGEST_PLAIN_VALUE, F.concat(F.lit("sha256:"), F.sha2("value", 256))).otherwise(F.col("value"))
-        holders = cells.groupBy(F.struct(F.lit(name).alias("table"), F.col("column_name").alias("column")).alias("at"), key.alias("value")).agg(
-            F.count("*").alias("rows"), (F.min("row") < F.max("row")).alias("repeated"))
-        counted = holders if counted is None else counted.unionByName(holders)
-    if counted is None:
+        first = len(places)
+        places += [(name, c) for c in columns]
+        cells = df.select(F.inline(F.array(*[F.struct(F.lit(first + i).alias("at"), rendered(c).alias("value")) for i, c in enumerate(columns)])))
+        key = F.when(F.octet_length("value") > LONGEST_PLAIN_VALUE, F.concat(F.lit("sha256:"), F.sha2("value", 256))).otherwise(F.col("value"))
+        counted.append(cells.where(~is_missing("value")).groupBy("at", key.alias("value")).agg(F.count("*").alias("rows")).withColumn("table", F.lit(number)))
+        rows = df.select(row_digest(df).alias("row"), F.array(*[~is_missing(c) for c in columns]).alias("filled")).distinct()
+        totals = rows.agg(F.array(*[F.count_if(F.col("filled")[i]) for i in range(len(columns))]).alias("n"))
+        filled.append(totals.select(F.posexplode("n").alias("b", "different_rows")).withColumn("b", F.col("b") + first))
+    if not places:
         raise ValueError("no table has a text or integer column")
-    met = counted.groupBy("value").agg(F.collect_list(F.struct("at", "rows", "repeated")).alias("of"))
+    met = reduce(DataFrame.unionByName, counted).groupBy("value").agg(F.collect_list(F.struct("at", "table", "rows")).alias("of"))
     pairs = met.select(F.explode("of").alias("a"), "of").select("a", F.explode("of").alias("b"))
-    pairs = pairs.where("a.at = b.at or a.at.table != b.at.table").groupBy(F.col("a.at").alias("a"), F.col("b.at").alias("b")).agg(
-        F.count("*").alias("found_values"), F.sum("a.rows").alias("found_rows"), F.max("b.repeated").alias("repeated"))
+    pairs = pairs.where("a.at = b.at or a.table != b.table").groupBy(F.col("a.at").alias("a"), F.col("b.at").alias("b")).agg(
+        F.count("*").alias("found_values"), F.sum("a.rows").alias("found_rows"))
     own, other = Window.partitionBy("a"), Window.partitionBy("b")
     itself = F.col("a") == F.col("b")
     totals = pairs.select(
         "a", "b", "found_values", F.max(F.when(itself, F.col("found_values"))).over(own).alias("distinct_values"),
         (F.max(F.when(itself, F.col("found_rows"))).over(own) - F.col("found_rows")).alias("orphan_rows"),
-        (~F.max(F.when(itself, F.col("repeated"))).over(other)).alias("ref_unique"))
-    return totals.where("a != b").select(
-        F.col("a.table").alias("table_name"), F.col("a.column").alias("column_name"), F.col("b.table").alias("ref_table"),
-        F.col("b.column").alias("ref_column"), "distinct_values", "found_values", "orphan_rows", "ref_unique")
+        F.max(F.when(itself, F.col("found_values"))).over(other).alias("ref_values"))
+    totals = totals.where("a != b").join(F.broadcast(reduce(DataFrame.unionByName, filled)), "b")
+    names = F.array(*[F.struct(F.lit(table).alias("table"), F.lit(column).alias("column")) for table, column in places])
+    return totals.select(
+        names[F.col("a")]["table"].alias("table_name"), names[F.col("a")]["column"].alias("column_name"),
+        names[F.col("b")]["table"].alias("ref_table"), names[F.col("b")]["column"].alias("ref_column"),
+        "distinct_values", "found_values", "orphan_rows", (F.col("different_rows") == F.col("ref_values")).alias("ref_unique"))

@@ -130,6 +130,13 @@ def test_references_between_small_tables(spark):
     assert sorted(map(tuple, reference_candidates({"one": one, "two": two}).collect())) == brute_force_references({"one": one, "two": two})
 
 
+def test_references_are_counted_without_sorting_all_values(spark, capsys):
+    one = spark.createDataFrame([(1, "a"), (2, "b")], "k long, t string")
+    reference_candidates({"one": one, "two": one}).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_references_between_raw_tables(spark, folder):
     tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in profiling.RAW_TABLES}
